@@ -57,16 +57,14 @@ def write_delimited_lines(
 ) -> None:
     """Headerless delimited text in a fixed row order, null as an empty field.
 
-    Rows are range-partitioned and sorted within partitions by ``order``, so
-    part files concatenated in name order follow that order without a single
-    global task.  No quoting is applied: the fields are corpus tokens.
+    Rows are range-partitioned and sorted within partitions by
+    ``partition_by + order``, so part files concatenated in name order follow
+    that order and a large output file is written by many tasks.  No quoting
+    is applied: the fields are corpus tokens.
     """
     line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
     staged = df.select(*partition_by, *order, line.alias("value"))
-    if partition_by:
-        staged = staged.repartition(*partition_by).sortWithinPartitions(*order)
-    else:
-        staged = staged.repartitionByRange(*order).sortWithinPartitions(*order)
+    staged = staged.repartitionByRange(*partition_by, *order).sortWithinPartitions(*partition_by, *order)
     staged.select(*partition_by, "value").write.mode(mode).option("lineSep", line_sep).partitionBy(
         *partition_by
     ).text(path)
