@@ -30,3 +30,12 @@ def shared_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing folder path under the shared work folder."""
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def table_stream_path(root: str, name: str) -> str:
+    """A path that lets the file stream source read the table ``name``.
+
+    The stream source lists a folder or a glob; a glob that names the table's
+    file works whether the table is one Parquet file or a folder of them.
+    """
+    return f"{root.rstrip('/')}/{name}.parque[t]"
