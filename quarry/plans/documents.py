@@ -253,3 +253,22 @@ def extract_findings(spark: SparkSession, root: str, out_dir: str | None = None)
     path = out_dir or fresh_dir(spark, "findings-text")
     write_tab_lines(stored, ["file_name", "line_no", "kind", "begin", "end", "value"], path)
     return stored
+
+
+def findings_by_source(spark: SparkSession, root: str) -> DataFrame:
+    """Per document source and finding kind: findings, documents with one, distinct values.
+
+    Shows which feeds carry contact details and dates, e.g. to decide where
+    personal data must be masked.
+    """
+    docs = documents(spark, root).select("doc_id", "source", "text")
+    found = M.find_all(docs.select("doc_id", "text"), phrases(spark, root), ["doc_id"])
+    return (
+        found.join(docs.select("doc_id", "source"), "doc_id")
+        .groupBy("source", "kind")
+        .agg(
+            F.count(F.lit(1)).alias("n_findings"),
+            F.countDistinct("doc_id").alias("n_docs"),
+            F.approx_count_distinct("value", 0.01).alias("n_values"),
+        )
+    )

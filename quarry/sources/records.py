@@ -109,12 +109,17 @@ CATALOG_SCHEMA = (
 )
 
 
+# The CSV parser hands an unquoted empty field over as this marker and a quoted
+# "" as an empty string, so nulls and empty strings stay apart.
+_UNQUOTED_EMPTY = "\u0000"
+
+
 def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read a quoted, headed catalogue CSV export with the declared schema.
 
     Quoted fields may hold commas, doubled quotes and line breaks, so the
     reader runs in multi-line mode; an empty unquoted field is null and two
-    quotes are an empty string.
+    quotes are an empty string.  Spark's default would read both as null.
     """
     return (
         spark.read.schema(CATALOG_SCHEMA)
@@ -123,6 +128,7 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
+        .option("nullValue", _UNQUOTED_EMPTY)
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
@@ -130,12 +136,16 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_catalog_csv(df: DataFrame, path: str, parts: int = 4) -> None:
-    """Write a catalogue as headed CSV, every string quoted, null as an empty field."""
+    """Write a catalogue as headed CSV: null as an empty field, an empty string as "".
+
+    Fields holding commas, quotes, line breaks or edge spaces are quoted with
+    inner quotes doubled; quoting every field would also quote nulls and make
+    them indistinguishable from empty strings.
+    """
     (
         df.repartition(parts)
         .write.mode("errorifexists")
         .option("header", "true")
-        .option("quoteAll", "true")
         .option("escape", '"')
         .option("emptyValue", '""')
         .option("nullValue", "")
