@@ -185,7 +185,7 @@ def zip_annotations(spark: SparkSession, root: str) -> DataFrame:
     hits = M.match_token_ngrams(toks, M.phrase_dictionary(phrases(spark, root)), ["doc_id"])
     return zip_lists(
         {
-            "token": toks.select("doc_id", F.col("tok_idx").alias("o1"), F.lit(0).alias("o2"), F.col("token").alias("v")),
+            "token": toks.select("doc_id", F.col("tok_idx").alias("pos"), F.col("token").alias("v")),
             "date": dates.select("doc_id", F.col("begin").alias("o1"), F.lit(0).alias("o2"), F.col("value").alias("v")),
             "phrase": hits.select("doc_id", F.col("begin").alias("o1"), F.col("end").alias("o2"), F.col("text").alias("v")),
         }
@@ -193,19 +193,22 @@ def zip_annotations(spark: SparkSession, root: str) -> DataFrame:
 
 
 def zip_lists(lists: dict[str, DataFrame], key: str = "doc_id") -> DataFrame:
-    """Zip per-key lists ``(key, o1, o2, v)`` by position, padding with nulls.
+    """Zip per-key lists by position, padding shorter ones with nulls.
 
-    All lists are unioned and numbered inside ``(key, list)``, then one
-    aggregation on ``(key, pos)`` lines them up, so the number of rows per key
-    is the longest list's length.
+    Each list is ``(key, pos, v)`` when already numbered from 0, or
+    ``(key, o1, o2, v)`` to be numbered by ``(o1, o2)`` inside its key (a
+    window over one document's short list).  The numbered lists are unioned
+    and one aggregation on ``(key, pos)`` lines them up, so each key has as
+    many rows as its longest list.
     """
     tagged = None
     for name, df in lists.items():
-        part = df.select(key, F.lit(name).alias("_list"), "o1", "o2", "v")
+        if "pos" not in df.columns:
+            w = Window.partitionBy(key).orderBy("o1", "o2")
+            df = df.select(key, (F.row_number().over(w) - 1).cast("int").alias("pos"), "v")
+        part = df.select(key, F.col("pos").cast("int").alias("pos"), F.lit(name).alias("_list"), "v")
         tagged = part if tagged is None else tagged.unionByName(part)
-    w = Window.partitionBy(key, "_list").orderBy("o1", "o2")
-    numbered = tagged.withColumn("pos", (F.row_number().over(w) - 1).cast("int"))
-    return numbered.groupBy(key, "pos").agg(
+    return tagged.groupBy(key, "pos").agg(
         *[F.max(F.when(F.col("_list") == name, F.col("v"))).alias(name) for name in lists]
     )
 

@@ -198,8 +198,8 @@ def contract_token_grid(spark: SparkSession, root: str, first_only: bool = False
     hits = M.match_token_ngrams(toks, M.phrase_dictionary(phrases(spark, root)), ["doc_id"])
     grid = zip_lists(
         {
-            "token": toks.select("doc_id", F.col("tok_idx").alias("o1"), F.lit(0).alias("o2"), F.col("token").alias("v")),
-            "tag": tagged.select("doc_id", F.col("tok_idx").alias("o1"), F.lit(0).alias("o2"), F.col("tag").alias("v")),
+            "token": toks.select("doc_id", F.col("tok_idx").alias("pos"), F.col("token").alias("v")),
+            "tag": tagged.select("doc_id", F.col("tok_idx").alias("pos"), F.col("tag").alias("v")),
             "date": dates.select("doc_id", F.col("begin").alias("o1"), F.col("end").alias("o2"), F.col("value").alias("v")),
             "phrase": hits.select("doc_id", F.col("begin").alias("o1"), F.col("end").alias("o2"), F.col("text").alias("v")),
         }

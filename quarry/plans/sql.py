@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what some jobs return.
 
 Each constant is a query over the input tables registered as views under
 their names.  Tests run them with DuckDB and compare with the Spark jobs.
@@ -115,7 +115,7 @@ UNION ALL SELECT 4 + (k - 1) * 3, '. . O O' FROM u
 
 
 def oracle_queries() -> dict[str, str]:
-    """Reference SQL by job name."""
+    """Expected-result SQL by job name."""
     return {
         "count_matching_lines": COUNT_MATCHING_LINES,
         "drop_header_lines": DROP_HEADER_LINES,
