@@ -70,30 +70,31 @@ def match_token_ngrams(
         lengths = [1]
     longest = max(lengths)
     w = Window.partitionBy(*keys).orderBy("tok_idx")
-    low = F.lower("token")
-    surface = F.concat("gap", "token")
     staged = tokens.select(
         *keys,
         "tok_idx",
         "begin",
-        "end",
         "token",
-        low.alias("_l0"),
-        *[F.lead(low, k).over(w).alias(f"_l{k}") for k in range(1, longest)],
-        *[F.lead(surface, k).over(w).alias(f"_s{k}") for k in range(1, longest)],
-        *[F.lead("end", k).over(w).alias(f"_e{k}") for k in range(1, longest)],
+        *[F.lead("token", k).over(w).alias(f"_t{k}") for k in range(1, longest)],
+        *[F.lead("gap", k).over(w).alias(f"_g{k}") for k in range(1, longest)],
     )
     grams = []
     for n in lengths:
         last = n - 1
-        key = F.concat_ws(" ", *[F.col(f"_l{k}") for k in range(n)])
-        text = F.concat(F.col("token"), *[F.col(f"_s{k}") for k in range(1, n)])
-        end = F.col("end") if n == 1 else F.col(f"_e{last}")
-        ok = F.lit(True) if n == 1 else F.col(f"_l{last}").isNotNull()
-        grams.append(F.when(ok, F.struct(key.alias("k"), end.alias("e"), text.alias("t"))))
-    cand = staged.select(
-        *keys, "tok_idx", "begin", F.explode(F.filter(F.array(*grams), lambda g: g.isNotNull())).alias("g")
-    ).select(*keys, "tok_idx", "begin", F.col("g.k").alias("phrase_key"), F.col("g.e").alias("end"), F.col("g.t").alias("text"))
+        key = F.lower(F.concat_ws(" ", F.col("token"), *[F.col(f"_t{k}") for k in range(1, n)]))
+        text = F.concat(F.col("token"), *[F.concat(F.col(f"_g{k}"), F.col(f"_t{k}")) for k in range(1, n)])
+        ok = F.lit(True) if n == 1 else F.col(f"_t{last}").isNotNull()
+        grams.append(F.when(ok, F.struct(key.alias("k"), text.alias("t"))))
+    cand = staged.select(*keys, "tok_idx", "begin", F.explode(F.array(*grams)).alias("g")).where(
+        F.col("g").isNotNull()
+    ).select(
+        *keys,
+        "tok_idx",
+        "begin",
+        F.col("g.k").alias("phrase_key"),
+        (F.col("begin") + F.length("g.t") - 1).alias("end"),
+        F.col("g.t").alias("text"),
+    )
     dict_side = dictionary.select(*extra, "phrase_key")
     if _fits_broadcast(dict_side, BROADCAST_DICTIONARY_ROWS):
         dict_side = F.broadcast(dict_side)
