@@ -26,7 +26,7 @@ ANNOTATION_SCHEMA = (
 def unique_documents(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """One row per key; repeated deliveries of a document are identical copies.
 
-    ``dropDuplicates`` is a hash aggregate with a map-side partial step, so a
+    ``dropDuplicates`` is an aggregate with a map-side partial step, so a
     document delivered many times is collapsed before the shuffle, and the
     result is hash-partitioned by the key, which later per-document windows
     reuse without another exchange.
@@ -218,7 +218,20 @@ def to_annotations(spans: DataFrame, key: str, kind: str, result: str = "result"
         F.create_map().cast("map<string,string>").alias("metadata"),
         F.array().cast("array<float>").alias("embeddings"),
     )
-    return spans.groupBy(key).agg(F.array_sort(F.collect_list(rec)).alias(kind))
+    keyed = F.struct(F.col("begin").cast("int").alias("b"), F.col("end").cast("int").alias("e"), rec.alias("r"))
+    ordered = F.array_sort(F.collect_list(keyed), lambda x, y: _compare_spans(x, y))
+    return spans.groupBy(key).agg(F.transform(ordered, lambda x: x["r"]).alias(kind))
+
+
+def _compare_spans(x, y):
+    """Order spans by begin, then end."""
+    return (
+        F.when(x["b"] < y["b"], -1)
+        .when(x["b"] > y["b"], 1)
+        .when(x["e"] < y["e"], -1)
+        .when(x["e"] > y["e"], 1)
+        .otherwise(0)
+    )
 
 
 def zip_by_position(lists: dict[str, DataFrame], key: str = "doc_id") -> DataFrame:

@@ -275,3 +275,33 @@ def findings_by_source(spark: SparkSession, root: str) -> DataFrame:
             F.approx_count_distinct("value", 0.01).alias("n_values"),
         )
     )
+
+
+def document_annotations(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, nested annotation arrays: document, sentences, tokens, dates, phrases.
+
+    Each array holds ``struct(annotatorType, begin, end, result, metadata,
+    embeddings)`` in text order, the layout that annotation tools exchange;
+    it is built from the flat span tables with one ``collect_list`` per
+    document and kind, and every document with text is kept.
+    """
+    docs = _texts(spark, root).where(F.col("text").isNotNull())
+    whole = T.assemble_documents(docs)
+    sentences = T.sentence_rows(docs, ["doc_id"], "text").withColumnRenamed("text", "result")
+    tokens = T.token_rows(docs, ["doc_id"], "text").withColumnRenamed("token", "result")
+    dates = M.match_dates(docs).unionByName(M.resolve_relative_dates(docs)).withColumnRenamed("value", "result")
+    hits = M.match_phrases(docs, phrases(spark, root)).withColumnRenamed("text", "result")
+    parts = [
+        T.to_annotations(whole, "doc_id", "document"),
+        T.to_annotations(sentences, "doc_id", "sentence"),
+        T.to_annotations(tokens, "doc_id", "token"),
+        T.to_annotations(dates, "doc_id", "date"),
+        T.to_annotations(hits, "doc_id", "chunk"),
+    ]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.join(p, "doc_id", "left")
+    empty = F.array().cast(T.ANNOTATION_SCHEMA)
+    return out.select(
+        "doc_id", *[F.coalesce(F.col(c), empty).alias(c) for c in ("document", "sentence", "token", "date", "chunk")]
+    )

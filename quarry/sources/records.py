@@ -153,3 +153,24 @@ def write_catalog_csv(df: DataFrame, path: str, parts: int = 4) -> None:
         .option("ignoreTrailingWhiteSpace", "false")
         .csv(path)
     )
+
+
+# Declared columns of a headerless readings CSV export.
+OBSERVATION_CSV_SCHEMA = (
+    "sid string, date date, measure string, value double, m_flag string, q_flag string, s_flag string, obs_time string"
+)
+
+
+def read_observations_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Read headerless readings CSV with a declared schema and a yyyyMMdd date.
+
+    Extra trailing fields are ignored; a day that is not a real date reads as
+    null (permissive mode), so the caller can quarantine those rows.
+    """
+    return (
+        spark.read.schema(OBSERVATION_CSV_SCHEMA)
+        .option("header", "false")
+        .option("dateFormat", "yyyyMMdd")
+        .option("mode", "PERMISSIVE")
+        .csv(path)
+    )

@@ -158,3 +158,14 @@ def test_results_do_not_depend_on_partitioning(spark, small):
     b = M.find_all(T.unique_documents(src.repartition(3)), phrases, ["doc_id"])
     assert a.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_document_annotations_are_ordered_and_complete(spark, small):
+    out = D.document_annotations(spark, small)
+    row = out.orderBy("doc_id").first()
+    begins = [a.begin for a in row.token]
+    assert begins == sorted(begins) and all(a.annotatorType == "token" for a in row.token)
+    assert row.document[0].begin == 0 and row.document[0].result is not None
+    n_docs = spark.read.parquet(f"{small}/doc_texts.parquet").where("text is not null").select("doc_id").distinct().count()
+    assert out.count() == n_docs
+    assert out.where(F.size("date") < 0).count() == 0
