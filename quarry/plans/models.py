@@ -142,15 +142,7 @@ def classify_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def tagged_spans(tagged: DataFrame, keys: list[str]) -> DataFrame:
     """Spans of tagged document tokens with code-point offsets and mean confidence."""
-    spans = G.tags_to_spans(tagged.withColumn("label", F.col("tag")), keys)
-    tok = tagged.select(*keys, "tok_idx", "begin", "end", "confidence")
-    first = tok.select(*keys, F.col("tok_idx").alias("first_tok"), "begin")
-    last = tok.select(*keys, F.col("tok_idx").alias("last_tok"), "end")
-    joined = spans.join(first, [*keys, "first_tok"]).join(last, [*keys, "last_tok"])
-    conf = tok.join(spans.select(*keys, "first_tok", "last_tok"), keys).where(
-        F.col("tok_idx").between(F.col("first_tok"), F.col("last_tok"))
-    ).groupBy(*keys, "first_tok").agg(F.avg("confidence").alias("confidence"))
-    return joined.join(conf, [*keys, "first_tok"])
+    return G.tags_to_spans(tagged.withColumn("label", F.col("tag")), keys)
 
 
 def product_ner(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
