@@ -4,9 +4,6 @@ All patterns are Java regular expressions, evaluated inside the JVM by
 ``regexp_extract_all``, ``split`` and ``rlike``; none runs in Python.
 """
 
-# White space that separates tokens and is trimmed from sentences.
-WS_CLASS = r" \t\r\n"
-
 # Token pattern: a run of non-space characters that neither starts nor ends
 # with punctuation, or one punctuation character on its own.  Dates such as
 # 03/04/2031, percentages and codes such as ZX-900 stay whole, while a

@@ -232,23 +232,3 @@ def _compare_spans(x, y):
         .when(x["e"] > y["e"], 1)
         .otherwise(0)
     )
-
-
-def zip_by_position(lists: dict[str, DataFrame], key: str = "doc_id") -> DataFrame:
-    """Line lists up by position, padding shorter ones with null.
-
-    ``lists`` maps an output column name to a DataFrame ``(key, ord, value)``
-    where ``ord`` orders the values of one key.  Each list is numbered with
-    ``row_number`` inside its key and all are full-outer joined on
-    ``(key, pos)``, so the result has as many rows as the longest list.
-    """
-    numbered = []
-    for name, df in lists.items():
-        w = Window.partitionBy(key).orderBy(*[c for c in df.columns if c.startswith("ord")])
-        numbered.append(
-            df.select(key, (F.row_number().over(w) - 1).cast("int").alias("pos"), F.col("value").alias(name))
-        )
-    out = numbered[0]
-    for df in numbered[1:]:
-        out = out.join(df, [key, "pos"], "full")
-    return out.select(key, "pos", *lists.keys())

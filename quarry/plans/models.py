@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -265,8 +263,3 @@ def explain_document(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", "sent_idx", "tok_idx", "begin", "end", "token",
         lemma.alias("lemma"), simple_stem(lemma).alias("stem"), "pos", "chunk",
     )
-
-
-def tagger_report(quality: DataFrame) -> str:
-    """Held-out metrics as a JSON string, for logs."""
-    return json.dumps([r.asDict() for r in quality.collect()])
