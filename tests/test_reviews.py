@@ -70,3 +70,20 @@ def test_naive_bayes_matches_hand_computation(spark):
     a = model.scores(reviews(spark))
     b = again.scores(reviews(spark))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_held_out_accuracy_beats_majority(spark, data_dir):
+    from quarry.plans.reviews import held_out_accuracy
+
+    report = held_out_accuracy(spark, f"{data_dir}/sf0.01")
+    assert report["accuracy"] >= 0.85 and report["accuracy"] > report["majority_accuracy"]
+
+
+def test_case_does_not_change_predictions(spark):
+    est = NaiveBayesSentiment(inputCol="text", labelCol="sentiment", idCol="review_id")
+    model = est.fit(reviews(spark))
+    r = reviews(spark).where("text is not null")
+    shout = r.withColumn("loud", F.upper("text"))
+    a = {x.review_id: x.prediction for x in model.scores(r).collect()}
+    b = {x.review_id: x.prediction for x in model.copy({model.inputCol: "loud"}).scores(shout).collect()}
+    assert a == b
