@@ -113,6 +113,62 @@ UNION ALL SELECT 3 + (k - 1) * 3, name || chr(9) || 'NNP' || chr(9) || 'I-NP' ||
 UNION ALL SELECT 4 + (k - 1) * 3, '. . O O' FROM u
 """
 
+STATION_CLIMATE_PROFILE = f"""
+WITH r AS ({READINGS}), s AS ({STATIONS}),
+j AS (
+  SELECT r.sid, s.name, s.lat, s.lon, r.measure, r.value,
+         sin(dayofyear(r.date) / 365.0 * 2 * pi()) AS sn, cos(dayofyear(r.date) / 365.0 * 2 * pi()) AS cs,
+         r.value IS NOT NULL AND r.value <> -9999 AS ok
+  FROM r JOIN s USING (sid)),
+a AS (
+  SELECT sid, any_value(name) AS name, any_value(lat) AS lat, any_value(lon) AS lon, count(*) AS n_rows,
+         count_if(measure = 'TMAX') AS n_tmax, count_if(measure = 'TMIN') AS n_tmin, count_if(measure = 'PRCP') AS n_prcp,
+         avg(value) FILTER (WHERE measure = 'TMAX' AND ok) AS tmax,
+         stddev_samp(value) FILTER (WHERE measure = 'TMAX' AND ok) AS tmaxstd,
+         avg(value) FILTER (WHERE measure = 'TMIN' AND ok) AS tmin,
+         stddev_samp(value) FILTER (WHERE measure = 'TMIN' AND ok) AS tminstd,
+         avg(value) FILTER (WHERE measure = 'PRCP' AND ok) AS precip,
+         count(*) FILTER (WHERE measure = 'TMAX' AND ok) AS hn,
+         var_pop(sn) FILTER (WHERE measure = 'TMAX' AND ok) AS hvs, var_pop(cs) FILTER (WHERE measure = 'TMAX' AND ok) AS hvc,
+         covar_pop(sn, cs) FILTER (WHERE measure = 'TMAX' AND ok) AS hcsc,
+         covar_pop(sn, value) FILTER (WHERE measure = 'TMAX' AND ok) AS hcsy,
+         covar_pop(cs, value) FILTER (WHERE measure = 'TMAX' AND ok) AS hccy,
+         count(*) FILTER (WHERE measure = 'TMIN' AND ok) AS ln,
+         var_pop(sn) FILTER (WHERE measure = 'TMIN' AND ok) AS lvs, var_pop(cs) FILTER (WHERE measure = 'TMIN' AND ok) AS lvc,
+         covar_pop(sn, cs) FILTER (WHERE measure = 'TMIN' AND ok) AS lcsc,
+         covar_pop(sn, value) FILTER (WHERE measure = 'TMIN' AND ok) AS lcsy,
+         covar_pop(cs, value) FILTER (WHERE measure = 'TMIN' AND ok) AS lccy
+  FROM j GROUP BY sid),
+d AS (SELECT *, hvs * hvc - hcsc * hcsc AS hdet, lvs * lvc - lcsc * lcsc AS ldet FROM a
+      WHERE n_tmax >= 20 AND n_tmin >= 20 AND n_prcp >= 3)
+SELECT sid, name, lat, lon, n_rows, tmax, tmaxstd, tmin, tminstd, precip,
+       CASE WHEN hn >= 3 AND hdet > 1e-12 THEN sqrt(power((hcsy * hvc - hccy * hcsc) / hdet, 2)
+                                              + power((hccy * hvs - hcsy * hcsc) / hdet, 2)) END AS tmax_amplitude,
+       CASE WHEN ln >= 3 AND ldet > 1e-12 THEN sqrt(power((lcsy * lvc - lccy * lcsc) / ldet, 2)
+                                              + power((lccy * lvs - lcsy * lcsc) / ldet, 2)) END AS tmin_amplitude
+FROM d
+"""
+
+PARSE_STAFF_CSV_LINES = f"""
+WITH l AS ({DROP_HEADER_LINES}),
+f AS (SELECT file_name, line_no, string_split(line, ',') AS p FROM l),
+t AS (
+  SELECT file_name, line_no, p,
+         len(p) = 7 AS seven,
+         CASE WHEN regexp_full_match(p[1], '[+-]?[0-9]+') THEN TRY_CAST(p[1] AS BIGINT) END AS empno,
+         p[2] AS ename, p[3] AS designation,
+         CASE WHEN p[4] IN ('', 'NULL') THEN NULL
+              WHEN regexp_full_match(p[4], '[+-]?[0-9]+') THEN TRY_CAST(p[4] AS BIGINT) END AS manager,
+         p[4] IN ('', 'NULL') OR regexp_full_match(p[4], '[+-]?[0-9]+') AS mgr_ok,
+         CASE WHEN regexp_full_match(p[5], '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}}')
+              THEN TRY_CAST(try_strptime(p[5], '%m/%d/%Y') AS DATE) END AS hire_date,
+         CASE WHEN regexp_full_match(p[6], '[+-]?[0-9]+') THEN TRY_CAST(p[6] AS BIGINT) END AS sal,
+         CASE WHEN regexp_full_match(p[7], '[+-]?[0-9]+') THEN TRY_CAST(p[7] AS INTEGER) END AS deptno
+  FROM f)
+SELECT file_name, line_no, empno, ename, designation, manager, hire_date, sal, deptno FROM t
+WHERE seven AND empno IS NOT NULL AND mgr_ok AND hire_date IS NOT NULL AND sal IS NOT NULL AND deptno IS NOT NULL
+"""
+
 
 def oracle_queries() -> dict[str, str]:
     """Expected-result SQL by job name."""
@@ -128,4 +184,6 @@ def oracle_queries() -> dict[str, str]:
         "cyclic_day_features": CYCLIC_DAY_FEATURES,
         "seasonal_fit": SEASONAL_FIT,
         "catalog_to_conll": CATALOG_TO_CONLL,
+        "station_climate_profile": STATION_CLIMATE_PROFILE,
+        "parse_staff_csv_lines": PARSE_STAFF_CSV_LINES,
     }
