@@ -49,7 +49,7 @@ def test_counters_survive_many_slices(spark):
         rows.append(("big.conll", 2 * i + 1, f"w{i} NN I-NP O"))
         rows.append(("big.conll", 2 * i + 2, "" if i % 3 == 2 else f"v{i} NN I-NP O"))
     df = spark.createDataFrame(rows, "file_name string, line_no bigint, line string")
-    toks, _ = C.parse_corpus(spark, df)
+    toks, _ = C.parse_corpus(spark, df, slice_rows=97)
     by_sent = {}
     for r in toks.collect():
         by_sent.setdefault(r.sent_idx, []).append((r.tok_idx, r.token))
@@ -102,3 +102,17 @@ def test_format_and_catalog_corpus(spark, small):
     assert cat[0].line == "-DOCSTART- -X- -X- O"
     assert [r.line_no for r in cat] == list(range(1, len(cat) + 1))
     assert (len(cat) - 1) % 3 == 0 and cat[1].line.endswith("\tI-PRODUCT-SKU\t")
+
+
+def test_running_counts_match_a_plain_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from quarry.functions.ordering import running_counts
+
+    rows = [("big" if i % 4 else f"f{i % 3}", i * 3, i % 5 == 0) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, n long, flag boolean")
+    got = running_counts(df, spark, ["g"], ["n"], {"c": F.col("flag"), "k": F.lit(1)}, slice_rows=50)
+    w = Window.partitionBy("g").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
+    want = df.select("g", "n", "flag", F.sum(F.col("flag").cast("long")).over(w).alias("c"), F.count(F.lit(1)).over(w).alias("k"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
