@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import patterns as P
-from quarry.functions.spans import pattern_spans, ws_trim
+from quarry.functions.spans import multi_pattern_spans, pattern_spans, ws_trim
 from quarry.operators.text import token_rows
 
 # Dictionaries up to this many entries are broadcast to every task; larger
@@ -143,50 +143,41 @@ def _word(col: str = "match") -> Column:
     return F.regexp_extract(F.col(col), r"\p{L}+", 0)
 
 
-def match_dates(docs: DataFrame, keys: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
-    """Written calendar dates with a year, normalised to ``yyyy/MM/dd``.
-
-    Forms: M/d/yyyy (month first), M-d-yyyy, yyyy-M-d, 'Month d, yyyy' and
-    'd Month yyyy'.  Impossible dates such as 02/30/2023 give no row.
-    Returns ``keys + [begin, end, text, value]``.
-    """
-    spans = pattern_spans(docs, keys, text, P.ABSOLUTE_DATE)
-    n = _numbers()
-    name = _word()
+def absolute_date_value(match: str = "match") -> Column:
+    """The ``yyyy/MM/dd`` value of a written date, or null if it is impossible."""
+    n = _numbers(match)
+    name = _word(match)
     n0, n1, n2 = (F.get(n, i).cast("int") for i in range(3))
     year_first = F.length(F.get(n, 0)) == 4
     named = F.length(name) > 0
     year = F.when(named, n1).when(year_first, n0).otherwise(n2)
     month = F.when(named, _month_number(name)).when(year_first, n1).otherwise(n0)
     day = F.when(named, n0).when(year_first, n2).otherwise(n1)
-    dated = spans.withColumn("_d", _ymd_date(year, month, day)).where(F.col("_d").isNotNull())
-    return dated.select(
-        *keys, "begin", "end", F.col("match").alias("text"), F.date_format("_d", "yyyy/MM/dd").alias("value")
-    )
+    return F.date_format(_ymd_date(year, month, day), "yyyy/MM/dd")
 
 
-def resolve_relative_dates(
-    docs: DataFrame,
-    keys: Sequence[str] = ("doc_id",),
-    text: str = "text",
-    anchor: _dt.date = DEFAULT_ANCHOR,
-) -> DataFrame:
-    """Relative and year-less dates resolved against a fixed anchor date.
+def match_dates(docs: DataFrame, keys: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
+    """Written calendar dates with a year, normalised to ``yyyy/MM/dd``.
 
-    Understands today/tomorrow/yesterday, next/last week, month or year,
-    next/last/this weekday, 'N units ago', 'in N units', and a month with a
-    day but no year (taken in the anchor's year).  The clock is never read.
+    Forms: M/d/yyyy (month first), M-d-yyyy, yyyy-M-d, 'Month d, yyyy' and
+    'd Month yyyy'.  Impossible dates such as 02/30/2023 give no row.
     Returns ``keys + [begin, end, text, value]``.
     """
-    spans = pattern_spans(docs, keys, text, P.RELATIVE_DATE)
+    spans = pattern_spans(docs, keys, text, P.ABSOLUTE_DATE)
+    dated = spans.withColumn("value", absolute_date_value()).where(F.col("value").isNotNull())
+    return dated.select(*keys, "begin", "end", F.col("match").alias("text"), "value")
+
+
+def relative_date_value(match: str = "match", anchor: _dt.date = DEFAULT_ANCHOR) -> Column:
+    """The ``yyyy/MM/dd`` value of a relative or year-less date against ``anchor``."""
     a = F.lit(anchor)
-    words = F.split(F.lower("match"), " ")
+    words = F.split(F.lower(match), " ")
     w0, w1, w2 = (F.get(words, i) for i in range(3))
     weekdays = F.array(*[F.lit(d) for d in P.WEEKDAY_NAMES])
     wd = F.array_position(weekdays, w1).cast("int") - 1
     today_wd = F.weekday(a)
-    num = F.get(_numbers(), 0).cast("int")
-    name = _word()
+    num = F.get(_numbers(match), 0).cast("int")
+    name = _word(match)
 
     def unit_of(word: Column) -> Column:
         return F.regexp_replace(word, "s$", "")
@@ -212,10 +203,25 @@ def resolve_relative_dates(
         .when(w0 == "in", shift(num, unit_of(w2)))
         .when(num.isNotNull(), _ymd_date(F.lit(anchor.year), _month_number(name), num))
     )
-    resolved = spans.withColumn("_d", value).where(F.col("_d").isNotNull())
-    return resolved.select(
-        *keys, "begin", "end", F.col("match").alias("text"), F.date_format("_d", "yyyy/MM/dd").alias("value")
-    )
+    return F.date_format(value, "yyyy/MM/dd")
+
+
+def resolve_relative_dates(
+    docs: DataFrame,
+    keys: Sequence[str] = ("doc_id",),
+    text: str = "text",
+    anchor: _dt.date = DEFAULT_ANCHOR,
+) -> DataFrame:
+    """Relative and year-less dates resolved against a fixed anchor date.
+
+    Understands today/tomorrow/yesterday, next/last week, month or year,
+    next/last/this weekday, 'N units ago', 'in N units', and a month with a
+    day but no year (taken in the anchor's year).  The clock is never read.
+    Returns ``keys + [begin, end, text, value]``.
+    """
+    spans = pattern_spans(docs, keys, text, P.RELATIVE_DATE)
+    resolved = spans.withColumn("value", relative_date_value(anchor=anchor)).where(F.col("value").isNotNull())
+    return resolved.select(*keys, "begin", "end", F.col("match").alias("text"), "value")
 
 
 CONTACT_KINDS = {"email": P.EMAIL, "phone": P.PHONE, "address": P.ADDRESS}
@@ -234,16 +240,14 @@ def extract_contacts(docs: DataFrame, keys: Sequence[str] = ("doc_id",), text: s
     """E-mail addresses, phone numbers and street addresses found in raw text.
 
     Card numbers and IP addresses are not phones: a phone never touches
-    another digit.  Returns ``keys + [kind, begin, end, text, value]``.
+    another digit.  The three kinds are matched in one pass over the text.
+    Returns ``keys + [kind, begin, end, text, value]``.
     """
-    parts = []
-    for kind, pat in CONTACT_KINDS.items():
-        spans = pattern_spans(docs, keys, text, pat)
-        parts.append(spans.select(*keys, F.lit(kind).alias("kind"), "begin", "end", F.col("match").alias("text")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.withColumn("value", contact_value(F.col("kind"), F.col("text")))
+    spans = multi_pattern_spans(docs, keys, text, CONTACT_KINDS)
+    return spans.select(
+        *keys, "kind", "begin", "end", F.col("match").alias("text"),
+        contact_value(F.col("kind"), F.col("match")).alias("value"),
+    )
 
 
 def find_all(
@@ -252,15 +256,27 @@ def find_all(
     """Every phrase, date, e-mail, phone and address in each row's text.
 
     Returns ``keys + [kind, begin, end, text, value]``.  Phrase values are the
-    normal (lower-cased) phrase; dates are ``yyyy/MM/dd``.
+    normal (lower-cased) phrase; dates are ``yyyy/MM/dd``.  Phrases are matched
+    on tokens; all regular-expression kinds are found in one pass over the text.
     """
     keys = list(keys)
     ph = match_phrases(docs, phrases, keys, text, phrase).select(
         *keys, F.lit("phrase").alias("kind"), "begin", "end", "text", F.col("phrase").alias("value")
     )
-    ab = match_dates(docs, keys, text).select(*keys, F.lit("date").alias("kind"), "begin", "end", "text", "value")
-    rel = resolve_relative_dates(docs, keys, text).select(
-        *keys, F.lit("date").alias("kind"), "begin", "end", "text", "value"
+    patterns = {"absolute": P.ABSOLUTE_DATE, "relative": P.RELATIVE_DATE, **CONTACT_KINDS}
+    spans = multi_pattern_spans(docs, keys, text, patterns)
+    k = F.col("kind")
+    value = (
+        F.when(k == "absolute", absolute_date_value())
+        .when(k == "relative", relative_date_value())
+        .otherwise(contact_value(k, F.col("match")))
     )
-    ct = extract_contacts(docs, keys, text)
-    return ph.unionByName(ab).unionByName(rel).unionByName(ct)
+    found = spans.select(
+        *keys,
+        F.when(k.isin("absolute", "relative"), F.lit("date")).otherwise(k).alias("kind"),
+        "begin",
+        "end",
+        F.col("match").alias("text"),
+        value.alias("value"),
+    ).where(F.col("value").isNotNull())
+    return ph.unionByName(found)
