@@ -76,42 +76,3 @@ def pattern_spans(
     )
     return out
 
-
-def multi_pattern_spans(
-    df: DataFrame,
-    keys: Sequence[str],
-    text: str,
-    patterns: dict[str, str],
-) -> DataFrame:
-    """Matches of several patterns in one pass: ``keys + [kind, begin, end, match]``.
-
-    Each pattern is matched on its own (matches of different patterns may
-    overlap); their pieces are tagged with the pattern's name, concatenated
-    and exploded once, and one running sum partitioned by (key, kind) places
-    them, so the text is read once for all patterns.
-    """
-    keys = list(keys)
-    parts = []
-    for kind, pat in patterns.items():
-        hits = F.regexp_extract_all(F.col(text), F.lit(pat), 0)
-        gaps = F.split(F.col(text), pat, -1)
-        n = F.size(gaps)
-        parts.append(
-            F.arrays_zip(
-                F.array_repeat(F.lit(kind), n).alias("kind"),
-                F.sequence(F.lit(0), n - 1).alias("idx"),
-                gaps.alias("gap"),
-                hits.alias("hit"),
-            )
-        )
-    staged = df.where(F.col(text).isNotNull()).select(*keys, F.explode(F.concat(*parts)).alias("z"))
-    step = F.length("z.gap") + F.coalesce(F.length("z.hit"), F.lit(0))
-    w = Window.partitionBy(*keys, "z.kind").orderBy("z.idx").rowsBetween(Window.unboundedPreceding, 0)
-    run = staged.select(*keys, "z", F.sum(step).over(w).alias("_run"))
-    return run.where(F.col("z.hit").isNotNull()).select(
-        *keys,
-        F.col("z.kind").alias("kind"),
-        (F.col("_run") - F.length("z.hit")).cast("int").alias("begin"),
-        (F.col("_run") - 1).cast("int").alias("end"),
-        F.col("z.hit").alias("match"),
-    )

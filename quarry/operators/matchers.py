@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import patterns as P
-from quarry.functions.spans import multi_pattern_spans, pattern_spans, ws_trim
+from quarry.functions.spans import pattern_spans, ws_trim
 from quarry.operators.text import token_rows
 
 # Dictionaries up to this many entries are broadcast to every task; larger
@@ -240,14 +240,16 @@ def extract_contacts(docs: DataFrame, keys: Sequence[str] = ("doc_id",), text: s
     """E-mail addresses, phone numbers and street addresses found in raw text.
 
     Card numbers and IP addresses are not phones: a phone never touches
-    another digit.  The three kinds are matched in one pass over the text.
-    Returns ``keys + [kind, begin, end, text, value]``.
+    another digit.  Returns ``keys + [kind, begin, end, text, value]``.
     """
-    spans = multi_pattern_spans(docs, keys, text, CONTACT_KINDS)
-    return spans.select(
-        *keys, "kind", "begin", "end", F.col("match").alias("text"),
-        contact_value(F.col("kind"), F.col("match")).alias("value"),
-    )
+    parts = []
+    for kind, pat in CONTACT_KINDS.items():
+        spans = pattern_spans(docs, keys, text, pat)
+        parts.append(spans.select(*keys, F.lit(kind).alias("kind"), "begin", "end", F.col("match").alias("text")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out.withColumn("value", contact_value(F.col("kind"), F.col("text")))
 
 
 def find_all(
@@ -256,27 +258,16 @@ def find_all(
     """Every phrase, date, e-mail, phone and address in each row's text.
 
     Returns ``keys + [kind, begin, end, text, value]``.  Phrase values are the
-    normal (lower-cased) phrase; dates are ``yyyy/MM/dd``.  Phrases are matched
-    on tokens; all regular-expression kinds are found in one pass over the text.
+    normal (lower-cased) phrase; dates are ``yyyy/MM/dd``.  Each pattern runs
+    as its own branch over the same de-duplicated rows; only rows with a
+    match are exploded and placed.
     """
     keys = list(keys)
     ph = match_phrases(docs, phrases, keys, text, phrase).select(
         *keys, F.lit("phrase").alias("kind"), "begin", "end", "text", F.col("phrase").alias("value")
     )
-    patterns = {"absolute": P.ABSOLUTE_DATE, "relative": P.RELATIVE_DATE, **CONTACT_KINDS}
-    spans = multi_pattern_spans(docs, keys, text, patterns)
-    k = F.col("kind")
-    value = (
-        F.when(k == "absolute", absolute_date_value())
-        .when(k == "relative", relative_date_value())
-        .otherwise(contact_value(k, F.col("match")))
+    ab = match_dates(docs, keys, text).select(*keys, F.lit("date").alias("kind"), "begin", "end", "text", "value")
+    rel = resolve_relative_dates(docs, keys, text).select(
+        *keys, F.lit("date").alias("kind"), "begin", "end", "text", "value"
     )
-    found = spans.select(
-        *keys,
-        F.when(k.isin("absolute", "relative"), F.lit("date")).otherwise(k).alias("kind"),
-        "begin",
-        "end",
-        F.col("match").alias("text"),
-        value.alias("value"),
-    ).where(F.col("value").isNotNull())
-    return ph.unionByName(found)
+    return ph.unionByName(ab).unionByName(rel).unionByName(extract_contacts(docs, keys, text))

@@ -171,21 +171,6 @@ def test_document_annotations_are_ordered_and_complete(spark, small):
     assert out.where(F.size("date") < 0).count() == 0
 
 
-def test_one_pass_matching_equals_one_pattern_at_a_time(spark, odd):
-    from quarry.functions import patterns as P
-    from quarry.functions.spans import multi_pattern_spans, pattern_spans
-
-    src = T.unique_documents(spark.read.parquet(f"{odd}/doc_texts.parquet").select("doc_id", "text"))
-    kinds = {"email": P.EMAIL, "phone": P.PHONE, "address": P.ADDRESS, "date": P.ABSOLUTE_DATE, "rel": P.RELATIVE_DATE}
-    together = multi_pattern_spans(src, ["doc_id"], "text", kinds)
-    apart = None
-    for kind, pat in kinds.items():
-        one = pattern_spans(src, ["doc_id"], "text", pat).select("doc_id", F.lit(kind).alias("kind"), "begin", "end", "match")
-        apart = one if apart is None else apart.unionByName(one)
-    assert together.count() > 0
-    assert together.exceptAll(apart).count() == 0 and apart.exceptAll(together).count() == 0
-
-
 def test_find_all_dates_equal_the_date_matchers(spark, small):
     src = T.unique_documents(spark.read.parquet(f"{small}/doc_texts.parquet").select("doc_id", "text"))
     phrases = spark.read.parquet(f"{small}/phrase_list.parquet")
