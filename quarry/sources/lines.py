@@ -50,3 +50,14 @@ def relative_name(path_col: str, root: str) -> F.Column:
     """The part of a file URI that follows the folder ``root``."""
     bare = root.rstrip("/").split(":", 1)[-1].lstrip("/")
     return F.regexp_replace(F.col(path_col), r"^.*?\Q" + bare + r"\E/", "")
+
+
+def read_phrase_file(spark: SparkSession, path: str) -> DataFrame:
+    """A phrase dictionary stored as text, one phrase per line: ``(phrase)``.
+
+    Lines are trimmed of white space, empty lines are dropped and repeats kept
+    once; tokenizing and lower-casing happen when the dictionary is matched.
+    """
+    lines = spark.read.text(path)
+    phrase = F.regexp_replace("value", r"^\s+|\s+$", "")
+    return lines.select(phrase.alias("phrase")).where(F.length("phrase") > 0).distinct()

@@ -77,3 +77,20 @@ def test_catalog_csv_round_trip_keeps_values(spark):
     R.write_catalog_csv(full, path, parts=2)
     back = R.read_catalog_csv(spark, path)
     assert back.exceptAll(full).count() == 0 and full.exceptAll(back).count() == 0
+
+
+def test_read_phrase_file(spark):
+    from quarry.operators.matchers import match_phrases
+    from quarry.sources.lines import read_phrase_file
+
+    base = fresh_dir(spark, "t-phrases")
+    spark.createDataFrame([("  Renewal Date ",), ("",), ("renewal date",), ("   ",), ("term end",)], "value string").coalesce(
+        1
+    ).write.option("lineSep", "\r\n").text(base)
+    phrases = read_phrase_file(spark, base)
+    assert sorted(r.phrase for r in phrases.collect()) == ["Renewal Date", "renewal date", "term end"]
+    docs = spark.createDataFrame([(1, "The renewal  DATE and Term End.")], "doc_id bigint, text string")
+    assert [(r.begin, r.end, r.phrase) for r in match_phrases(docs, phrases).orderBy("begin").collect()] == [
+        (4, 16, "renewal date"),
+        (22, 29, "term end"),
+    ]
