@@ -136,14 +136,16 @@ def vocabulary_size_estimate(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct lower-cased tokens per language (HyperLogLog++).
 
     The sketch merges map-side, so a dominant language costs no more than
-    any other; the relative standard deviation is 1%.
+    any other; the relative standard deviation is 1%.  Documents with at
+    least one token (text holding a non-space character) are counted on the
+    document rows, so token rows are never shuffled for an exact distinct.
     """
     docs = documents(spark, root).select("doc_id", "lang", "text")
     toks = T.token_rows(docs, ["doc_id"], "text", carry=["lang"])
-    return toks.groupBy("lang").agg(
-        F.countDistinct("doc_id").alias("n_docs"),
-        F.approx_count_distinct(F.lower("token"), 0.01).cast("double").alias("est_distinct"),
-    )
+    sizes = toks.groupBy("lang").agg(F.approx_count_distinct(F.lower("token"), 0.01).cast("double").alias("est_distinct"))
+    counts = docs.where(F.col("text").rlike(r"[^ \t\r\n]")).groupBy("lang").agg(F.count(F.lit(1)).alias("n_docs"))
+    joined = counts.join(sizes, counts["lang"].eqNullSafe(sizes["lang"]))
+    return joined.select(counts["lang"], "n_docs", "est_distinct")
 
 
 def document_length_quantiles(spark: SparkSession, root: str) -> DataFrame:

@@ -178,3 +178,15 @@ def test_find_all_dates_equal_the_date_matchers(spark, small):
     want = M.match_dates(src).unionByName(M.resolve_relative_dates(src))
     assert dates.count() > 0
     assert dates.exceptAll(want).count() == 0 and want.exceptAll(dates).count() == 0
+
+
+def test_vocabulary_estimate_within_five_percent(spark, odd):
+    src = spark.read.parquet(f"{odd}/doc_texts.parquet")
+    got = {r.lang: r for r in D.vocabulary_size_estimate(spark, odd).collect()}
+    toks = T.tokenize(src.select("doc_id", "text")).join(D.documents(spark, odd).select("doc_id", "lang"), "doc_id")
+    exact = toks.groupBy("lang").agg(F.countDistinct("doc_id").alias("n"), F.countDistinct(F.lower("token")).alias("d"))
+    rows = exact.collect()
+    assert rows and set(got) == {r.lang for r in rows}
+    for r in rows:
+        assert got[r.lang].n_docs == r.n
+        assert abs(got[r.lang].est_distinct - r.d) <= 0.05 * r.d
