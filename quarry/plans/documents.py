@@ -95,14 +95,19 @@ def document_findings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def phrase_document_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Per source and phrase: documents containing it and total occurrences."""
+    """Per source and phrase: documents containing it and total occurrences.
+
+    Matches are first counted per document (they are already partitioned by
+    document), so the final aggregation counts rows instead of distinct ids.
+    """
     docs = documents(spark, root).select("doc_id", "source", "text")
     hits = M.match_phrases(docs.select("doc_id", "text"), phrases(spark, root))
     src = docs.select("doc_id", "source")
+    per_doc = hits.groupBy("doc_id", "phrase").agg(F.count(F.lit(1)).alias("_n"))
     return (
-        hits.join(src, "doc_id")
+        per_doc.join(src, "doc_id")
         .groupBy("source", "phrase")
-        .agg(F.countDistinct("doc_id").alias("n_docs"), F.count(F.lit(1)).alias("n_matches"))
+        .agg(F.count(F.lit(1)).alias("n_docs"), F.sum("_n").cast("bigint").alias("n_matches"))
     )
 
 
@@ -111,14 +116,15 @@ def date_mentions_by_month(spark: SparkSession, root: str) -> DataFrame:
     docs = _texts(spark, root)
     ab = M.match_dates(docs).select("doc_id", "value", F.lit(0).alias("rel"))
     rel = M.resolve_relative_dates(docs).select("doc_id", "value", F.lit(1).alias("rel"))
-    return (
+    per_doc = (
         ab.unionByName(rel)
-        .groupBy(F.substring("value", 1, 7).alias("month"))
-        .agg(
-            F.count(F.lit(1)).alias("n_mentions"),
-            F.countDistinct("doc_id").alias("n_docs"),
-            F.sum("rel").cast("bigint").alias("n_relative"),
-        )
+        .groupBy("doc_id", F.substring("value", 1, 7).alias("month"))
+        .agg(F.count(F.lit(1)).alias("_n"), F.sum("rel").alias("_r"))
+    )
+    return per_doc.groupBy("month").agg(
+        F.sum("_n").cast("bigint").alias("n_mentions"),
+        F.count(F.lit(1)).alias("n_docs"),
+        F.sum("_r").cast("bigint").alias("n_relative"),
     )
 
 

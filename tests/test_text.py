@@ -190,3 +190,18 @@ def test_vocabulary_estimate_within_five_percent(spark, odd):
     for r in rows:
         assert got[r.lang].n_docs == r.n
         assert abs(got[r.lang].est_distinct - r.d) <= 0.05 * r.d
+
+
+def test_count_rollups_match_direct_counts(spark, small):
+    got = {(r.source, r.phrase): (r.n_docs, r.n_matches) for r in D.phrase_document_counts(spark, small).collect()}
+    docs = D.documents(spark, small).select("doc_id", "source", "text")
+    hits = M.match_phrases(docs.select("doc_id", "text"), D.phrases(spark, small)).join(docs.select("doc_id", "source"), "doc_id")
+    want = {(r.source, r.phrase): (r.d, r.m) for r in hits.groupBy("source", "phrase").agg(
+        F.countDistinct("doc_id").alias("d"), F.count("*").alias("m")).collect()}
+    assert got == want and got
+    months = {r.month: (r.n_mentions, r.n_docs, r.n_relative) for r in D.date_mentions_by_month(spark, small).collect()}
+    texts = D._texts(spark, small)
+    both = M.match_dates(texts).withColumn("rel", F.lit(0)).unionByName(M.resolve_relative_dates(texts).withColumn("rel", F.lit(1)))
+    want2 = {r.month: (r.m, r.d, r.r) for r in both.groupBy(F.substring("value", 1, 7).alias("month")).agg(
+        F.count("*").alias("m"), F.countDistinct("doc_id").alias("d"), F.sum("rel").alias("r")).collect()}
+    assert months == want2 and months
