@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.spans import is_blank, shorten
 from quarry.operators import matchers as M
 from quarry.operators import text as T
-from quarry.sources.tables import fresh_dir, read_table
+from quarry.sources.tables import fresh_dir, read_table, stored
 from quarry.sources.writers import materialize, write_tab_lines
 
 
@@ -28,6 +28,11 @@ def _texts(spark: SparkSession, root: str) -> DataFrame:
     return T.unique_documents(read_table(spark, root, "doc_texts").select("doc_id", "text"))
 
 
+def _stored_texts(spark: SparkSession, root: str) -> DataFrame:
+    """De-duplicated ``(doc_id, text)`` checkpointed once for jobs with several branches."""
+    return stored(_texts(spark, root))
+
+
 def phrases(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "phrase_list").select("phrase")
 
@@ -91,7 +96,7 @@ def extract_contacts(spark: SparkSession, root: str) -> DataFrame:
 
 def document_findings(spark: SparkSession, root: str) -> DataFrame:
     """Phrases, dates, e-mails, phones and addresses of every document."""
-    return M.find_all(_texts(spark, root), phrases(spark, root), ["doc_id"])
+    return M.find_all(_stored_texts(spark, root), phrases(spark, root), ["doc_id"])
 
 
 def phrase_document_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -113,7 +118,7 @@ def phrase_document_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def date_mentions_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Date mentions per referenced month, absolute and relative together."""
-    docs = _texts(spark, root)
+    docs = _stored_texts(spark, root)
     ab = M.match_dates(docs).select("doc_id", "value", F.lit(0).alias("rel"))
     rel = M.resolve_relative_dates(docs).select("doc_id", "value", F.lit(1).alias("rel"))
     per_doc = (
@@ -187,7 +192,7 @@ def preview_rows(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
 
 def zip_annotations(spark: SparkSession, root: str) -> DataFrame:
     """Tokens, dates and phrases of each document lined up by position."""
-    docs = _texts(spark, root).where(~is_blank(F.col("text")))
+    docs = _stored_texts(spark, root).where(~is_blank(F.col("text")))
     toks = T.token_rows(docs, ["doc_id"], "text")
     dates = M.match_dates(docs)
     hits = M.match_token_ngrams(toks, M.phrase_dictionary(phrases(spark, root)), ["doc_id"])
@@ -223,7 +228,7 @@ def zip_lists(lists: dict[str, DataFrame], key: str = "doc_id") -> DataFrame:
 
 def findings_per_document(spark: SparkSession, root: str) -> DataFrame:
     """Findings of each kind per document, zero for documents with none."""
-    docs = _texts(spark, root)
+    docs = _stored_texts(spark, root)
     found = M.find_all(docs.where(~is_blank(F.col("text"))), phrases(spark, root), ["doc_id"])
     marks = docs.select("doc_id", F.lit(None).cast("string").alias("kind")).unionByName(found.select("doc_id", "kind"))
     kinds = ["phrase", "date", "email", "phone", "address"]
@@ -252,18 +257,18 @@ def match_catalog_products(spark: SparkSession, root: str) -> DataFrame:
 def extract_findings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Findings in raw text-file lines, also written as escaped text lines.
 
-    Lines are spread over tasks by ``(file_name, line_no)`` once, before any
-    matcher runs, so the per-line offset windows need no further exchange and
-    a hot file is split across many tasks.  The findings are stored once as
+    Lines are spread over tasks by ``(file_name, line_no)`` once and
+    checkpointed, before any matcher runs, so the per-line offset windows
+    need no further exchange and a hot file is split across many tasks.  The findings are stored once as
     Parquet in the shared folder and the text lines are written from there.
     """
     lines = read_table(spark, root, "text_lines").select("file_name", "line_no", "line")
-    lines = lines.where(~is_blank(F.col("line"))).repartition("file_name", "line_no")
+    lines = stored(lines.where(~is_blank(F.col("line"))).repartition("file_name", "line_no"))
     found = M.find_all(lines, phrases(spark, root), ["file_name", "line_no"], text="line")
-    stored = materialize(found, spark, "findings")
+    saved = materialize(found, spark, "findings")
     path = out_dir or fresh_dir(spark, "findings-text")
-    write_tab_lines(stored, ["file_name", "line_no", "kind", "begin", "end", "value"], path)
-    return stored
+    write_tab_lines(saved, ["file_name", "line_no", "kind", "begin", "end", "value"], path)
+    return saved
 
 
 def findings_by_source(spark: SparkSession, root: str) -> DataFrame:
@@ -272,7 +277,7 @@ def findings_by_source(spark: SparkSession, root: str) -> DataFrame:
     Shows which feeds carry contact details and dates, e.g. to decide where
     personal data must be masked.
     """
-    docs = documents(spark, root).select("doc_id", "source", "text")
+    docs = stored(documents(spark, root).select("doc_id", "source", "text"))
     found = M.find_all(docs.select("doc_id", "text"), phrases(spark, root), ["doc_id"])
     return (
         found.join(docs.select("doc_id", "source"), "doc_id")
@@ -293,7 +298,7 @@ def document_annotations(spark: SparkSession, root: str) -> DataFrame:
     it is built from the flat span tables with one ``collect_list`` per
     document and kind, and every document with text is kept.
     """
-    docs = _texts(spark, root).where(F.col("text").isNotNull())
+    docs = _stored_texts(spark, root).where(F.col("text").isNotNull())
     whole = T.assemble_documents(docs)
     sentences = T.sentence_rows(docs, ["doc_id"], "text").withColumnRenamed("text", "result")
     tokens = T.token_rows(docs, ["doc_id"], "text").withColumnRenamed("token", "result")

@@ -11,7 +11,7 @@ from quarry.operators import tagging as G
 from quarry.operators import text as T
 from quarry.operators.tagger import BROADCAST_VECTOR_ROWS, TokenTagger
 from quarry.plans.corpus import corpus_tokens
-from quarry.plans.documents import _texts, phrases, zip_lists
+from quarry.plans.documents import _stored_texts, _texts, phrases, zip_lists
 from quarry.sources.tables import fresh_dir, read_table
 from quarry.sources.writers import write_csv
 
@@ -176,7 +176,7 @@ def contract_token_grid(spark: SparkSession, root: str, first_only: bool = False
     Written as CSV with a header and nulls as two double quotes; the output
     folder must not exist yet.
     """
-    docs = _texts(spark, root).where(~is_blank(F.col("text")))
+    docs = _stored_texts(spark, root).where(~is_blank(F.col("text")))
     toks = T.token_rows(docs, ["doc_id"], "text")
     tagger = corpus_tagger(spark, root)
     vec, _ = word_vectors(spark, root)

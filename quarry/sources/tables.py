@@ -39,3 +39,17 @@ def table_stream_path(root: str, name: str) -> str:
     file works whether the table is one Parquet file or a folder of them.
     """
     return f"{root.rstrip('/')}/{name}.parque[t]"
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` computed once and checkpointed to the shared folder.
+
+    Used where several branches of one job read the same shuffled rows: the
+    checkpoint keeps the rows' partitioning and ordering, so the branches
+    neither repeat the shuffle's reduce-side work nor add an exchange, and a
+    lost executor re-reads the checkpoint instead of recomputing the lineage.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(shared_root(df.sparkSession))
+    return df.checkpoint(eager=True)

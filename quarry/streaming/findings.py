@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.spans import is_blank
 from quarry.operators.matchers import find_all
-from quarry.sources.tables import fresh_dir, read_table, table_stream_path
+from quarry.sources.tables import fresh_dir, read_table, stored, table_stream_path
 from quarry.streaming.common import append_batch, parquet_stream, run_until_done
 
 DOC_SCHEMA = "doc_id bigint, source string, title string, text string, lang string, created_at timestamp"
@@ -27,7 +27,7 @@ def start_findings_stream(
     fresh = stream.dropDuplicates(["doc_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        docs = batch.where(~is_blank(F.col("text"))).repartition("doc_id")
+        docs = stored(batch.where(~is_blank(F.col("text"))).repartition("doc_id"))
         append_batch(find_all(docs, phrases, ["doc_id"]), table, batch_id)
 
     return run_until_done(fresh, handle, checkpoint)
