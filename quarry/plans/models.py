@@ -196,7 +196,9 @@ def contract_token_grid(spark: SparkSession, root: str, first_only: bool = False
     )
     path = out_dir or fresh_dir(spark, "token-grid")
     write_csv(grid, path, header=True, null_as_quotes=True)
-    return spark.read.option("header", True).option("nullValue", '""').schema(
+    # The parser unquotes "" to an empty string, which the default null value
+    # then reads as null; the grid holds no genuine empty strings.
+    return spark.read.option("header", True).schema(
         "doc_id bigint, pos int, token string, tag string, date string, phrase string"
     ).csv(path)
 

@@ -37,3 +37,11 @@ def test_embed_words_zero_for_unknown(spark, small):
     row = emb.where(~F.col("known")).first()
     assert row is not None and set(row.vector) == {0.0} and len(row.vector) == 50
     assert emb.where("known").count() > 0
+
+
+def test_token_grid_first_only_keeps_one_date(spark, small):
+    grid = models.contract_token_grid(spark, small, first_only=True)
+    per_doc = grid.where("date is not null").groupBy("doc_id").count()
+    assert per_doc.count() > 0 and per_doc.where("count > 1").count() == 0
+    assert grid.where("token is null and tag is not null").count() == 0
+    assert grid.where("token is not null and tag is null").count() == 0
