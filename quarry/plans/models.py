@@ -207,23 +207,52 @@ def contract_token_grid(spark: SparkSession, root: str, first_only: bool = False
 COMPANY_SUFFIXES = ["Inc.", "Inc", "Ltd.", "Ltd", "LLC", "S.A.", "Corp.", "Corp", "Group", "GmbH"]
 
 
+# A capitalised personal name of two words, allowing apostrophes and hyphens.
+PERSON_NAME = r"\p{Lu}\p{Ll}+[ \t]+\p{Lu}[\p{L}'-]+"
+
+
 def recognize_entities(spark: SparkSession, root: str) -> DataFrame:
-    """Entity strings per document from the fitted tagger and company-name rules.
+    """Entity strings per document from the fitted tagger and text rules.
 
-    Organisations come from capitalised words followed by a company suffix;
-    product entities come from the tagger trained on the corpus.  Returns
+    Organisations: capitalised words followed by a company suffix.  Persons:
+    a two-word capitalised name after "contact" or before "of <Name>".
+    Locations: the town and state of each street address found.  Product
+    entities come from the tagger trained on the corpus.  Returns
     ``(doc_id, begin, end, text, label, source)``.
     """
-    suffix = "|".join(s.replace(".", r"\.") for s in COMPANY_SUFFIXES)
-    org = r"(?<![\p{L}\p{N}])\p{Lu}[\p{L}'-]+(?:[ \t]+\p{Lu}[\p{L}'-]+)*[ \t]+(?:" + suffix + r")(?![\p{L}\p{N}])"
     from quarry.functions.spans import pattern_spans
 
-    docs = _texts(spark, root)
-    rules = pattern_spans(docs, ["doc_id"], "text", org).select(
-        "doc_id", "begin", "end", F.col("match").alias("text"), F.lit("ORG").alias("label"), F.lit("rule").alias("source")
+    suffix = "|".join(s.replace(".", r"\.") for s in COMPANY_SUFFIXES)
+    org = r"(?<![\p{L}\p{N}])\p{Lu}[\p{L}'-]+(?:[ \t]+\p{Lu}[\p{L}'-]+)*[ \t]+(?:" + suffix + r")(?![\p{L}\p{N}])"
+    person = (
+        r"(?<=(?i:contact)[ \t])" + PERSON_NAME + r"(?![\p{L}\p{N}])"
+        r"|(?<![\p{L}\p{N}])" + PERSON_NAME + r"(?=[ \t]+of[ \t]+\p{Lu})"
+    )
+    docs = _stored_texts(spark, root)
+
+    def rule(pattern: str, label: str) -> DataFrame:
+        return pattern_spans(docs, ["doc_id"], "text", pattern).select(
+            "doc_id", "begin", "end", F.col("match").alias("text"), F.lit(label).alias("label"), F.lit("rule").alias("source")
+        )
+
+    addresses = M.extract_contacts(docs).where(F.col("kind") == "address")
+    # Town and state are located from the address's end, which is fixed in form.
+    tail = F.regexp_extract("text", r",[ \t]+[^,]+,[ \t]+\p{Lu}{2}[ \t]+\d{5}$", 0)
+    town = F.regexp_extract(tail, r"^,[ \t]+([^,]+),", 1)
+    town_start = F.col("end") - F.length(tail) + 1 + F.length(F.regexp_extract(tail, r"^,[ \t]+", 0))
+    state_tail = F.regexp_extract("text", r"\p{Lu}{2}[ \t]+\d{5}$", 0)
+    state = F.substring(state_tail, 1, 2)
+    state_start = F.col("end") - F.length(state_tail) + 1
+    places = addresses.select(
+        "doc_id", town_start.alias("begin"), (town_start + F.length(town) - 1).alias("end"), town.alias("text"),
+        F.lit("LOC").alias("label"), F.lit("rule").alias("source"),
+    ).unionByName(
+        addresses.select(
+            "doc_id", state_start.alias("begin"), (state_start + 1).alias("end"), state.alias("text"),
+            F.lit("LOC").alias("label"), F.lit("rule").alias("source"),
+        )
     )
-    tagged = product_entities(spark, root)
-    return rules.unionByName(tagged)
+    return rule(org, "ORG").unionByName(rule(person, "PER")).unionByName(places).unionByName(product_entities(spark, root))
 
 
 def product_entities(spark: SparkSession, root: str) -> DataFrame:

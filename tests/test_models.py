@@ -45,3 +45,13 @@ def test_token_grid_first_only_keeps_one_date(spark, small):
     assert per_doc.count() > 0 and per_doc.where("count > 1").count() == 0
     assert grid.where("token is null and tag is not null").count() == 0
     assert grid.where("token is not null and tag is null").count() == 0
+
+
+def test_entity_rules_find_people_places_and_companies(spark, small):
+    from quarry.plans.documents import _texts
+
+    rows = models.recognize_entities(spark, small).collect()
+    labels = {r.label for r in rows if r.source == "rule"}
+    assert {"ORG", "PER", "LOC"} <= labels
+    texts = {r.doc_id: r.text for r in _texts(spark, small).collect()}
+    assert all(texts[r.doc_id][r.begin : r.end + 1] == r.text for r in rows)
