@@ -46,3 +46,10 @@ def test_scans_read_only_needed_columns(spark, small):
     p = plan(files.count_matching_lines(spark, small))
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", p)
     assert schemas and all("line_no" not in s for s in schemas)
+
+
+def test_findings_branches_read_checkpointed_documents(spark, small):
+    p = plan(documents.findings_per_document(spark, small))
+    # De-duplication ran once, before the checkpoint; no branch repeats it.
+    assert "first(text" not in p
+    assert "Scan ExistingRDD" in p or "ExistingRDD" in p
