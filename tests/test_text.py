@@ -205,3 +205,16 @@ def test_count_rollups_match_direct_counts(spark, small):
     want2 = {r.month: (r.m, r.d, r.r) for r in both.groupBy(F.substring("value", 1, 7).alias("month")).agg(
         F.count("*").alias("m"), F.countDistinct("doc_id").alias("d"), F.sum("rel").alias("r")).collect()}
     assert months == want2 and months
+
+
+def test_extract_findings_laws(spark, small):
+    found = D.extract_findings(spark, small)
+    lines = spark.read.parquet(f"{small}/text_lines.parquet")
+    joined = found.join(lines, ["file_name", "line_no"])
+    assert found.count() > 0
+    covered = F.substring("line", F.col("begin") + 1, F.col("end") - F.col("begin") + 1)
+    assert joined.where(covered != F.col("text")).count() == 0
+    assert found.groupBy("file_name", "line_no", "kind", "begin", "end").count().where("count > 1").count() == 0
+    phrases = spark.read.parquet(f"{small}/phrase_list.parquet")
+    other = M.find_all(lines.repartition(5).where(F.length(F.trim("line")) > 0), phrases, ["file_name", "line_no"], text="line")
+    assert found.exceptAll(other).count() == 0 and other.exceptAll(found).count() == 0
