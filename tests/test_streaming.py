@@ -59,3 +59,14 @@ def test_score_stream_equals_batch(spark, small):
     want = model.scores(rv.where(F.col("sentiment").isNull()))
     assert got.count() > 0
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_compacted_readings_equal_the_resolved_table(spark, small):
+    obs = spark.read.parquet(f"{small}/weather_obs.parquet")
+    base = fresh_dir(spark, "t-compact")
+    split_into_files(obs, f"{base}/in/1", 3)
+    readings.start_upsert_stream(spark, f"{base}/in/*", f"{base}/t", f"{base}/q", f"{base}/ck")
+    snap = readings.compact_readings(spark, f"{base}/t", f"{base}/snapshot")
+    want, _ = W.load_readings(obs)
+    assert snap.count() > 0
+    assert snap.exceptAll(want).count() == 0 and want.exceptAll(snap).count() == 0
