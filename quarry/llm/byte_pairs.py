@@ -21,6 +21,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from quarry.sources.tables import read_table
 
@@ -150,7 +151,10 @@ class Codec:
         return b"".join(map(self.tokens.__getitem__, ids))
 
 
-codec = lru_cache(maxsize=2)(Codec)
+@lru_cache(maxsize=2)
+def codec(table: bytes, pattern: str = PATTERN) -> Codec:
+    """The codec of a rank table, built once in a worker process."""
+    return Codec(table, pattern)
 
 
 def read_ranks(folder: str | None = None) -> bytes:
@@ -168,7 +172,7 @@ def encode(docs: DataFrame, table: bytes, text: str = "text", pattern: str = PAT
     A null text counts as empty and gives no ids.  A column named ``ids`` is replaced.
     """
     kept = [c for c in docs.columns if c not in (text, "ids")]
-    schema = docs.select(*kept).schema.add("ids", "array<int>")
+    schema = docs.select(*kept).schema.add("ids", ArrayType(IntegerType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = codec(table, pattern)
@@ -185,7 +189,7 @@ def decode(encoded: DataFrame, table: bytes) -> DataFrame:
     schema = encoded.select(*kept).schema.add("bytes", "binary")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(table, PATTERN)
+        own = codec(table)
         for batch in batches:
             raw = pa.array([own.decode(ids or []) for ids in batch.column("ids").to_pylist()], pa.binary())
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), raw], names=[*kept, "bytes"])
@@ -205,7 +209,7 @@ def digests(docs: DataFrame, table: bytes) -> DataFrame:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = codec(table, PATTERN)
+        own = codec(table)
         decimal = {rank: b"%d" % rank for rank in own.tokens}
         for batch in batches:
             rows = []
