@@ -30,6 +30,11 @@ from quarry.sources.tables import read_table
 # A shingle is frequent if it is in this share of all documents.  A document has so
 # many shingles on average, so there are at most that many times 100 of them.
 FREQUENT = 0.01
+_COUNTERS = 1 << 20
+# Bits of a set's sketch: each shingle flips one, so sets differ in at least as many shingles as their sketches in bits.
+SKETCH_BITS = 1024
+# Documents looked up by id are first narrowed down by so many groups of ids, which every task gets.
+ID_GROUPS = 1 << 18
 
 
 def shingle_set(words: list[bytes], width: int, hashes: WordHashes) -> np.ndarray:
@@ -45,7 +50,7 @@ def index_keys(found: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndar
     n = len(found)
     if (100 - percent) * n < percent:
         return found[:0]  # any difference is too large for so small a set
-    common = np.isin(found, frequent, assume_unique=True)
+    common = frequent[np.searchsorted(frequent[:-1], found)] == found if len(frequent) else np.zeros(n, bool)
     rare, common = found[~common], found[common]
     prefix = n + percent * n // -100 + 1
     if len(rare) >= prefix:
@@ -60,28 +65,33 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 
 def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """Shingles in at least one per cent of all documents, counted where they are locally that frequent."""
+    """Shingles found at least once per hundred documents, counted where they are locally that frequent."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set((t or b"").lower().split(), width, hashes) for t in batch.column(0).to_pylist()]
-            every, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets]), return_counts=True)
-            often = counts >= max(2, FREQUENT * len(sets))
+            texts = batch.column(0).to_pylist()
+            found = np.concatenate([shingles(hashes.of((t or b"").lower().split()), width) for t in texts] or [np.empty(0, np.uint64)])
+            least = max(2, FREQUENT * len(texts))
+            counter = (found >> np.uint64(44)).astype(np.int64)
+            found = found[np.bincount(counter, minlength=_COUNTERS)[counter] >= least]
+            every, counts = np.unique(found, return_counts=True)
+            often = np.flatnonzero(counts >= least)
             yield pa.RecordBatch.from_arrays(
-                [_signed(every[often]), pa.array(counts[often]), pa.array(np.where(np.arange(often.sum()) == 0, len(sets), 0))],
+                [pa.array([None, *every[often].view(np.int64).tolist()], pa.int64()), pa.array([0, *counts[often].tolist()], pa.int64()),
+                 pa.array([len(texts)] + [0] * len(often), pa.int64())],
                 names=["shingle", "n", "docs"],
             )
 
     counted = docs.select(F.col("text").cast("binary")).mapInArrow(run, "shingle long, n long, docs long")
     counted = written(counted.groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "frequent")
     total = counted.agg(F.sum("docs")).first()[0] or 0
-    rows = counted.where(F.col("n") >= FREQUENT * total).select("shingle").toPandas()
+    rows = counted.where((F.col("n") >= FREQUENT * total) & F.col("shingle").isNotNull()).select("shingle").toPandas()
     return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
 
 
 def indexed(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(doc_id, n, class, keys)``: size of each document's set, a hash of the set, null if empty, and its index keys."""
+    """``(doc_id, n, class, keys, sketch)``: each document's set by size, hash (null if empty), index keys and sketch."""
     frequent = frequent_shingles(docs, width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,52 +100,78 @@ def indexed(docs: DataFrame, width: int, percent: int) -> DataFrame:
             sets = [shingle_set((t or b"").lower().split(), width, hashes) for t in batch.column(1).to_pylist()]
             keys = [index_keys(found, frequent, percent).view(np.int64) for found in sets]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(f) for f in sets], pa.int64()), class_ids(sets), pa.array(keys, pa.list_(pa.int64()))],
-                names=["doc_id", "n", "class", "keys"],
+                [batch.column(0), pa.array([len(f) for f in sets], pa.int64()), class_ids(sets), pa.array(keys, pa.list_(pa.int64())),
+                 pa.array([sketch(found) for found in sets], pa.list_(pa.int64()))],
+                names=["doc_id", "n", "class", "keys", "sketch"],
             )
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n long, class long, keys array<long>"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n long, class long, keys array<long>, sketch array<long>"
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, schema)
 
 
+def sketch(found: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles fell on each bit, packed into 64-bit numbers."""
+    odd = np.bincount((found >> np.uint64(54)).astype(np.int64), minlength=SKETCH_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def class_ids(sets: list[np.ndarray]) -> pa.Array:
     """A hash of each set, null if it is empty."""
     ids = np.array([xxhash.xxh3_64_intdigest(found.tobytes()) for found in sets], np.uint64).view(np.int64)
     return pa.array(ids, mask=np.array([len(found) == 0 for found in sets], bool))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` that are similar enough."""
+def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``pairs(a, b)`` without those whose sketches alone differ too much."""
+    left, right = (classes.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"of_{c}")) for c in "ab")
+    bits = F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
+    enough = (100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
+    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
+
+
+def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b)`` whose sets are similar enough, compared shingle by shingle."""
+    pairs = written(likely(pairs, classes, percent), "likely")
+    if pairs.isEmpty():
+        return pairs
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
+    needed = written(needed.join(classes, "class").select("example").distinct(), "needed")
+    group = lambda column: F.pmod(F.xxhash64(column), F.lit(ID_GROUPS))
+    near = docs.join(F.broadcast(needed.select(group("example").alias("group")).distinct()), group("doc_id") == F.col("group"), "left_semi")
+    texts = near.join(needed, near["doc_id"].eqNullSafe(needed["example"]), "left_semi")
+    sets = written(shingle_sets(texts, width).dropDuplicates(["class"]), "sets")
     left, right = (sets.select(F.col("class").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
     both = F.size(F.array_intersect("of_a", "of_b"))
-    return pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b")
+    same = pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both))
+    return written(same.select("a", "b"), "linked")
 
 
 def linked_classes(found: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``(node, component)`` for every class of equal sets that is linked with another one."""
-    classes = found.where("class is not null").groupBy("class").agg(F.any_value("keys").alias("keys"), F.any_value("n").alias("n"))
-    entries = written(classes.select("class", "n", F.explode("keys").alias("key")), "entries")
+    classes = found.where("class is not null").groupBy("class").agg(
+        F.any_value("keys").alias("keys"), F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch"), F.min("doc_id").alias("example")
+    )
+    classes = written(classes, "classes")
+    entries = classes.select("class", "n", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
     groups = written(entries.join(shared.select("key", "least"), "key"), "groups")
-    stars = written(groups.where("class != least").select(F.col("least").alias("a"), F.col("class").alias("b")).distinct(), "stars")
-    needed = written(stars.select("a").union(stars.select("b")).distinct(), "needed")
-    examples = found.join(needed, found["class"] == needed["a"]).groupBy("class").agg(F.min("doc_id").alias("example"))
-    texts = docs.join(examples.select("example").distinct(), docs["doc_id"].eqNullSafe(F.col("example")), "left_semi")
-    sets = written(shingle_sets(texts, width).dropDuplicates(["class"]), "sets")
-    links = written(verified(stars, sets, percent), "linked")
+    stars = groups.where("class != least").select(F.col("least").alias("a"), F.col("class").alias("b")).distinct()
+    links = verified(stars, classes, docs, width, percent)
     grouped = groups.join(components(links), F.col("class") == F.col("node"), "left").select(
         "key", "class", "n", "least", F.coalesce("component", "class").alias("part")
     )
+    grouped = written(grouped, "parts")
     parts = grouped.groupBy("key").agg(
         F.max(F.when(F.col("class") == F.col("least"), F.col("part"))).alias("main"), F.min("part").alias("low"), F.max("part").alias("high")
     ).where("low < high")
-    open_ = written(grouped.join(parts.select("key", "main"), "key"), "open")
-    x, y = open_.where("part != main").alias("x"), open_.where("class != least").alias("y")
+    apart = written(grouped.join(parts.select("key", "main"), "key"), "apart")
+    x, y = apart.where("part != main").alias("x"), apart.where("class != least").alias("y")
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part"))
                   & ((F.col("y.part") == F.col("y.main")) | (F.col("x.class") < F.col("y.class")))
                   & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
     rest = rest.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-    return components(links.union(verified(rest, sets, percent)))
+    return components(links.union(verified(rest, classes, docs, width, percent)))
 
 
 def shingle_sets(texts: DataFrame, width: int) -> DataFrame:

@@ -120,14 +120,14 @@ def with_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     A part is repeated if a document with a smaller ``doc`` has it.  Equal ids count as one document.
     """
     found = written(found_stretches(docs, length), "stretches")
-    firsts = written(found.groupBy("seed", "stretch").agg(F.min("doc").alias("first"), F.max("doc").alias("last")), "firsts")
-    whole = (
-        found.join(firsts.where("first < last").select("stretch", "first"), "stretch")
-        .where("first < doc").groupBy("doc").agg(F.collect_set("stretch").alias("whole"))
-    )
-    varied = firsts.groupBy("seed").agg(F.count(F.lit(1)).alias("n"), F.min("first").alias("least"), F.max("last").alias("most"))
-    varied = varied.where("n > 1 and least < most").select("seed")
-    opened = firsts.join(varied, "seed").groupBy(F.col("first").alias("doc")).agg(F.collect_set("stretch").alias("open"))
+    shared = found.groupBy("stretch").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
+    shared = written(shared.where("first < last").select("stretch", "first"), "shared")
+    whole = found.join(shared, "stretch").where("first < doc").groupBy("doc").agg(F.collect_set("stretch").alias("whole"))
+    varied = found.groupBy("seed").agg(
+        (F.min("stretch") < F.max("stretch")).alias("differ"), (F.min("doc") < F.max("doc")).alias("meet")
+    ).where("differ and meet").select("seed")
+    opened = found.join(varied, "seed").join(shared, "stretch", "left").where("first is null or first = doc")
+    opened = opened.groupBy("doc").agg(F.collect_set("stretch").alias("open"))
     runs = written(extended(docs.select("doc", "text").join(opened, "doc"), length), "runs")
     shared = runs.groupBy("run").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
     partly = runs.join(shared.select("run", "first"), "run").where("first < doc").groupBy("doc").agg(F.collect_set("run").alias("runs"))
