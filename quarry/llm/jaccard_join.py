@@ -207,3 +207,14 @@ def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
 def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents that share 85% of their four-word shingles."""
     return similar_groups(read_table(spark, root, "documents"), 4, 85).drop("class")
+
+
+def distinct_documents(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """One document of each group of similar ones, the one with the smallest id; all columns stay.
+
+    Documents without words are similar to nothing and stay.  Rows that share an id,
+    or have none, can't be told apart and stay or go together.
+    """
+    groups = similar_groups(docs, width, percent).where("doc_id <=> component_id")
+    chosen = written(groups.select(F.col("doc_id").alias("chosen")).distinct(), "chosen")
+    return docs.join(chosen, docs["doc_id"].eqNullSafe(chosen["chosen"]), "left_semi")
