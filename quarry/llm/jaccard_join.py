@@ -121,18 +121,21 @@ def class_ids(sets: list[np.ndarray]) -> pa.Array:
     return pa.array(ids, mask=np.array([len(found) == 0 for found in sets], bool))
 
 
+def alike(a: str, b: str, percent: int) -> F.Column:
+    """Whether two sets' sketches leave it possible that they are similar enough; columns hold ``n`` and ``sketch``."""
+    bits = [F.bit_count(F.get(f"{a}.sketch", F.lit(i)).bitwiseXOR(F.get(f"{b}.sketch", F.lit(i)))) for i in range(SKETCH_BITS // 64)]
+    return (100 + percent) * sum(bits[1:], bits[0]) <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+
+
 def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """``pairs(a, b)`` without those whose sketches alone differ too much."""
-    left, right = (classes.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("sketch").alias(f"of_{c}")) for c in "ab")
-    bits = F.zip_with("of_a", "of_b", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    differ = F.aggregate(bits, F.lit(0), lambda total, n: total + n)
-    enough = (100 + percent) * differ <= (100 - percent) * (F.col("n_a") + F.col("n_b"))
-    return pairs.join(left, "a").join(right, "b").where(enough).select("a", "b")
+    left, right = (classes.select(F.col("class").alias(c), F.struct("n", "sketch").alias(f"of_{c}")) for c in "ab")
+    return pairs.join(left, "a").join(right, "b").where(alike("of_a", "of_b", percent)).select("a", "b")
 
 
 def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs(a, b)`` whose sets are similar enough, compared shingle by shingle."""
-    pairs = written(likely(pairs, classes, percent), "likely")
+    pairs = written(pairs, "likely")
     if pairs.isEmpty():
         return pairs
     needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
@@ -157,7 +160,7 @@ def linked_classes(found: DataFrame, docs: DataFrame, width: int, percent: int)
     shared = entries.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
     groups = written(entries.join(shared.select("key", "least"), "key"), "groups")
     stars = groups.where("class != least").select(F.col("least").alias("a"), F.col("class").alias("b")).distinct()
-    links = verified(stars, classes, docs, width, percent)
+    links = verified(likely(stars, classes, percent), classes, docs, width, percent)
     grouped = groups.join(components(links), F.col("class") == F.col("node"), "left").select(
         "key", "class", "n", "least", F.coalesce("component", "class").alias("part")
     )
@@ -165,11 +168,12 @@ def linked_classes(found: DataFrame, docs: DataFrame, width: int, percent: int)
     parts = grouped.groupBy("key").agg(
         F.max(F.when(F.col("class") == F.col("least"), F.col("part"))).alias("main"), F.min("part").alias("low"), F.max("part").alias("high")
     ).where("low < high")
-    apart = written(grouped.join(parts.select("key", "main"), "key"), "apart")
+    apart = grouped.join(parts.select("key", "main"), "key").join(classes.select("class", "sketch"), "class")
+    apart = written(apart, "apart")
     x, y = apart.where("part != main").alias("x"), apart.where("class != least").alias("y")
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part"))
                   & ((F.col("y.part") == F.col("y.main")) | (F.col("x.class") < F.col("y.class")))
-                  & (100 * F.least("x.n", "y.n") >= percent * F.greatest("x.n", "y.n")))
+                  & alike("x", "y", percent))
     rest = rest.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
     return components(links.union(verified(rest, classes, docs, width, percent)))
 
