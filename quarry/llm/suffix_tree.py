@@ -35,6 +35,7 @@ PRIOR = 2.0  # weight of the suffix's distribution, in observations
 ENTRIES = 1 << 20
 COMMON_WORDS = 1 << 22
 _REMEMBERED = 1 << 20
+_HALF = math.log10(2)
 _PART_BYTES = 1 << 22
 
 
@@ -93,15 +94,14 @@ def counted(train: DataFrame) -> DataFrame:
     return train.select(F.col("text").cast("binary")).mapInArrow(run, "kind int, code long, n long").groupBy("kind", "code").agg(F.sum("n").alias("n"))
 
 
-class SuffixTree(dict):
-    """Log10 probability of the last byte of a run of ``DEPTH`` + 1 after the others; remembers what it was asked.
+class SuffixTree:
+    """Log10 probability of a byte after others.
 
     Built from ``entries(depth, code, n)``, a context of ``depth`` bytes and the byte
     after it in one number, and ``totals(depth, context, n)``.
     """
 
     def __init__(self, entries: pd.DataFrame, totals: pd.DataFrame):
-        super().__init__()
         base = np.full(256, 1e-9)
         roots = entries[entries["depth"] == 0]
         base[roots["code"].to_numpy(np.int64)] += roots["n"].to_numpy(np.float64)
@@ -135,45 +135,45 @@ class SuffixTree(dict):
             context = context[1:]
         return passed + self.base[byte]
 
-    def __missing__(self, run: bytes) -> float:
-        if len(self) > _REMEMBERED:
-            self.clear()
-        self[run] = value = self.after(run[:-1], run[-1])
-        return value
-
     def run(self, before: bytes, text: bytes) -> float:
-        """Log10 probability of a run of bytes after ``DEPTH`` others."""
+        """Log10 probability of a run of bytes after others."""
         row = before + text
-        return sum([self[row[i : i + DEPTH + 1]] for i in range(len(text))])
+        return sum([self.after(row[max(0, i - DEPTH) : i], row[i]) for i in range(len(before), len(row))])
 
 
 class Scorer:
     """Log10 probability of whole texts: each word half by the tree and half by its own frequency.
 
-    ``frequency`` holds log10 shares of common words by hash.  Words and the seams
-    between them are remembered.
+    Only the first two bytes of a word are predicted with the end of the word before
+    it in view, which tells the language; the others depend on the word alone.  Both
+    parts are remembered.  ``frequency`` holds log10 shares of common words by hash.
     """
 
     def __init__(self, tree: SuffixTree, frequency: dict[int, float]):
-        self.tree, self.frequency, self.inner, self.seams = tree, frequency, {}, {}
+        self.tree, self.frequency, self.heads, self.rests = tree, frequency, {}, {}
 
     def __call__(self, words: list[bytes], ids: list[int]) -> float:
-        total, before, inner, seams = 0.0, END * DEPTH, self.inner, self.seams
-        if len(inner) + len(seams) > _REMEMBERED:
-            inner.clear()
-            seams.clear()
+        total, before, heads, rests, share = 0.0, END * 3, self.heads, self.rests, self.frequency.get
+        if len(heads) + len(rests) > _REMEMBERED:
+            heads.clear()
+            rests.clear()
         for word, code in zip([*words, END], ids):
             if word is not END:
                 word += b" "
-            start = word[:DEPTH]
-            seam = before + start
-            if seam not in seams:
-                seams[seam] = self.tree.run(before, start)
-            if word not in inner:
-                inner[word] = self.tree.run(start, word[DEPTH:]) if len(word) > DEPTH else 0.0
-            low, high = sorted((seams[seam] + inner[word], self.frequency.get(code, -400.0)))
-            total += high + math.log10(0.5 + 0.5 * 10 ** (low - high))
-            before = seam[-DEPTH:] if len(word) < DEPTH else word[-DEPTH:]
+            seam = before + b"\0" + word[:2]
+            head = heads.get(seam)
+            if head is None:
+                head = heads[seam] = self.tree.run(before, word[:2])
+            rest = rests.get(word)
+            if rest is None:
+                rest = rests[word] = self.tree.run(b" " + word[:2], word[2:])
+            spelled, known = head + rest, share(code)
+            if known is None:
+                total += spelled - _HALF
+            else:
+                high = known if known > spelled else spelled
+                total += high + math.log10(1 + 10 ** (known + spelled - 2 * high)) - _HALF
+            before = word[-3:]
         return total
 
 
