@@ -13,6 +13,7 @@ inside menus and the like, so that it also knows layouts that the sample lacks.
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
@@ -96,11 +97,16 @@ def vector(name: str) -> np.ndarray:
     return np.unpackbits(np.frombuffer(seed, np.uint8)).astype(np.float32) * 2 - 1
 
 
+@lru_cache(maxsize=1 << 14)
+def path_vector(path: tuple[str, ...]) -> np.ndarray:
+    """Sum of the directions of a path's names."""
+    return sum((vector("<" + name) for name in path), np.zeros(SIZE, np.float32))
+
+
 def features(path: list[str], text: str) -> np.ndarray:
-    """Sum of the path's directions, mean of the first words' directions and the logarithm of the length."""
-    names = sum((vector("<" + name) for name in path), np.zeros(SIZE, np.float32))
-    words = [vector(word) for word in text[:400].lower().split()[:24]]
-    return np.concatenate([names, np.mean(words, axis=0), [np.log1p(len(text)) / 4]]).astype(np.float32)
+    """The path's vector, the mean of the first words' directions and the logarithm of the length."""
+    words = [vector(word) for word in text[:200].lower().split()[:8]]
+    return np.concatenate([path_vector(tuple(path)), sum(words) / np.float32(len(words)), [np.float32(math.log1p(len(text)) / 4)]])
 
 
 class Labeller:
