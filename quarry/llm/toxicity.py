@@ -31,7 +31,7 @@ DISGUISED = re.compile(r"(?=.*[^\W\d_])(?:.*[\d@$!|+€(*._~-]|.*(.)\1\1)", re.S
 SPELLED_APART = re.compile(r"(?<!\S)\S(?:[ ._-]\S){2,}(?!\S)")
 OPENING, CLOSING = "\"'“«„([{<", string.punctuation + "…»”“’¡¿"
 SKIP_COST = 2.0  # of a dropped repeated letter or separator, in natural logarithms
-LABELLED_ROWS = 6000  # the classifier is fitted on at most so many labelled documents
+LABELLED_ROWS = 4000  # the classifier is fitted on at most so many labelled documents
 FEATURES = 1024
 _BUCKETS = 1 << 20
 _SYMBOLS = 27  # word edge and a to z
