@@ -30,12 +30,12 @@ from quarry.sources.tables import read_table
 DEPTH = 5
 END = b"\n"  # ends a text; never part of a word
 LEAST_DIVERGENCE = 20.0  # count times Kullback-Leibler divergence, in nats
+WORD_SHARE = 0.75  # weight of a known word's own frequency beside its spelling
 PRIOR = 2.0  # weight of the suffix's distribution, in observations
 # What every task gets is bounded by relative frequency: at most so many entries per depth, and so many words.
 ENTRIES = 1 << 20
 COMMON_WORDS = 1 << 22
 _REMEMBERED = 1 << 20
-_HALF = math.log10(2)
 _PART_BYTES = 1 << 22
 
 
@@ -142,11 +142,11 @@ class SuffixTree:
 
 
 class Scorer:
-    """Log10 probability of whole texts: each word half by the tree and half by its own frequency.
+    """Log10 probability of whole texts: each word partly by the tree and partly by its own frequency.
 
     Only the first two bytes of a word are predicted with the end of the word before
     it in view, which tells the language; the others depend on the word alone.  Both
-    parts are remembered.  ``frequency`` holds log10 shares of common words by hash.
+    parts are remembered.  ``frequency`` holds weighted log10 shares of common words by hash.
     """
 
     def __init__(self, tree: SuffixTree, frequency: dict[int, float]):
@@ -154,6 +154,7 @@ class Scorer:
 
     def __call__(self, words: list[bytes], ids: list[int]) -> float:
         total, before, heads, rests, share = 0.0, END * 3, self.heads, self.rests, self.frequency.get
+        other = math.log10(1 - WORD_SHARE)
         if len(heads) + len(rests) > _REMEMBERED:
             heads.clear()
             rests.clear()
@@ -167,12 +168,12 @@ class Scorer:
             rest = rests.get(word)
             if rest is None:
                 rest = rests[word] = self.tree.run(b" " + word[:2], word[2:])
-            spelled, known = head + rest, share(code)
+            spelled, known = head + rest + other, share(code)
             if known is None:
-                total += spelled - _HALF
+                total += spelled
             else:
                 high = known if known > spelled else spelled
-                total += high + math.log10(1 + 10 ** (known + spelled - 2 * high)) - _HALF
+                total += high + math.log10(1 + 10 ** (known + spelled - 2 * high))
             before = word[-3:]
         return total
 
@@ -205,7 +206,7 @@ def scored(docs: DataFrame, held_out: F.Column) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codes, n = common["code"].tolist(), common["n"].to_numpy(np.float64)
-        hashes, score = WordHashes(), Scorer(tree, dict(zip(codes, np.log10(n / train).tolist())))
+        hashes, score = WordHashes(), Scorer(tree, dict(zip(codes, np.log10(WORD_SHARE * n / train).tolist())))
         value = dict(zip(codes, np.log10(n + 0.1).tolist()))
         for batch in batches:
             out = []
