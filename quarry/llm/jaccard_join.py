@@ -91,7 +91,7 @@ def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
 
 
 def indexed(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(doc_id, n, class, keys, sketch)``: each document's set by size, hash (null if empty), index keys and sketch."""
+    """``(doc_id, n, class, keys, sketch, detail)``: each document's set by size, hash (null if empty), index keys and sketches."""
     frequent = frequent_shingles(docs, width)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,18 +101,26 @@ def indexed(docs: DataFrame, width: int, percent: int) -> DataFrame:
             keys = [index_keys(found, frequent, percent).view(np.int64) for found in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(f) for f in sets], pa.int64()), class_ids(sets), pa.array(keys, pa.list_(pa.int64())),
-                 pa.array([sketch(found) for found in sets], pa.list_(pa.int64()))],
-                names=["doc_id", "n", "class", "keys", "sketch"],
+                 pa.array([sketch(found).view(np.int64) for found in sets], pa.list_(pa.int64())),
+                 pa.array([sketch(found, 2 * len(found)).tobytes() for found in sets], pa.binary())],
+                names=["doc_id", "n", "class", "keys", "sketch", "detail"],
             )
 
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n long, class long, keys array<long>, sketch array<long>"
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n long, class long, keys array<long>, sketch array<long>, detail binary"
     return docs.select("doc_id", F.col("text").cast("binary")).mapInArrow(run, schema)
 
 
-def sketch(found: np.ndarray) -> np.ndarray:
-    """Whether an odd number of shingles fell on each bit, packed into 64-bit numbers."""
-    odd = np.bincount((found >> np.uint64(54)).astype(np.int64), minlength=SKETCH_BITS) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64)
+def sketch(found: np.ndarray, bits: int = SKETCH_BITS) -> np.ndarray:
+    """Whether an odd number of shingles fell on each bit, packed; at least ``bits`` bits, a power of two."""
+    size = max(SKETCH_BITS.bit_length() - 1, (bits - 1).bit_length())
+    odd = np.bincount((found >> np.uint64(64 - size)).astype(np.int64), minlength=1 << size) & 1
+    return np.packbits(odd.astype(bool))
+
+
+def least_difference(a: bytes, b: bytes) -> int:
+    """In how many shingles two sets differ at least; the longer sketch is folded to the other's length."""
+    a, b = sorted((np.unpackbits(np.frombuffer(x, np.uint8)) for x in (a, b)), key=len)
+    return int(np.count_nonzero(a ^ np.bitwise_xor.reduce(b.reshape(len(a), -1), axis=1)))
 
 
 def class_ids(sets: list[np.ndarray]) -> pa.Array:
@@ -133,9 +141,22 @@ def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(alike("of_a", "of_b", percent)).select("a", "b")
 
 
+def likelier(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``pairs(a, b)`` left by the detailed sketches, whose length follows the size of the set."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = zip(*(batch.column(c).to_pylist() for c in ("n_a", "n_b", "of_a", "of_b")))
+            good = [(100 + percent) * least_difference(x, y) <= (100 - percent) * (n + m) for n, m, x, y in rows]
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    left, right = (classes.select(F.col("class").alias(c), F.col("n").alias(f"n_{c}"), F.col("detail").alias(f"of_{c}")) for c in "ab")
+    return pairs.join(left, "a").join(right, "b").mapInArrow(run, "a long, b long")
+
+
 def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of ``pairs(a, b)`` whose sets are similar enough, compared shingle by shingle."""
-    pairs = written(pairs, "likely")
+    pairs = written(likelier(written(pairs, "likely"), classes, percent), "likelier")
     if pairs.isEmpty():
         return pairs
     needed = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct()
@@ -153,7 +174,8 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
 def linked_classes(found: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``(node, component)`` for every class of equal sets that is linked with another one."""
     classes = found.where("class is not null").groupBy("class").agg(
-        F.any_value("keys").alias("keys"), F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch"), F.min("doc_id").alias("example")
+        F.any_value("keys").alias("keys"), F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch"),
+        F.any_value("detail").alias("detail"), F.min("doc_id").alias("example")
     )
     classes = written(classes, "classes")
     entries = classes.select("class", "n", F.explode("keys").alias("key"))
