@@ -164,11 +164,20 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
     group = lambda column: F.pmod(F.xxhash64(column), F.lit(ID_GROUPS))
     near = docs.join(F.broadcast(needed.select(group("example").alias("group")).distinct()), group("doc_id") == F.col("group"), "left_semi")
     texts = near.join(needed, near["doc_id"].eqNullSafe(needed["example"]), "left_semi")
-    sets = written(shingle_sets(texts, width).dropDuplicates(["class"]), "sets")
-    left, right = (sets.select(F.col("class").alias(c), F.col("shingles").alias(f"of_{c}")) for c in "ab")
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    same = pairs.join(left, "a").join(right, "b").where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both))
-    return written(same.select("a", "b"), "linked")
+    texts = written(class_texts(texts, width).dropDuplicates(["class"]), "texts")
+    left, right = (texts.select(F.col("class").alias(c), F.col("text").alias(f"of_{c}")) for c in "ab")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            good = []
+            for pair in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist()):
+                x, y = (shingle_set(text.lower().split(), width, hashes) for text in pair)
+                both = len(np.intersect1d(x, y, assume_unique=True))
+                good.append(100 * both >= percent * (len(x) + len(y) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
+
+    return written(pairs.join(left, "a").join(right, "b").mapInArrow(run, "a long, b long"), "linked")
 
 
 def linked_classes(found: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -200,17 +209,16 @@ def linked_classes(found: DataFrame, docs: DataFrame, width: int, percent: int)
     return components(links.union(verified(rest, classes, docs, width, percent)))
 
 
-def shingle_sets(texts: DataFrame, width: int) -> DataFrame:
-    """``(class, shingles)`` of every text that has a word."""
+def class_texts(texts: DataFrame, width: int) -> DataFrame:
+    """``(class, text)`` of every text that has a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
             sets = [shingle_set((t or b"").lower().split(), width, hashes) for t in batch.column(0).to_pylist()]
-            values = pa.array([found.view(np.int64) for found in sets], pa.list_(pa.int64()))
-            yield pa.RecordBatch.from_arrays([class_ids(sets), values], names=["class", "shingles"])
+            yield pa.RecordBatch.from_arrays([class_ids(sets), batch.column(0)], names=["class", "text"])
 
-    return texts.select(F.col("text").cast("binary")).mapInArrow(run, "class long, shingles array<long>").where("class is not null")
+    return texts.select(F.col("text").cast("binary")).mapInArrow(run, "class long, text binary").where("class is not null")
 
 
 def similar_groups(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
