@@ -60,16 +60,16 @@ ABSOLUTE_DATE = (
 # Relative and year-less dates, as whole words in any case: a day word;
 # next/last week, month or year; next/last/this weekday; "N units ago";
 # "in N units"; a month and day in either order.  A month and day followed by
-# a year belongs to ABSOLUTE_DATE and is skipped here.
+# a year belongs to ABSOLUTE_DATE and is skipped here; only four digits are a year.
 RELATIVE_DATE = (
     _EDGE_L + r"(?i:"
     r"today|tomorrow|yesterday"
     r"|(?:next|last) (?:week|month|year)"
     r"|(?:next|last|this) (?:" + _WEEKDAYS + r")"
-    r"|\d{1,4} (?:day|week|month|year)s? ago"
-    r"|in \d{1,4} (?:day|week|month|year)s?"
-    r"|(?:" + _MONTHS_ANY + r") \d{1,2}(?!\d)(?!,? ?\d)"
-    r"|\d{1,2} (?:" + _MONTHS_ANY + r")" + _EDGE_R + r"(?! ?\d)"
+    r"|\d+ (?:day|week|month|year)s? ago"
+    r"|in \d+ (?:day|week|month|year)s?"
+    r"|(?:" + _MONTHS_ANY + r") \d{1,2}(?!\d)(?!,? ?\d{4}(?!\d))"
+    r"|\d{1,2} (?:" + _MONTHS_ANY + r")" + _EDGE_R + r"(?!,? ?\d{4}(?!\d))"
     r")" + _EDGE_R
 )
 

@@ -6,10 +6,10 @@ aggregates over them, so every step distributes by id and term.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 
 WHITE_SPACE = r"[ \t\r\n\f]"
 # Vocabularies up to this many terms are broadcast into the count join.
@@ -39,57 +39,12 @@ def remove_stop_words(words: DataFrame, stop_words: DataFrame, word: str = "word
     return words.join(F.broadcast(stops), F.lower(F.col(word)) == F.col("_stop"), "left_anti")
 
 
-def _rotl(x, r):
-    return ((x << r) | (x >> (32 - r))) & 0xFFFFFFFF
-
-
-def murmur3_32(data: bytes, seed: int = 42) -> int:
-    """Signed 32-bit MurmurHash3 (x86) of ``data``, as MLlib's HashingTF uses."""
-    c1, c2 = 0xCC9E2D51, 0x1B873593
-    h = seed & 0xFFFFFFFF
-    n = len(data)
-    full = n - n % 4
-    for i in range(0, full, 4):
-        k = int.from_bytes(data[i : i + 4], "little")
-        k = _rotl((k * c1) & 0xFFFFFFFF, 15)
-        h ^= (k * c2) & 0xFFFFFFFF
-        h = (_rotl(h, 13) * 5 + 0xE6546B64) & 0xFFFFFFFF
-    tail = data[full:]
-    if tail:
-        k = int.from_bytes(tail, "little")
-        k = _rotl((k * c1) & 0xFFFFFFFF, 15)
-        h ^= (k * c2) & 0xFFFFFFFF
-    h ^= n
-    h ^= h >> 16
-    h = (h * 0x85EBCA6B) & 0xFFFFFFFF
-    h ^= h >> 13
-    h = (h * 0xC2B2AE35) & 0xFFFFFFFF
-    h ^= h >> 16
-    return h - (1 << 32) if h >= (1 << 31) else h
-
-
-def hash_bucket(word: Column, num_buckets: int) -> Column:
-    """Bucket of each word: non-negative MurmurHash3 (seed 42) modulo ``num_buckets``.
-
-    Arrow batches arrive in a pandas UDF; each distinct word of a batch is
-    hashed once.
-    """
-
-    @pandas_udf("int")
-    def bucket(words: pd.Series) -> pd.Series:
-        uniq = {w: murmur3_32(w.encode("utf-8")) % num_buckets for w in words.dropna().unique()}
-        return words.map(uniq).astype("Int32")
-
-    return bucket(word)
-
-
 def hashing_tf(words: DataFrame, key: str, num_buckets: int = 20) -> DataFrame:
-    """Per id and bucket holding a word: how many of its words fall in it."""
-    return (
-        words.select(key, hash_bucket(F.col("word"), num_buckets).alias("bucket"))
-        .groupBy(key, "bucket")
-        .agg(F.count(F.lit(1)).alias("count"))
-    )
+    """Per id and bucket holding a word: how many of its words fall in it, by MLlib's ``HashingTF``."""
+    lists = words.where("word is not null").groupBy(key).agg(F.collect_list("word").alias("words"))
+    hashed = HashingTF(numFeatures=num_buckets, inputCol="words", outputCol="counts").transform(lists)
+    counts = hashed.select(key, F.posexplode(vector_to_array("counts")).alias("bucket", "count")).where("count > 0")
+    return counts.select(key, "bucket", F.col("count").cast("long").alias("count"))
 
 
 def tf_idf(counts: DataFrame, key: str, n_docs: int) -> DataFrame:

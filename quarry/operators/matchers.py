@@ -21,19 +21,12 @@ from quarry.functions import patterns as P
 from quarry.functions.spans import pattern_spans, ws_trim
 from quarry.operators.text import token_rows
 
-# Dictionaries up to this many entries are broadcast to every task; larger
-# ones (a product catalogue at scale) are joined with a shuffle, where AQE
-# splits any hot n-gram partition.
-BROADCAST_DICTIONARY_ROWS = 200_000
+# More days, weeks, months or years than this lead out of the years 1 to 9999.
+MOST_UNITS = 3_660_000
 
 DEFAULT_ANCHOR = _dt.date(2024, 1, 11)
 
 
-def _fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows+1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
 def phrase_dictionary(phrases: DataFrame, phrase: str = "phrase", extra: Sequence[str] = ()) -> DataFrame:
     """Normalise dictionary lines: trim, tokenize, lower-case, de-duplicate.
 
@@ -96,8 +89,6 @@ def match_token_ngrams(
         F.col("g.t").alias("text"),
     )
     dict_side = dictionary.select(*extra, "phrase_key")
-    if _fits_broadcast(dict_side, BROADCAST_DICTIONARY_ROWS):
-        dict_side = F.broadcast(dict_side)
     hits = cand.join(dict_side, "phrase_key")
     return hits.select(
         *keys,
@@ -176,7 +167,8 @@ def relative_date_value(match: str = "match", anchor: _dt.date = DEFAULT_ANCHOR)
     weekdays = F.array(*[F.lit(d) for d in P.WEEKDAY_NAMES])
     wd = F.array_position(weekdays, w1).cast("int") - 1
     today_wd = F.weekday(a)
-    num = F.get(_numbers(match), 0).cast("int")
+    number = F.get(_numbers(match), 0).try_cast("long")
+    num = F.when(number <= MOST_UNITS, number.cast("int"))
     name = _word(match)
 
     def unit_of(word: Column) -> Column:
@@ -203,7 +195,7 @@ def relative_date_value(match: str = "match", anchor: _dt.date = DEFAULT_ANCHOR)
         .when(w0 == "in", shift(num, unit_of(w2)))
         .when(num.isNotNull(), _ymd_date(F.lit(anchor.year), _month_number(name), num))
     )
-    return F.date_format(value, "yyyy/MM/dd")
+    return F.when(F.year(value).between(1, 9999), F.date_format(value, "yyyy/MM/dd"))
 
 
 def resolve_relative_dates(

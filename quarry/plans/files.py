@@ -9,8 +9,6 @@ from quarry.sources import records as R
 from quarry.sources.tables import fresh_dir, read_table
 from quarry.sources.writers import write_csv
 
-# Header tables up to this many files are broadcast back to the lines.
-BROADCAST_FILE_ROWS = 1_000_000
 
 
 def count_matching_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -36,8 +34,6 @@ def drop_header_lines(spark: SparkSession, root: str) -> DataFrame:
     lines = read_table(spark, root, "text_lines").where(F.col("file_name").endswith(".csv"))
     lines = lines.select("file_name", "line_no", "line")
     heads = lines.groupBy("file_name").agg(F.min_by("line", "line_no").alias("_header"))
-    if heads.limit(BROADCAST_FILE_ROWS + 1).count() <= BROADCAST_FILE_ROWS:
-        heads = F.broadcast(heads)
     return lines.join(heads, "file_name").where(F.col("line") != F.col("_header")).select("file_name", "line_no", "line")
 
 

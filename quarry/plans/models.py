@@ -9,7 +9,7 @@ from quarry.functions.spans import is_blank
 from quarry.operators import matchers as M
 from quarry.operators import tagging as G
 from quarry.operators import text as T
-from quarry.operators.tagger import BROADCAST_VECTOR_ROWS, TokenTagger
+from quarry.operators.tagger import TokenTagger
 from quarry.plans.corpus import corpus_tokens
 from quarry.plans.documents import _stored_texts, _texts, phrases, zip_lists
 from quarry.sources.tables import fresh_dir, read_table
@@ -32,8 +32,6 @@ def embed_words(spark: SparkSession, root: str) -> DataFrame:
     vec, width = word_vectors(spark, root)
     toks = T.tokenize(read_table(spark, root, "doc_texts"))
     side = vec.select(F.col("word").alias("_w"), F.col("vector").alias("_v"))
-    if side.limit(BROADCAST_VECTOR_ROWS + 1).count() <= BROADCAST_VECTOR_ROWS:
-        side = F.broadcast(side)
     zeros = F.array_repeat(F.lit(0.0).cast("float"), width)
     return toks.join(side, F.lower("token") == F.col("_w"), "left").select(
         "doc_id",
@@ -82,7 +80,7 @@ def split_files(tokens: DataFrame, share: float = 0.8) -> tuple[DataFrame, DataF
     w = Window.orderBy("file_name")
     ranked = names.select("file_name", F.row_number().over(w).alias("_r"), F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"))
     marks = ranked.select("file_name", (F.col("_r") <= F.col("_n") * share).alias("_train"))
-    marked = tokens.join(F.broadcast(marks), "file_name")
+    marked = tokens.join(marks, "file_name")
     return marked.where("_train").drop("_train"), marked.where(~F.col("_train")).drop("_train")
 
 

@@ -13,8 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Split tables up to this many rows are broadcast; one row per file split.
-BROADCAST_SPLIT_ROWS = 2_000_000
 
 
 def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
@@ -38,8 +36,6 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
     splits = staged.groupBy("file_path", "block").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_p0"))
     w = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select("file_path", "block", "_p0", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
-    if offsets.limit(BROADCAST_SPLIT_ROWS + 1).count() <= BROADCAST_SPLIT_ROWS:
-        offsets = F.broadcast(offsets)
     return staged.join(offsets, ["file_path", "block"]).select(
         *extra,
         "file_path", (F.col("_off") + F.col("_pos") - F.col("_p0") + 1).cast("long").alias("line_no"), "line"

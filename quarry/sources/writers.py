@@ -40,6 +40,7 @@ def write_csv(
 ) -> None:
     """CSV folder; with ``null_as_quotes`` a null is written as two double quotes."""
     w = df.write.mode(mode).option("header", header)
+    w = w.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
     if null_as_quotes:
         w = w.option("nullValue", '""')
     w.csv(path)

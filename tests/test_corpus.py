@@ -116,3 +116,24 @@ def test_running_counts_match_a_plain_window(spark):
     w = Window.partitionBy("g").orderBy("n").rowsBetween(Window.unboundedPreceding, 0)
     want = df.select("g", "n", "flag", F.sum(F.col("flag").cast("long")).over(w).alias("c"), F.count(F.lit(1)).over(w).alias("k"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_terminators_follow_every_file(spark, tmp_path):
+    """Made-up corpus files: one with data, one with only a header."""
+    from quarry.plans import corpus
+
+    lines = [("tabbed_a.txt", 1, "head"), ("tabbed_a.txt", 2, "x\tNN\tO\tO"), ("tabbed_b.txt", 1, "head")]
+    spark.createDataFrame(lines, "file_name string, line_no long, line string").write.parquet(f"{tmp_path}/conll_lines.parquet")
+    rows = corpus.format_conll(spark, str(tmp_path), terminators=2).orderBy("file_name", "out_no").collect()
+    assert [(r.file_name, r.out_no, r.f1) for r in rows] == [
+        ("tabbed_a.txt", 1, "x"), ("tabbed_a.txt", 2, ". . O O"), ("tabbed_a.txt", 3, ". . O O"),
+        ("tabbed_b.txt", 1, ". . O O"), ("tabbed_b.txt", 2, ". . O O"),
+    ]
+    assert corpus.format_conll(spark, str(tmp_path), terminators=0).count() == 1
+
+
+def test_csv_keeps_spaces_at_the_edges(spark, tmp_path):
+    from quarry.sources.writers import write_csv
+
+    write_csv(spark.createDataFrame([(" Ana ",)], "name string"), f"{tmp_path}/out")
+    assert spark.read.text(f"{tmp_path}/out").where("value = ' Ana '").count() == 1

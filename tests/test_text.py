@@ -218,3 +218,11 @@ def test_extract_findings_laws(spark, small):
     phrases = spark.read.parquet(f"{small}/phrase_list.parquet")
     other = M.find_all(lines.repartition(5).where(F.length(F.trim("line")) > 0), phrases, ["file_name", "line_no"], text="line")
     assert found.exceptAll(other).count() == 0 and other.exceptAll(found).count() == 0
+
+
+def test_relative_dates_read_any_number_and_only_years_as_years(spark):
+    """Made-up sentences: large numbers of units, and month days followed by other numbers."""
+    texts = ["10000 days ago", "in 12345 days", "Jan 5, 3 people came", "5 March 12:30", "5 March 2031", "99999999999 days ago"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {(r.doc_id, r.text) for r in M.resolve_relative_dates(docs).collect()}
+    assert found == {(0, "10000 days ago"), (1, "in 12345 days"), (2, "Jan 5"), (3, "5 March")}
