@@ -1,11 +1,11 @@
 """Joining documents whose sets of word n-grams are nearly equal.
 
-Shingles are ordered, rare ones first.  Two sets that are similar enough share one
-of their first shingles (their prefix), so rare shingles of the prefix are indexed
-one by one.  A shingle of a common notice would bring very many documents together.
-If a prefix reaches such frequent shingles, it is extended, and pairs of neighbouring
-frequent shingles are indexed instead: differences break only so many neighbours
-apart that one pair must survive in both sets.
+A single shingle is a poor index entry: a notice or menu that many documents share
+would bring all of them together.  So combinations of shingles are indexed.  A set is
+cut by hash ranges into more parts than similar sets can have differences.  A
+difference touches one part only, so two similar sets agree on a whole part, and on
+one among the first of them, their prefix.  A set that leaves too many ranges empty
+for this also indexes the single shingles of its prefix.
 
 Equal sets are one class from the start.  In each index entry all classes are first
 compared with the smallest one.  Only classes that this doesn't connect meet others,
@@ -24,85 +24,67 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import components
 from quarry.llm.shared import written
-from quarry.llm.words import _STEP, Runs, WordHashes, mixed, shingles
+from quarry.llm.words import folded_words, mixed, shingles
 from quarry.sources.tables import read_table
 
-# A shingle is frequent if it is in this share of all documents.  A document has so
-# many shingles on average, so there are at most that many times 100 of them.
-FREQUENT = 0.01
-_COUNTERS = 1 << 20
 # Bits of a set's sketch: each shingle flips one, so sets differ in at least as many shingles as their sketches in bits.
-SKETCH_BITS = 1024
+SKETCH_BITS = 512
 # Documents looked up by id are first narrowed down by so many groups of ids, which every task gets.
 ID_GROUPS = 1 << 18
 
 
-def shingle_set(words: list[bytes], width: int, hashes: WordHashes) -> np.ndarray:
+def shingle_set(text: bytes | None, width: int) -> np.ndarray:
     """Distinct shingles in ascending order; a shorter text is one shingle, an empty one has none."""
-    found = hashes.of(words)
-    if 0 < len(found) < width:
-        return Runs(found).of(np.array([0]), np.array([len(found)]))
-    return np.unique(shingles(found, width))
+    words = folded_words(text or b"")
+    found = np.sort(shingles(words, min(width, max(len(words), 1))))
+    return found[np.diff(found, prepend=~found[:1]) != 0]
 
 
-def index_keys(found: np.ndarray, frequent: np.ndarray, percent: int) -> np.ndarray:
-    """Keys of which two sets share one if they differ and are ``percent`` similar."""
-    n = len(found)
-    if (100 - percent) * n < percent:
-        return found[:0]  # any difference is too large for so small a set
-    common = frequent[np.searchsorted(frequent[:-1], found)] == found if len(frequent) else np.zeros(n, bool)
-    rare, common = found[~common], found[common]
-    prefix = n + percent * n // -100 + 1
-    if len(rare) >= prefix:
-        return rare[:prefix]
-    differences = (100 - percent) * n // percent - len(rare)
-    common = common[: 2 * differences + 2]
-    return np.concatenate([rare, mixed(common[:-1] * np.uint64(_STEP) + common[1:])])
-
-
-def _signed(values: np.ndarray) -> pa.Array:
-    return pa.array(values.view(np.int64))
-
-
-def frequent_shingles(docs: DataFrame, width: int) -> np.ndarray:
-    """Shingles found at least once per hundred documents, counted where they are locally that frequent."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
-        for batch in batches:
-            texts = batch.column(0).to_pylist()
-            found = np.concatenate([shingles(hashes.of((t or b"").lower().split()), width) for t in texts] or [np.empty(0, np.uint64)])
-            least = max(2, FREQUENT * len(texts))
-            counter = (found >> np.uint64(44)).astype(np.int64)
-            found = found[np.bincount(counter, minlength=_COUNTERS)[counter] >= least]
-            every, counts = np.unique(found, return_counts=True)
-            often = np.flatnonzero(counts >= least)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([None, *every[often].view(np.int64).tolist()], pa.int64()), pa.array([0, *counts[often].tolist()], pa.int64()),
-                 pa.array([len(texts)] + [0] * len(often), pa.int64())],
-                names=["shingle", "n", "docs"],
-            )
+def index_keys(found: np.ndarray, percent: int) -> np.ndarray:
+    """Keys of which two sets share one if they differ and are ``percent`` similar.
 
-    counted = docs.select(F.col("text").cast("binary")).mapInArrow(run, "shingle long, n long, docs long")
-    counted = written(counted.groupBy("shingle").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")), "frequent")
-    total = counted.agg(F.sum("docs")).first()[0] or 0
-    rows = counted.where((F.col("n") >= FREQUENT * total) & F.col("shingle").isNotNull()).select("shingle").toPandas()
-    return np.sort(rows["shingle"].to_numpy(np.int64).view(np.uint64))
+    The smaller of two sets decides into how many parts both are cut, a power of two.
+    So a set is indexed for its own size and for the smallest size that it can be similar to.
+    """
+    n = len(found)
+    least = -(-percent * n // 100)  # shingles of the smallest similar set
+    most, fewest = ((100 - percent) * size // percent for size in (n, least))  # differences
+    if not most:
+        return found[:0]
+    keys, short = [], False
+    for bits in range(_part_bits(max(fewest, 1)), _part_bits(most) + 1):
+        part = found >> np.uint64(64 - bits)
+        first = np.flatnonzero(np.diff(part, prepend=~part[:1]))
+        differences = min(most, ((1 << bits) - 1) * 12 // 13)
+        combined = mixed(np.add.reduceat(mixed(found), first) + mixed(part[first] + np.uint64(1 << bits)))
+        keys.append(combined[: differences + 1])
+        short |= len(first) <= differences
+    return np.concatenate([*keys, found[: n - least + 1]] if short else keys)
+
+
+def _part_bits(differences: int) -> int:
+    """Binary logarithm of the number of parts: more than the differences, and a twelfth more for empty ones."""
+    return (differences + differences // 12 + 1).bit_length()
 
 
 def indexed(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(doc_id, n, class, keys, sketch, detail)``: each document's set by size, hash (null if empty), index keys and sketches."""
-    frequent = frequent_shingles(docs, width)
+    """``(doc_id, n, class, keys, sketch, detail)``: each document's set by size, hash (null if empty), index keys and sketches.
+
+    Only the first of the equal sets that a task meets together has keys and sketches.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set((t or b"").lower().split(), width, hashes) for t in batch.column(1).to_pylist()]
-            keys = [index_keys(found, frequent, percent).view(np.int64) for found in sets]
+            sets = [shingle_set(text, width) for text in batch.column(1).to_pylist()]
+            classes = class_ids(sets)
+            first = set(dict(zip(reversed(classes.to_pylist()), range(len(sets) - 1, -1, -1))).values())
+            new = [found if i in first and len(found) else None for i, found in enumerate(sets)]
+            each = lambda what, kind: pa.array([None if found is None else what(found) for found in new], kind)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([len(f) for f in sets], pa.int64()), class_ids(sets), pa.array(keys, pa.list_(pa.int64())),
-                 pa.array([sketch(found).view(np.int64) for found in sets], pa.list_(pa.int64())),
-                 pa.array([sketch(found, 2 * len(found)).tobytes() for found in sets], pa.binary())],
+                [batch.column(0), pa.array([len(found) for found in sets], pa.int64()), classes,
+                 each(lambda found: index_keys(found, percent).view(np.int64), pa.list_(pa.int64())),
+                 each(lambda found: sketch(found).view(np.int64), pa.list_(pa.int64())),
+                 each(lambda found: sketch(found, len(found)).tobytes(), pa.binary())],
                 names=["doc_id", "n", "class", "keys", "sketch", "detail"],
             )
 
@@ -168,11 +150,10 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
     left, right = (texts.select(F.col("class").alias(c), F.col("text").alias(f"of_{c}")) for c in "ab")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
             good = []
             for pair in zip(batch.column("of_a").to_pylist(), batch.column("of_b").to_pylist()):
-                x, y = (shingle_set(text.lower().split(), width, hashes) for text in pair)
+                x, y = (shingle_set(text, width) for text in pair)
                 both = len(np.intersect1d(x, y, assume_unique=True))
                 good.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
@@ -183,23 +164,23 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
 def linked_classes(found: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``(node, component)`` for every class of equal sets that is linked with another one."""
     classes = found.where("class is not null").groupBy("class").agg(
-        F.any_value("keys").alias("keys"), F.any_value("n").alias("n"), F.any_value("sketch").alias("sketch"),
-        F.any_value("detail").alias("detail"), F.min("doc_id").alias("example")
+        F.any_value("n").alias("n"), F.any_value("sketch", True).alias("sketch"), F.any_value("detail", True).alias("detail"),
+        F.min("doc_id").alias("example"),
     )
     classes = written(classes, "classes")
-    entries = classes.select("class", "n", F.explode("keys").alias("key"))
+    entries = found.select("class", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
-    groups = written(entries.join(shared.select("key", "least"), "key"), "groups")
+    groups = written(entries.join(shared.select("key", "least"), "key").distinct(), "groups")
     stars = groups.where("class != least").select(F.col("least").alias("a"), F.col("class").alias("b")).distinct()
     links = verified(likely(stars, classes, percent), classes, docs, width, percent)
     grouped = groups.join(components(links), F.col("class") == F.col("node"), "left").select(
-        "key", "class", "n", "least", F.coalesce("component", "class").alias("part")
+        "key", "class", "least", F.coalesce("component", "class").alias("part")
     )
     grouped = written(grouped, "parts")
     parts = grouped.groupBy("key").agg(
         F.max(F.when(F.col("class") == F.col("least"), F.col("part"))).alias("main"), F.min("part").alias("low"), F.max("part").alias("high")
     ).where("low < high")
-    apart = grouped.join(parts.select("key", "main"), "key").join(classes.select("class", "sketch"), "class")
+    apart = grouped.join(parts.select("key", "main"), "key").join(classes.select("class", "n", "sketch"), "class")
     apart = written(apart, "apart")
     x, y = apart.where("part != main").alias("x"), apart.where("class != least").alias("y")
     rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part"))
@@ -213,9 +194,8 @@ def class_texts(texts: DataFrame, width: int) -> DataFrame:
     """``(class, text)`` of every text that has a word."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set((t or b"").lower().split(), width, hashes) for t in batch.column(0).to_pylist()]
+            sets = [shingle_set(text, width) for text in batch.column(0).to_pylist()]
             yield pa.RecordBatch.from_arrays([class_ids(sets), batch.column(0)], names=["class", "text"])
 
     return texts.select(F.col("text").cast("binary")).mapInArrow(run, "class long, text binary").where("class is not null")

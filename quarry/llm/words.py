@@ -2,6 +2,7 @@
 
 A word is a run of characters other than the six ASCII white-space characters.
 Python's ``bytes.split`` cuts exactly there, so texts are handled as UTF-8 bytes.
+``folded_words`` hashes the same words without making Python objects of them.
 """
 
 from __future__ import annotations
@@ -34,11 +35,16 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
+_powers: dict[int, np.ndarray] = {}
+
+
 def powers(base: int, n: int) -> np.ndarray:
-    """``base`` to the powers 0 to n - 1, modulo 2**64."""
-    out = np.full(n, base, np.uint64)
-    out[:1] = 1
-    return np.cumprod(out, dtype=np.uint64)
+    """``base`` to the powers 0 to n - 1, modulo 2**64; a table of them grows with the longest text."""
+    if base not in _powers or len(_powers[base]) < n:
+        out = np.full(max(1 << 16, 1 << n.bit_length()), base, np.uint64)
+        out[0] = 1
+        _powers[base] = np.cumprod(out, dtype=np.uint64)
+    return _powers[base][:n]
 
 
 class Runs:
@@ -65,3 +71,15 @@ def shingles(hashes: np.ndarray, width: int) -> np.ndarray:
     for k in range(1, width):
         total = total * np.uint64(_STEP) + hashes[k : n + k]
     return mixed(total)
+
+
+_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
+_LETTERS = mixed(np.arange(1, 257, dtype=np.uint64) * np.uint64(_STEP))
+_LETTERS[ord("A") : ord("Z") + 1] = _LETTERS[ord("a") : ord("z") + 1]
+
+
+def folded_words(text: bytes) -> np.ndarray:
+    """Hash of each word of a text, the capitals A to Z taken as small letters."""
+    raw = np.frombuffer(text, np.uint8)
+    edges = np.flatnonzero(np.diff(_SPACE[raw], prepend=True, append=True))
+    return Runs(_LETTERS[raw]).of(edges[::2], edges[1::2])

@@ -10,6 +10,7 @@ import tiktoken
 from pyspark.sql import functions as F
 
 from quarry.llm import byte_pairs, fingerprints, jaccard_join, line_rules, mixing, page_text, repeats, sharding, suffix_tree, toxicity
+from quarry.llm.words import folded_words
 
 SCHEMA = "doc_id long, text string, source string, row string, class long"
 
@@ -98,16 +99,28 @@ def test_similar_groups_equal_brute_force(spark, docs, rows, empty):
 
 
 def test_index_keys_are_shared_by_similar_sets():
+    """Differences are placed where they touch most parts: at random, at the start and one per part."""
     draw = np.random.default_rng(3)
-    for _ in range(300):
-        n = int(draw.integers(7, 80))
-        x = np.unique(draw.integers(0, 1 << 63, n).astype(np.uint64))
-        y = np.unique(np.concatenate([x[draw.random(len(x)) > 0.08], draw.integers(0, 1 << 63, 2).astype(np.uint64)]))
-        both = len(np.intersect1d(x, y))
-        frequent = np.sort(draw.choice(x, int(draw.integers(0, len(x))), replace=False))
-        if not np.array_equal(x, y) and 100 * both >= 85 * (len(x) + len(y) - both):
-            assert np.intersect1d(jaccard_join.index_keys(x, frequent, 85), jaccard_join.index_keys(y, frequent, 85)).size
-        assert jaccard_join.least_difference(jaccard_join.sketch(x, 4096).tobytes(), jaccard_join.sketch(y).tobytes()) <= len(x) + len(y) - 2 * both
+    for n in [*range(1, 40), 100, 257, 1000, 5000]:
+        for percent in (80, 85):
+            x = np.unique(draw.integers(0, 1 << 64, n, np.uint64))
+            spread = np.unique(x >> np.uint64(64 - n.bit_length()), return_index=True)[1]
+            for gone in (draw.permutation(n), np.arange(n), np.append(spread, np.arange(n))):
+                most = (100 - percent) * n // 100
+                y = np.delete(x, gone[:most])
+                more = np.unique(np.append(np.delete(x, gone[: most // 2]), draw.integers(0, 1 << 64, most // 3, np.uint64)))
+                for a, b in ((x, y), (x, more), (y, more)):
+                    both = len(np.intersect1d(a, b))
+                    if 100 * both >= percent * (len(a) + len(b) - both) and len(a) + len(b) > 2 * both:
+                        assert np.intersect1d(jaccard_join.index_keys(a, percent), jaccard_join.index_keys(b, percent)).size
+                    assert jaccard_join.least_difference(jaccard_join.sketch(a, 4096).tobytes(), jaccard_join.sketch(b).tobytes()) <= len(a) + len(b) - 2 * both
+
+
+def test_folded_words_tell_words_apart():
+    texts = [b"", b" \t", b"One two", b"\none  TWO ", b"onetwo", b"two one", "é\u0085à b".encode()]
+    words = [word for text in texts for word in text.lower().split()]
+    found = np.concatenate([folded_words(text) for text in texts]).tolist()
+    assert len(found) == len(words) and len(set(zip(found, words))) == len(set(found)) == len(set(words))
 
 
 def test_shards_are_even_and_hold_every_source(spark, docs, rows, empty):
