@@ -162,7 +162,7 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
 
 
 def linked_classes(found: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``(node, component)`` for every class of equal sets that is linked with another one."""
+    """``(node, component)`` for every class of equal sets; linked classes have the same component."""
     classes = found.where("class is not null").groupBy("class").agg(
         F.any_value("n").alias("n"), F.any_value("sketch", True).alias("sketch"), F.any_value("detail", True).alias("detail"),
         F.min("doc_id").alias("example"),
@@ -172,11 +172,10 @@ def linked_classes(found: DataFrame, docs: DataFrame, width: int, percent: int)
     shared = entries.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
     groups = written(entries.join(shared.select("key", "least"), "key").distinct(), "groups")
     stars = groups.where("class != least").select(F.col("least").alias("a"), F.col("class").alias("b")).distinct()
-    links = verified(likely(stars, classes, percent), classes, docs, width, percent)
-    grouped = groups.join(components(links), F.col("class") == F.col("node"), "left").select(
-        "key", "class", "least", F.coalesce("component", "class").alias("part")
-    )
-    grouped = written(grouped, "parts")
+    joined = components(verified(likely(stars, classes, percent), classes, docs, width, percent))
+    part = F.coalesce("component", "class").alias("part")
+    parts_of = written(classes.join(joined, F.col("class") == F.col("node"), "left").select("class", part), "joined")
+    grouped = written(groups.join(parts_of, "class").select("key", "class", "least", "part"), "parts")
     parts = grouped.groupBy("key").agg(
         F.max(F.when(F.col("class") == F.col("least"), F.col("part"))).alias("main"), F.min("part").alias("low"), F.max("part").alias("high")
     ).where("low < high")
@@ -187,7 +186,12 @@ def linked_classes(found: DataFrame, docs: DataFrame, width: int, percent: int)
                   & ((F.col("y.part") == F.col("y.main")) | (F.col("x.class") < F.col("y.class")))
                   & alike("x", "y", percent))
     rest = rest.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-    return components(links.union(verified(rest, classes, docs, width, percent)))
+    rest = verified(rest, classes, docs, width, percent)
+    left, right = (parts_of.select(F.col("class").alias(c), F.col("part").alias(f"part_{c}")) for c in "ab")
+    links = rest.join(left, "a").join(right, "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
+    return parts_of.join(components(links), F.col("part") == F.col("node"), "left").select(
+        F.col("class").alias("node"), F.coalesce("component", "part").alias("component")
+    )
 
 
 def class_texts(texts: DataFrame, width: int) -> DataFrame:
