@@ -13,11 +13,11 @@ inside menus and the like, so that it also knows layouts that the sample lacks.
 
 from __future__ import annotations
 
-import math
 import re
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,8 @@ INSIDE = ["p", "li", "ul", "h1", "h2", "div", "section"]
 SIZE, HIDDEN_UNITS = 48, 16
 SAMPLED_PAGES = 200  # the labeller is fitted on so many pages, chosen by a hash of their ids
 _AT_ONCE = 128
+_KNOWN_WORDS = 1 << 17
+_WORDS_AT_ONCE = 1 << 16
 
 
 class Blocks(HTMLParser):
@@ -90,23 +92,58 @@ class Blocks(HTMLParser):
             self.parts.append(data)
 
 
-@lru_cache(maxsize=1 << 17)
-def vector(name: str) -> np.ndarray:
-    """A fixed random direction for a name or word."""
-    seed = xxhash.xxh3_128_digest(name)[: SIZE // 8]
-    return np.unpackbits(np.frombuffer(seed, np.uint8)).astype(np.float32) * 2 - 1
+def directions(names: list[str]) -> np.ndarray:
+    """A fixed random direction for each name or word."""
+    seeds = b"".join([xxhash.xxh3_128_digest(name)[: SIZE // 8] for name in names])
+    return np.unpackbits(np.frombuffer(seeds, np.uint8)).reshape(-1, SIZE).astype(np.float32) * 2 - 1
 
 
 @lru_cache(maxsize=1 << 14)
 def path_vector(path: tuple[str, ...]) -> np.ndarray:
     """Sum of the directions of a path's names."""
-    return sum((vector("<" + name) for name in path), np.zeros(SIZE, np.float32))
-
-
-def features(path: list[str], text: str) -> np.ndarray:
-    """The path's vector, the mean of the first words' directions and the logarithm of the length."""
-    words = [vector(word) for word in text[:200].lower().split()[:8]]
-    return np.concatenate([path_vector(tuple(path)), sum(words) / np.float32(len(words)), [np.float32(math.log1p(len(text)) / 4)]])
+    return directions(["<" + name for name in path]).sum(axis=0)
+
+
+class WordDirections(dict):
+    """Rows of ``table`` by word; forgets them all when there are too many."""
+
+    def __init__(self):
+        super().__init__()
+        self.table, self.new = np.empty((0, SIZE), np.float32), []
+
+    def __missing__(self, word: str) -> int:
+        self[word] = row = len(self)
+        self.new.append(word)
+        return row
+
+    def sums(self, words: list[str], starts: np.ndarray) -> np.ndarray:
+        """Sum of the words' directions from each start to the next."""
+        if len(self) > _KNOWN_WORDS:
+            self.clear()
+            self.table = self.table[:0]
+        rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
+        if self.new:
+            self.table, self.new = np.concatenate([self.table, directions(self.new)]), []
+        return np.add.reduceat(self.table[rows], starts, axis=0)
+
+    def means(self, texts: list[str]) -> np.ndarray:
+        """Mean direction of all words of each text; every text has a word."""
+        found = [text.lower().split() for text in texts]
+        sizes = np.fromiter(map(len, found), np.int64, len(found))
+        ends, out = np.cumsum(sizes), np.zeros((len(found), SIZE), np.float32)
+        words = list(chain.from_iterable(found))
+        for low in range(0, len(words), _WORDS_AT_ONCE):
+            high = min(low + _WORDS_AT_ONCE, len(words))
+            first, last = np.searchsorted(ends, [low, high - 1], side="right")
+            starts = np.maximum(ends[first : last + 1] - sizes[first : last + 1] - low, 0)
+            out[first : last + 1] += self.sums(words[low:high], starts)
+        return out / sizes[:, None].astype(np.float32)
+
+
+def features(paths: list[list[str]], texts: list[str], means: np.ndarray) -> np.ndarray:
+    """Per block the path's vector, the mean of its words' directions and the logarithm of its length."""
+    sizes = np.log1p(np.fromiter(map(len, texts), np.float32, len(texts))) / 4
+    return np.column_stack([np.stack([path_vector(tuple(path)) for path in paths]), means, sizes])
 
 
 class Labeller:
@@ -171,7 +208,7 @@ class Labeller:
         return self
 
 
-def padded(pages: list[list[np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Pages of vectors as one array by block and page, and where there is a block."""
     x = np.zeros((max(map(len, pages)), len(pages), 2 * SIZE + 1), np.float32)
     there = np.zeros(x.shape[:2], np.float32)
@@ -184,7 +221,7 @@ def fitted(pages: DataFrame) -> Labeller:
     """A labeller that has learned from the markup of a bounded sample of pages."""
     sample = pages.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLED_PAGES)
     rows = pages.select("page_id", "html").join(F.broadcast(sample), "page_id").where("html is not null").select("html")
-    draw, x, main = np.random.default_rng(11), [], []
+    draw, x, main, words = np.random.default_rng(11), [], [], WordDirections()
 
     def renamed(name: str, outside: bool) -> str:
         kind = MAIN if name in MAIN else OTHER if name in OTHER else INSIDE if outside and name in INSIDE else [name]
@@ -193,10 +230,12 @@ def fitted(pages: DataFrame) -> Labeller:
     for html in sorted(row.html for row in rows.toLocalIterator()):
         blocks = Blocks(html).found
         blocks = blocks[:20] + blocks[20:][-20:]  # both ends of a long page
+        texts = [text for _, text in blocks]
+        means = words.means(texts) if blocks else None
         for turn in range(3 if blocks else 0):
             main.append([any(n in MAIN for n in path) and not any(n in OTHER for n in path) for path, _ in blocks])
             names = {(name, ok): renamed(name, not ok) if turn else name for (path, _), ok in zip(blocks, main[-1]) for name in path}
-            x.append([features([names[name, ok] for name in path], text) for (path, text), ok in zip(blocks, main[-1])])
+            x.append(features([[names[name, ok] for name in path] for (path, _), ok in zip(blocks, main[-1])], texts, means))
     if not x:
         return Labeller()
     vectors, there = padded(x)
@@ -214,13 +253,16 @@ def main_texts(pages: DataFrame) -> DataFrame:
     labeller = fitted(pages)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words = WordDirections()
         for batch in batches:
             found = [Blocks(html or "").found for html in batch.column(2).to_pylist()]
             texts = [""] * len(found)
             order = sorted((k for k, blocks in enumerate(found) if blocks), key=lambda k: len(found[k]))
             for start in range(0, len(order), _AT_ONCE):
                 some = order[start : start + _AT_ONCE]
-                odds = labeller.judge(*padded([[features(*block) for block in found[k]] for k in some]))
+                paths, block_texts = zip(*(block for k in some for block in found[k]))
+                ends = np.cumsum([len(found[k]) for k in some])
+                odds = labeller.judge(*padded(np.split(features(paths, block_texts, words.means(block_texts)), ends[:-1])))
                 for column, k in enumerate(some):
                     texts[k] = "\n".join(text for (_, text), o in zip(found[k], odds[:, column]) if o > 0)
             yield pa.RecordBatch.from_arrays(

@@ -192,3 +192,13 @@ def test_main_text_is_extracted(spark):
     pages = spark.createDataFrame([(k, "u", page.format(k)) for k in range(60)] + [(60, None, None), (61, "u", "")], "page_id long, url string, html string")
     found = {r.page_id: r.text for r in page_text.main_texts(pages).collect()}
     assert found[7] == "Title 7 here\nSome text of page 7 & more.\nSecond." and found[60] == found[61] == ""
+
+
+def test_blocks_are_told_apart_by_all_their_words():
+    """Made-up blocks that differ in their last word only, one of them longer than what is looked up at once."""
+    words = page_text.WordDirections()
+    for n in (30, 70_000):
+        start = " ".join(["the"] * n)
+        means = words.means([f"{start} advert", "one", f"{start} story"])
+        wanted = [page_text.directions(text.split()).mean(axis=0) for text in (f"{start} advert", "one", f"{start} story")]
+        assert (means[0] != means[2]).any() and np.allclose(means, wanted, atol=1e-4)
