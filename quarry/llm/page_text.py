@@ -43,6 +43,7 @@ SAMPLED_PAGES = 200  # the labeller is fitted on so many pages, chosen by a hash
 _AT_ONCE = 128
 _KNOWN_WORDS = 1 << 17
 _WORDS_AT_ONCE = 1 << 16
+_BLOCKS_AT_ONCE = 1 << 16
 
 
 class Blocks(HTMLParser):
@@ -176,31 +177,40 @@ class Labeller:
         """Log odds that each block is main text."""
         return sum(self.read(x, there, way)[0] @ self.w["out" + way] for way in "fb") + self.w["offset"]
 
-    def learn(self, x: np.ndarray, there: np.ndarray, main: np.ndarray, rounds: int = 150) -> Labeller:
-        """Fit by gradient descent with moments, back through the whole sequence."""
+    def slopes(self, x: np.ndarray, there: np.ndarray, main: np.ndarray) -> dict[str, np.ndarray]:
+        """How the summed error of some pages changes with each weight, back through the whole sequence."""
+        read = {way: self.read(x, there, way) for way in "fb"}
+        odds = sum(read[way][0] @ self.w["out" + way] for way in "fb") + self.w["offset"]
+        error = (1 / (1 + np.exp(-odds)) - main) * there
+        slope = {"offset": error.sum(keepdims=True).reshape(1)}
+        for way, (states, trace) in read.items():
+            slope["out" + way] = np.einsum("tb,tbh->h", error, states)
+            slope["own" + way] = np.zeros_like(self.w["own" + way])
+            gates = np.zeros((*x.shape[:2], 4 * HIDDEN_UNITS), np.float32)
+            dh = dc = np.zeros_like(trace[0][1])
+            for t, h, c, keep, write, show, new in reversed(trace):
+                on = there[t][:, None]
+                cell = np.tanh((keep * c + write * new) * on)
+                dh = dh + error[t][:, None] * self.w["out" + way]
+                dc = (dc + dh * show * (1 - cell**2)) * on
+                gates[t] = np.concatenate([
+                    dc * c * keep * (1 - keep), dc * new * write * (1 - write), dh * cell * show * (1 - show), dc * write * (1 - new**2)
+                ], axis=1)
+                slope["own" + way] += h.T @ gates[t]
+                dh, dc = gates[t] @ self.w["own" + way].T, dc * keep
+            slope["in" + way] = np.einsum("tbd,tbg->dg", x, gates, optimize=True)
+            slope["bias" + way] = gates.sum(axis=(0, 1))
+        return slope
+
+    def learn(self, groups: list[tuple[np.ndarray, np.ndarray, np.ndarray]], rounds: int = 150) -> Labeller:
+        """Fit by gradient descent with moments; each step adds up the slopes of all groups of pages."""
         moments = {name: (np.zeros_like(w), np.zeros_like(w)) for name, w in self.w.items()}
+        blocks = np.float32(sum(there.sum() for _, there, _ in groups))
         for turn in range(1, rounds + 1):
-            read = {way: self.read(x, there, way) for way in "fb"}
-            odds = sum(read[way][0] @ self.w["out" + way] for way in "fb") + self.w["offset"]
-            error = (1 / (1 + np.exp(-odds)) - main) * there / there.sum()
-            slope = {"offset": error.sum(keepdims=True).reshape(1)}
-            for way, (states, trace) in read.items():
-                slope["out" + way] = np.einsum("tb,tbh->h", error, states)
-                slope["own" + way] = np.zeros_like(self.w["own" + way])
-                gates = np.zeros((*x.shape[:2], 4 * HIDDEN_UNITS), np.float32)
-                dh = dc = np.zeros_like(trace[0][1])
-                for t, h, c, keep, write, show, new in reversed(trace):
-                    on = there[t][:, None]
-                    cell = np.tanh((keep * c + write * new) * on)
-                    dh = dh + error[t][:, None] * self.w["out" + way]
-                    dc = (dc + dh * show * (1 - cell**2)) * on
-                    gates[t] = np.concatenate([
-                        dc * c * keep * (1 - keep), dc * new * write * (1 - write), dh * cell * show * (1 - show), dc * write * (1 - new**2)
-                    ], axis=1)
-                    slope["own" + way] += h.T @ gates[t]
-                    dh, dc = gates[t] @ self.w["own" + way].T, dc * keep
-                slope["in" + way] = np.einsum("tbd,tbg->dg", x, gates, optimize=True)
-                slope["bias" + way] = gates.sum(axis=(0, 1))
+            slope = {name: np.zeros_like(w) for name, w in self.w.items()}
+            for group in groups:
+                for name, part in self.slopes(*group).items():
+                    slope[name] += part / blocks
             for name, (first, second) in moments.items():
                 first += 0.1 * (slope[name] - first)
                 second += 0.01 * (slope[name] ** 2 - second)
@@ -217,6 +227,23 @@ def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, there
 
 
+def alike(pages: list[np.ndarray], main: list[list[bool]]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Whole pages in groups of similar length, as ``padded`` gives them, with the wanted labels."""
+    order, groups = sorted(range(len(pages)), key=lambda k: len(pages[k])), []
+    for k in order:
+        if not groups or len(pages[k]) > 2 * max(16, len(pages[groups[-1][0]])) or len(pages[k]) * len(groups[-1]) >= _BLOCKS_AT_ONCE:
+            groups.append([])
+        groups[-1].append(k)
+    out = []
+    for group in groups:
+        x, there = padded([pages[k] for k in group])
+        wanted = np.zeros_like(there)
+        for column, k in enumerate(group):
+            wanted[: len(main[k]), column] = main[k]
+        out.append((x, there, wanted))
+    return out
+
+
 def fitted(pages: DataFrame) -> Labeller:
     """A labeller that has learned from the markup of a bounded sample of pages."""
     sample = pages.select("page_id").distinct().orderBy(F.xxhash64("page_id"), "page_id").limit(SAMPLED_PAGES)
@@ -229,7 +256,6 @@ def fitted(pages: DataFrame) -> Labeller:
 
     for html in sorted(row.html for row in rows.toLocalIterator()):
         blocks = Blocks(html).found
-        blocks = blocks[:20] + blocks[20:][-20:]  # both ends of a long page
         texts = [text for _, text in blocks]
         means = words.means(texts) if blocks else None
         for turn in range(3 if blocks else 0):
@@ -238,11 +264,7 @@ def fitted(pages: DataFrame) -> Labeller:
             x.append(features([[names[name, ok] for name in path] for (path, _), ok in zip(blocks, main[-1])], texts, means))
     if not x:
         return Labeller()
-    vectors, there = padded(x)
-    wanted = np.zeros_like(there)
-    for k, page in enumerate(main):
-        wanted[: len(page), k] = page
-    return Labeller().learn(vectors, there, wanted)
+    return Labeller().learn(alike(x, main))
 
 
 def main_texts(pages: DataFrame) -> DataFrame:

@@ -202,3 +202,11 @@ def test_blocks_are_told_apart_by_all_their_words():
         means = words.means([f"{start} advert", "one", f"{start} story"])
         wanted = [page_text.directions(text.split()).mean(axis=0) for text in (f"{start} advert", "one", f"{start} story")]
         assert (means[0] != means[2]).any() and np.allclose(means, wanted, atol=1e-4)
+
+
+def test_the_middle_of_long_pages_is_learned(spark):
+    """Made-up pages whose menu and footer have 25 blocks each, around a short article."""
+    menu, footer = ("".join(f"<li>{name} {k}</li>" for k in range(25)) for name in ("Section", "Legal"))
+    page = f"<body><nav><ul>{menu}</ul></nav><article><p>Some text of page {{0}}.</p><p>And more.</p></article><footer><ul>{footer}</ul></footer></body>"
+    pages = spark.createDataFrame([(k, "u", page.format(k)) for k in range(40)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in page_text.main_texts(pages).collect()} == {k: f"Some text of page {k}.\nAnd more." for k in range(40)}
