@@ -3,9 +3,12 @@
 The tree predicts a text byte by byte, after ASCII capitals are lowered and white
 space is reduced to one space.  A node is a context of up to ``DEPTH`` bytes.  It is
 kept only if the bytes that follow it diverge enough from those that follow its
-shorter suffix.  A prediction starts from the longest kept suffix of what precedes.
-Each node's distribution is smoothed with that of its suffix, and the probability
-of a whole word with the word's share of all words.
+shorter suffix.  A prediction starts from the longest kept suffix of what precedes,
+across word boundaries.  Each node's distribution is smoothed with that of its suffix,
+and the probability of a whole word with the word's share of all words.
+
+The tree and the word counts are tables that grow with the input.  Texts are scored in
+parts of bounded size, and each part gets only the entries that occur in it, by a join.
 
 Beside it stands a plain word-frequency model with exact counts of all words.
 """
@@ -14,13 +17,13 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator
-from itertools import groupby
+from collections.abc import Iterable, Iterator
+from itertools import chain, groupby
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.shared import written
@@ -32,11 +35,8 @@ END = b"\n"  # ends a text; never part of a word
 LEAST_DIVERGENCE = 20.0  # count times Kullback-Leibler divergence, in nats
 WORD_SHARE = 0.75  # weight of a known word's own frequency beside its spelling
 PRIOR = 2.0  # weight of the suffix's distribution, in observations
-# What every task gets is bounded by relative frequency: at most so many entries per depth, and so many words.
-ENTRIES = 1 << 20
-COMMON_WORDS = 1 << 22
-_REMEMBERED = 1 << 20
-_PART_BYTES = 1 << 22
+_PART_BYTES = 1 << 25
+_PIECE_BYTES = 1 << 22
 
 
 def normal(text: bytes | None) -> list[bytes]:
@@ -52,188 +52,145 @@ def merged(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return codes[first], np.add.reduceat(counts, first) if len(first) else counts
 
 
-def counted(train: DataFrame) -> DataFrame:
-    """``(kind, code, n)``: kind 0 counts runs of ``DEPTH`` + 1 bytes, kind 1 counts words by hash."""
+def runs(texts: list[list[bytes]]) -> np.ndarray:
+    """For every byte of some texts, the byte and the ``DEPTH`` bytes before it in one number."""
+    lines = [b" ".join([*found, END]) for found in texts]
+    raw = np.frombuffer(b"".join([END * DEPTH + line for line in lines]), np.uint8).astype(np.int64)
+    codes = raw.copy()
+    for k in range(1, DEPTH + 1):
+        codes[k:] |= raw[:-k] << 8 * k
+    sizes = np.full((len(lines), 2), DEPTH)
+    sizes[:, 1] = list(map(len, lines))
+    return codes[np.tile([False, True], len(lines)).repeat(sizes.ravel())]
+
+
+def pieces(rows: Iterable[tuple[bool, bytes | None]]) -> Iterator[list[tuple[bool, list[bytes]]]]:
+    """Rows with their texts' words, some megabytes at a time."""
+    some, size = [], 0
+    for held_out, text in rows:
+        some.append((held_out, normal(text)))
+        size += len(text or b"")
+        if size > _PIECE_BYTES:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
+def in_parts(rows: DataFrame) -> DataFrame:
+    """``rows`` stored with ``part``, a number shared by neighbouring rows of bounded size."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, words = WordHashes(), Counter()
-        codes, counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        part: list[bytes] = []
-
-        def add() -> None:
-            nonlocal codes, counts, part
-            raw = np.frombuffer(b"".join(part), np.uint8).astype(np.int64)
-            n = len(raw) - DEPTH
-            if n > 0:
-                new = np.zeros(n, np.int64)
-                for k in range(DEPTH + 1):
-                    new = new << 8 | raw[k : n + k]
-                new, times = np.unique(new[raw[DEPTH:] != 0], return_counts=True)
-                codes, counts = merged(np.concatenate([codes, new]), np.concatenate([counts, times]))
-            part = []
-
-        size = 0
+        task, size = TaskContext.get().partitionId(), 0
         for batch in batches:
-            for text in batch.column(0).to_pylist():
-                found = normal(text)
-                words.update(found)
-                words[END] += 1
-                line = b" ".join([*found, END])
-                part.append(END * DEPTH + line)
-                size += len(line)
-                if size > _PART_BYTES:
-                    add()
-                    size = 0
-        add()
-        yield pa.RecordBatch.from_arrays([pa.array(np.zeros(len(codes), np.int32)), pa.array(codes), pa.array(counts)], names=["kind", "code", "n"])
-        ids = hashes.of(list(words)).view(np.int64)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.ones(len(ids), np.int32)), pa.array(ids), pa.array(list(words.values()), pa.int64())], names=["kind", "code", "n"]
-        )
-
-    return train.select(F.col("text").cast("binary")).mapInArrow(run, "kind int, code long, n long").groupBy("kind", "code").agg(F.sum("n").alias("n"))
-
-
-class SuffixTree:
-    """Log10 probability of a byte after others.
-
-    Built from ``entries(depth, code, n)``, a context of ``depth`` bytes and the byte
-    after it in one number, and ``totals(depth, context, n)``.
-    """
+            part = np.full(batch.num_rows, task << 32 | size // _PART_BYTES, np.int64)
+            size += batch.nbytes
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(part)], names=[*batch.schema.names, "part"])
+
+    return written(rows.mapInArrow(run, rows.select("*", F.lit(0).cast("long").alias("part")).schema), "parts")
+
 
-    def __init__(self, entries: pd.DataFrame, totals: pd.DataFrame):
-        base = np.full(256, 1e-9)
-        roots = entries[entries["depth"] == 0]
-        base[roots["code"].to_numpy(np.int64)] += roots["n"].to_numpy(np.float64)
-        self.base = np.log10(base / base.sum()).tolist()
-        self.follow: dict[bytes, dict[int, float]] = {}  # kept contexts: log10 probability of the bytes seen after them
-        self.other: dict[bytes, float] = {}  # and log10 of the share left to the suffix
-        total = {(d, c): n for d, c, n in zip(*(totals[c].tolist() for c in ("depth", "context", "n")))}
-        rows = zip(*(entries[c].tolist() for c in ("depth", "code", "n")))
-        for (depth, context), group in groupby(rows, key=lambda row: (row[0], row[1] >> 8)):
-            if (depth, context) in total:
-                self.keep(context.to_bytes(depth, "big"), total[depth, context], [(code & 255, n) for _, code, n in group])
-
-    def keep(self, context: bytes, total: int, seen: list[tuple[int, int]]) -> None:
-        """Add a context unless its suffix predicts almost the same."""
-        shorter = [self.after(context[1:], byte) for byte, _ in seen]
-        divergence = sum(n * (math.log10(n / total) - s) for (_, n), s in zip(seen, shorter)) * math.log(10)
-        if divergence >= LEAST_DIVERGENCE:
-            rest = (PRIOR + total - sum(n for _, n in seen)) / (total + PRIOR)
-            self.other[context] = math.log10(rest)
-            self.follow[context] = {byte: math.log10(n / (total + PRIOR) + rest * 10**s) for (byte, n), s in zip(seen, shorter)}
-
-    def after(self, context: bytes, byte: int) -> float:
-        """Log10 probability of a byte after a context, from the context's longest kept suffix."""
-        passed = 0.0
-        while context:
-            if context in self.follow:
-                found = self.follow[context].get(byte)
-                if found is not None:
-                    return passed + found
-                passed += self.other[context]
-            context = context[1:]
-        return passed + self.base[byte]
-
-    def run(self, before: bytes, text: bytes) -> float:
-        """Log10 probability of a run of bytes after others."""
-        row = before + text
-        return sum([self.after(row[max(0, i - DEPTH) : i], row[i]) for i in range(len(before), len(row))])
-
-
-class Scorer:
-    """Log10 probability of whole texts: each word partly by the tree and partly by its own frequency.
-
-    Only the first two bytes of a word are predicted with the end of the word before
-    it in view, which tells the language; the others depend on the word alone.  Both
-    parts are remembered.  ``frequency`` holds weighted log10 shares of common words by hash.
+def counted(parts: DataFrame) -> DataFrame:
+    """``(part, kind, code, n)``: what occurs in a part, and how often in its rows that aren't held out.
+
+    Kind 0 are runs of ``DEPTH`` + 1 bytes, kind 1 words by hash.
     """
 
-    def __init__(self, tree: SuffixTree, frequency: dict[int, float]):
-        self.tree, self.frequency, self.heads, self.rests = tree, frequency, {}, {}
-
-    def __call__(self, words: list[bytes], ids: list[int]) -> float:
-        total, before, heads, rests, share = 0.0, END * 3, self.heads, self.rests, self.frequency.get
-        other = math.log10(1 - WORD_SHARE)
-        if len(heads) + len(rests) > _REMEMBERED:
-            heads.clear()
-            rests.clear()
-        for word, code in zip([*words, END], ids):
-            if word is not END:
-                word += b" "
-            seam = before + b"\0" + word[:2]
-            head = heads.get(seam)
-            if head is None:
-                head = heads[seam] = self.tree.run(before, word[:2])
-            rest = rests.get(word)
-            if rest is None:
-                rest = rests[word] = self.tree.run(b" " + word[:2], word[2:])
-            spelled, known = head + rest + other, share(code)
-            if known is None:
-                total += spelled
-            else:
-                high = known if known > spelled else spelled
-                total += high + math.log10(1 + 10 ** (known + spelled - 2 * high))
-            before = word[-3:]
-        return total
-
-
-def fitted(counts: DataFrame) -> SuffixTree:
-    """The tree from counts of byte runs; rare contexts and bytes are left to shorter contexts."""
-    runs = counts.where("kind = 0")
-    mask = F.array(*[F.lit((1 << 8 * (d + 1)) - 1) for d in range(DEPTH + 1)])
-    entries = runs.select("n", "code", F.posexplode(mask).alias("depth", "mask")).groupBy("depth", F.col("code").bitwiseAND(F.col("mask")).alias("code"))
-    entries = written(entries.agg(F.sum("n").alias("n")), "entries")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
+        for part, group in groupby(rows, key=lambda row: row[0]):
+            codes, counts, words, others = np.empty(0, np.int64), np.empty(0, np.int64), Counter(), {END}
+            for some in pieces(row[1:] for row in group):
+                for held_out in (False, True):
+                    texts = [found for out, found in some if out == held_out]
+                    new, times = np.unique(runs(texts), return_counts=True)
+                    codes, counts = merged(np.concatenate([codes, new]), np.concatenate([counts, times * (not held_out)]))
+                    (others if held_out else words).update(chain.from_iterable(texts))
+                    words[END] += len(texts) * (not held_out)
+            words = dict.fromkeys(others, 0) | words
+            ids = hashes.of(list(words)).view(np.int64)
+            for kind, code, n in ((0, codes, counts), (1, ids, np.fromiter(words.values(), np.int64, len(words)))):
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(code), part, np.int64)), pa.array(np.full(len(code), kind, np.int32)), pa.array(code), pa.array(n)],
+                    names=["part", "kind", "code", "n"],
+                )
+
+    return parts.select("part", "held_out", "text").mapInArrow(run, "part long, kind int, code long, n long")
+
+
+def predicted(counts: DataFrame) -> DataFrame:
+    """``(code, value)``: log10 probability of each run's last byte after the others, from ``(code, n)``.
+
+    Runs with a count of 0 are predicted too, but teach nothing.  Suffixes are done before longer contexts.
+    """
+    masks = [(1 << 8 * (depth + 1)) - 1 for depth in range(DEPTH + 1)]
+    entries = counts.select("n", F.posexplode(F.array(*map(F.lit, masks))).alias("depth", "mask"), "code")
+    entries = entries.groupBy("depth", F.col("code").bitwiseAND(F.col("mask")).alias("code")).agg(F.sum("n").alias("n"))
+    entries = written(entries, "entries")
     total = entries.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    often = F.col("n") * ENTRIES >= total
-    totals = entries.where("depth > 0").groupBy("depth", F.shiftright("code", 8).alias("context")).agg(F.sum("n").alias("n")).where(often)
-    return SuffixTree(entries.where(often).orderBy("depth", "code").toPandas(), totals.toPandas())
+    found = entries.where("depth = 0").select("code", F.log10((F.col("n") + 1e-9) / (total + 256e-9)).alias("value"))
+    n, shorter, context = F.col("n"), F.col("shorter"), Window.partitionBy("context")
+    for depth in range(1, DEPTH + 1):
+        rows = entries.where(F.col("depth") == depth).select("code", "n", F.shiftright("code", 8).alias("context"), F.col("code").bitwiseAND(masks[depth - 1]).alias("suffix"))
+        rows = rows.join(found.select(F.col("code").alias("suffix"), F.col("value").alias("shorter")), "suffix")
+        gain = F.when(n > 0, n * (F.log(n) - shorter * math.log(10)))
+        rows = rows.select("code", "n", "shorter", F.sum("n").over(context).alias("total"), F.sum(gain).over(context).alias("gain"))
+        kept = F.when(F.col("total") > 0, F.col("gain") - F.col("total") * F.log("total")) >= LEAST_DIVERGENCE
+        value = F.log10((n + PRIOR * F.pow(F.lit(10.0), shorter)) / (F.col("total") + PRIOR))
+        found = rows.select("code", F.when(kept, value).otherwise(shorter).alias("value"))
+    return found
+
+
+def word_scores(spelled: np.ndarray, n: np.ndarray, train: int) -> np.ndarray:
+    """Log10 probability of words from that of their spelling and their counts among ``train`` words."""
+    with np.errstate(divide="ignore"):
+        own = np.log(WORD_SHARE * n / max(train, 1))
+    return np.logaddexp(own, spelled * math.log(10) + math.log(1 - WORD_SHARE)) / math.log(10)
 
 
 def scored(docs: DataFrame, held_out: F.Column) -> DataFrame:
     """``(doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score)`` for every row of ``docs``.
 
     Learns from the rows that aren't held out.  A null text counts as empty and still
-    has its end as a token.  Words too rare for every task to know are looked up by a join.
+    has its end as a token.
     """
-    rows = docs.select("doc_id", held_out.alias("held_out"), F.col("text").cast("binary").alias("text"))
-    counts = written(counted(rows.where("not held_out")), "counts")
-    tree = fitted(counts)
+    parts = in_parts(docs.select("doc_id", held_out.alias("held_out"), F.col("text").cast("binary").alias("text")))
+    needed = written(counted(parts), "counts")
+    counts = written(needed.groupBy("kind", "code").agg(F.sum("n").alias("n")), "totals")
     words = counts.where("kind = 1")
-    known, train = words.agg(F.count(F.lit(1)), F.coalesce(F.sum("n"), F.lit(0))).first()
-    floor = np.log10(train + 0.1 * (known + 1))
-    common = words.where(F.col("n") * COMMON_WORDS >= train).select("code", "n").toPandas()
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, n = common["code"].tolist(), common["n"].to_numpy(np.float64)
-        hashes, score = WordHashes(), Scorer(tree, dict(zip(codes, np.log10(WORD_SHARE * n / train).tolist())))
-        value = dict(zip(codes, np.log10(n + 0.1).tolist()))
-        for batch in batches:
-            out = []
-            for text in batch.column(2).to_pylist():
-                found = normal(text)
-                ids = hashes.of([*found, END]).view(np.int64).tolist()
-                values = list(map(value.get, ids))
-                rare = Counter(code for code, v in zip(ids, values) if v is None)
-                seen = [v for v in values if v is not None]
-                out.append((len(ids), len(seen), sum(seen) - len(ids) * floor, score(found, ids), list(rare), list(rare.values())))
-            columns = zip(*out) if out else [()] * 6
-            kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), *(pa.array(c, k) for c, k in zip(columns, kinds))],
-                names=["doc_id", "held_out", "n_tokens", "n_seen", "seen_score", "score", "rare", "times"],
-            )
-
-    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_tokens long, n_seen long, seen_score double, score double, rare array<long>, times array<long>"
-    first = written(rows.mapInArrow(run, schema).withColumn("row", F.monotonically_increasing_id()), "scores")
-    rare = first.select("row", F.explode(F.arrays_zip("rare", "times")).alias("word")).select("row", "word.*")
-    n = F.coalesce("n", F.lit(0))
-    rare = rare.join(words.select("code", "n"), F.col("rare") == F.col("code"), "left").groupBy("row").agg(
-        F.sum(F.when(n > 0, F.col("times")).otherwise(0)).alias("n_rare"), F.sum(F.col("times") * F.log10(n + 0.1)).alias("rare_score")
-    )
-    return first.join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", (F.col("n_seen") + F.coalesce("n_rare", F.lit(0))).alias("n_known"), F.lit(train).cast("long").alias("train_tokens"),
-        (F.col("seen_score") + F.coalesce("rare_score", F.lit(0.0))).alias("base_score"), "score",
+    known, train = words.agg(F.count_if(F.col("n") > 0), F.coalesce(F.sum("n"), F.lit(0))).first()
+    floor = math.log10(train + 0.1 * (known + 1))
+    values = predicted(counts.where("kind = 0")).select(F.lit(0).alias("kind"), "code", "value")
+    values = values.unionByName(words.select("kind", "code", F.col("n").cast("double").alias("value")))
+    values = needed.select("part", "kind", "code").join(values, ["kind", "code"])
+
+    def run(rows: pa.Table, values: pa.Table) -> pa.Table:
+        kind, codes, found = (values[name].to_numpy() for name in ("kind", "code", "value"))
+        tables = []
+        for k in (0, 1):
+            own = np.flatnonzero(kind == k)
+            own = own[np.argsort(codes[own])]
+            tables.append((codes[own], found[own]))
+        look_up = lambda k, wanted: tables[k][1][np.searchsorted(tables[k][0], wanted)]
+        hashes, out = WordHashes(), []
+        for some in pieces(zip(rows["held_out"].to_pylist(), rows["text"].to_pylist())):
+            texts = [words for _, words in some]
+            tokens = [token for words in texts for token in (*words, END)]
+            n_tokens = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+            ends = np.cumsum(n_tokens)
+            sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) + 1  # with the space after a word
+            sizes[ends - 1] = 1
+            spelled = np.add.reduceat(look_up(0, runs(texts)), np.cumsum(sizes) - sizes)
+            n = look_up(1, hashes.of(tokens).view(np.int64))
+            sums = [np.add.reduceat(x, ends - n_tokens) for x in ((n > 0).astype(np.int64), np.log10(n + 0.1) - floor, word_scores(spelled, n, train))]
+            out.append((n_tokens, *sums))
+        columns = [pa.array(np.concatenate(column)) for column in zip(*out)]
+        return pa.table([rows["doc_id"], rows["held_out"], *columns], names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])
+
+    schema = parts.select("doc_id", "held_out").schema.add("n_tokens", "long").add("n_known", "long").add("base_score", "double").add("score", "double")
+    return parts.groupBy("part").cogroup(values.groupBy("part")).applyInArrow(run, schema).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(train).cast("long").alias("train_tokens"), "base_score", "score"
     )
 
 

@@ -169,9 +169,13 @@ def test_word_frequencies_are_exact_and_probabilities_add_up(docs, rows, empty):
     found = suffix_tree.scored(docs, held_out).collect()
     train = sum(len((text or "").encode().split()) + 1 for i, text, *_ in rows if i is None or i % 5)
     assert {r.train_tokens for r in found} == {train} and all(r.score < 0 and r.n_known <= r.n_tokens for r in found)
-    tree = suffix_tree.fitted(suffix_tree.counted(docs))
-    for context in (b"", b" ", b" ten", b"zz"):
-        assert abs(sum(10 ** tree.after(context, byte) for byte in range(256)) - 1) < 1e-6
+    parts = suffix_tree.in_parts(docs.select("doc_id", F.lit(False).alias("held_out"), F.col("text").cast("binary").alias("text")))
+    runs = suffix_tree.counted(parts).where("kind = 0").select("code", "n")
+    contexts = [int.from_bytes(context.rjust(suffix_tree.DEPTH, b"\n")) for context in (b"", b" ", b" ten", b"zz")]
+    every = docs.sparkSession.createDataFrame([(c << 8 | byte, 0) for c in contexts for byte in range(256)], "code long, n long")
+    found = suffix_tree.predicted(runs.union(every).groupBy("code").agg(F.sum("n").alias("n")))
+    sums = found.groupBy(F.shiftright("code", 8).alias("context")).agg(F.sum(F.pow(F.lit(10.0), "value")).alias("p")).where(F.col("context").isin(contexts)).collect()
+    assert len(sums) == len(contexts) and all(abs(row.p - 1) < 1e-6 for row in sums)
     assert suffix_tree.scored(empty, held_out).count() == 0
 
 
@@ -210,3 +214,49 @@ def test_the_middle_of_long_pages_is_learned(spark):
     page = f"<body><nav><ul>{menu}</ul></nav><article><p>Some text of page {{0}}.</p><p>And more.</p></article><footer><ul>{footer}</ul></footer></body>"
     pages = spark.createDataFrame([(k, "u", page.format(k)) for k in range(40)], "page_id long, url string, html string")
     assert {r.page_id: r.text for r in page_text.main_texts(pages).collect()} == {k: f"Some text of page {k}.\nAnd more." for k in range(40)}
+
+
+def test_scores_use_all_contexts_across_words(docs, rows):
+    """Against a tree of plain dictionaries that is asked for every byte with all bytes before it."""
+    depth, counts, words = suffix_tree.DEPTH, {}, {}
+    texts = [[*(text or "").encode().lower().split(), b"\n"] for _, text, *_ in rows]
+    for found in texts:
+        line = b"\n" * depth + b" ".join(found)
+        for word in found:
+            words[word] = words.get(word, 0) + 1
+        for i in range(depth, len(line)):
+            for d in range(depth + 1):
+                after = counts.setdefault(line[i - d : i], {})
+                after[line[i]] = after.get(line[i], 0) + 1
+    kept = {}
+
+    def probability(context, byte):
+        n = counts[context]
+        if not context:
+            return n[byte] / sum(n.values())
+        if context not in kept:
+            kept[context] = sum(k * np.log(k / sum(n.values()) / probability(context[1:], b)) for b, k in n.items()) >= suffix_tree.LEAST_DIVERGENCE
+        shorter = probability(context[1:], byte)
+        return (n[byte] + suffix_tree.PRIOR * shorter) / (sum(n.values()) + suffix_tree.PRIOR) if kept[context] else shorter
+
+    wanted = []
+    for found in texts:
+        line, at, score = b"\n" * depth + b" ".join(found), depth, 0.0
+        for word in found:
+            end = at + len(word) + (word != b"\n")
+            spelled = np.prod([probability(line[i - depth : i], line[i]) for i in range(at, end)])
+            score += np.log10(0.25 * spelled + 0.75 * words[word] / sum(words.values()))
+            at = end
+        wanted.append(score)
+    assert np.allclose(sorted(r.score for r in suffix_tree.scored(docs, F.lit(False)).collect()), sorted(wanted), atol=1e-6)
+
+
+def test_evidence_counts_however_large_the_corpus_is(spark):
+    runs = [(int.from_bytes(b"aaaaaa"), 10**10), (int.from_bytes(b"zzzzzq"), 1000)]
+    found = {r.code: r.value for r in suffix_tree.predicted(spark.createDataFrame(runs, "code long, n long")).collect()}
+    assert 10 ** found[runs[1][0]] > 0.99
+
+
+def test_rare_words_keep_their_own_frequency():
+    score = suffix_tree.word_scores(np.array([-40.0, -40.0]), np.array([1.0, 0.0]), 10**9)
+    assert np.allclose(score, [np.log10(0.75e-9), -40 + np.log10(0.25)])
