@@ -144,14 +144,14 @@ def tagged_spans(tagged: DataFrame, keys: list[str]) -> DataFrame:
 def product_ner(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Train, save and reload the product tagger, then extract spans from documents.
 
-    Held-out precision, recall and F1 per label are written beside the model.
+    The tagger learns from all corpus files.  Precision, recall and F1 per label, written
+    beside the model, are those of a tagger fitted on the first 80% of files, on the rest.
     """
     toks, _ = corpus_tokens(spark, root)
     train, test = split_files(toks)
-    tagger = fit_corpus_tagger(spark, root, train)
     path = model_dir or fresh_dir(spark, "product-tagger")
-    tagger.save(f"{path}/model")
-    held_out_quality(spark, root, tagger, test).write.parquet(f"{path}/quality")
+    fit_corpus_tagger(spark, root, toks).save(f"{path}/model")
+    held_out_quality(spark, root, fit_corpus_tagger(spark, root, train), test).write.parquet(f"{path}/quality")
     vec, width = word_vectors(spark, root)
     loaded = TokenTagger.load(spark, f"{path}/model", VECTOR_NAME, width)
     docs = T.tokenize_sentences(read_table(spark, root, "doc_texts"))

@@ -55,3 +55,15 @@ def test_entity_rules_find_people_places_and_companies(spark, small):
     assert {"ORG", "PER", "LOC"} <= labels
     texts = {r.doc_id: r.text for r in _texts(spark, small).collect()}
     assert all(texts[r.doc_id][r.begin : r.end + 1] == r.text for r in rows)
+
+
+def test_product_tagger_knows_labels_of_the_last_files(spark, small):
+    toks, _ = corpus.corpus_tokens(spark, small)
+    train, test = models.split_files(toks)
+    labels = [{r.label for r in part.select("label").distinct().collect()} for part in (train, test)]
+    assert labels[1] - labels[0]
+    path = fresh_dir(spark, "t-products")
+    models.product_ner(spark, small, path)
+    _, width = models.word_vectors(spark, small)
+    assert labels[0] | labels[1] <= set(TokenTagger.load(spark, f"{path}/model", models.VECTOR_NAME, width).labels)
+    assert spark.read.parquet(f"{path}/quality").count() > 0
