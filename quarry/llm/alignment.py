@@ -13,93 +13,59 @@ which documents they belong to.
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import os
-import re
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
 
+from quarry.llm.byte_pairs import PATTERN, read_ranks
 from quarry.llm.shared import written
-from quarry.llm.word_codec import byte_alphabet
+from quarry.llm.word_codec import OffsetTable
 from quarry.sources.tables import read_table
 
-FIRST_FILE = "byte_bpe_50k.json"
-SECOND_FILE = "piece_bpe_32k.model"
+PIECE_FILE = "piece_bpe_32k.model"
 BLOCK_ROWS = 4096
-BLOCK_LINKS = 1 << 21
-_KNOWN_PIECES = 1 << 18
-# A space with other characters on both sides begins a token in both vocabularies.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+BLOCK_LETTERS = 1 << 22
 _SPACE = "▁"
 _BITMAP = BLOCK_ROWS // 8
-_NO_LINKS = np.zeros(0, np.int64)
-
-
-class Piece:
-    """Token ids of a part of a text, its groups written out, and its links."""
-
-    __slots__ = ("n_first", "n_second", "n_groups", "groups", "links")
-
-    def __init__(self, first: list[int], second: list[int], first_ends: list[int], second_ends: list[int]):
-        self.n_first, self.n_second = len(first), len(second)
-        groups, links, i, j = [], [], 0, 0
-        places = {end: k + 1 for k, end in enumerate(second_ends)}
-        for k, end in enumerate(first_ends, 1):
-            if end in places:
-                one, other = first[i:k], second[j : places[end]]
-                groups.append(",".join(map(str, one)) + "|" + ",".join(map(str, other)))
-                links += [a << 16 | b for a in one for b in other]
-                i, j = k, places[end]
-        self.n_groups, self.groups, self.links = len(groups), ";".join(groups), np.array(links, np.int64)
 
 
 class Aligner:
-    """Both tokenizers; remembers the alignment of words that it has met."""
+    """Both tokenizers and the bytes of their tokens."""
 
     def __init__(self, first: bytes, second: bytes):
-        self.first = Tokenizer.from_buffer(first)
-        self.first.encode_special_tokens = True
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, first.splitlines())}
+        self.first = tiktoken.Encoding("first", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.second = SentencePieceProcessor(model_proto=second)
-        alphabet = {letter: byte for byte, letter in byte_alphabet().items()}
-        names = self.first.get_vocab(with_added_tokens=False)
-        self.first_bytes = {i: bytes(map(alphabet.__getitem__, name)) for name, i in names.items()}
         self.second_bytes = [self._bytes(i) for i in range(self.second.get_piece_size())]
-        self.known: dict[str, Piece | None] = {}
+        self.first_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.first_sizes[list(ranks.values())] = list(map(len, ranks))
+        self.second_sizes = np.array(list(map(len, self.second_bytes)))
+        most = max(len(self.first_sizes), len(self.second_sizes))
+        self.decimals = OffsetTable(b"%d%c" % (i, mark) for i in range(most) for mark in b",|;")
 
     def _bytes(self, i: int) -> bytes:
         name = self.second.id_to_piece(i)
         return bytes([int(name[1:-1], 16)]) if self.second.is_byte(i) else name.replace(_SPACE, " ").encode()
 
-    def piece(self, text: str) -> Piece | None:
-        """The alignment of a text behind a space; None if either tokenizer changes its bytes."""
-        first = self.first.encode(" " + text, add_special_tokens=False).ids
+    def ids(self, text: str | None) -> tuple[list[int], list[int]]:
+        """Token ids of a text behind a space; none if it is empty or the second tokenizer changes its bytes."""
+        if not text:
+            return [], []
         second = self.second.encode(text)
-        one, other = [self.first_bytes[i] for i in first], [self.second_bytes[i] for i in second]
-        if not b"".join(one) == b"".join(other) == (" " + text).encode():
-            return None
-        return Piece(first, second, list(accumulate(map(len, one))), list(accumulate(map(len, other))))
-
-    def pieces(self, text: str | None) -> list[Piece]:
-        """The alignments of a text's parts; none if the text is empty or its bytes get lost."""
-        found = []
-        if len(self.known) > _KNOWN_PIECES:
-            self.known.clear()
-        for part in _CUT.split(text) if text else ():
-            if part not in self.known:
-                self.known[part] = self.piece(part)
-            if self.known[part] is None:
-                return []
-            found.append(self.known[part])
-        return found
+        if b"".join(map(self.second_bytes.__getitem__, second)) != (" " + text).encode():
+            return [], []
+        return self.first.encode_ordinary(" " + text), second
 
 
 @lru_cache(maxsize=2)
@@ -108,6 +74,55 @@ def aligner(first: bytes, second: bytes) -> Aligner:
     return Aligner(first, second)
 
 
+class Alignment:
+    """The groups of some texts.  Both tokenizers cover the same bytes, so the texts are aligned in one row."""
+
+    def __init__(self, own: Aligner, texts: list[str | None]):
+        self.own = own
+        ids = [own.ids(text) for text in texts]
+        self.first, self.second = (np.fromiter(chain.from_iterable(side), np.int64) for side in zip(*ids))
+        ends = np.cumsum(own.first_sizes[self.first]), np.cumsum(own.second_sizes[self.second])
+        match = np.searchsorted(ends[1], ends[0])
+        last = np.flatnonzero(ends[1][match] == ends[0])
+        # Where each group begins among the first and the second tokens, and each text among tokens and groups.
+        self.first_edges, self.second_edges = np.append(0, last + 1), np.append(0, match[last] + 1)
+        self.n_first, self.n_second = (np.array(list(map(len, side)), np.int64) for side in zip(*ids))
+        self.edges = np.searchsorted(self.first_edges, np.cumsum(np.append(0, self.n_first)))
+
+    def links(self) -> tuple[np.ndarray, np.ndarray]:
+        """Every link as ``first id * 65536 + second id``, and how many links each text has."""
+        n_first, n_second = np.diff(self.first_edges), np.diff(self.second_edges)
+        sizes = n_first * n_second
+        ends = np.cumsum(np.append(0, sizes))
+        rank = np.arange(ends[-1]) - np.repeat(ends[:-1], sizes)
+        one, other = np.divmod(rank, np.repeat(n_second, sizes))
+        one += np.repeat(self.first_edges[:-1], sizes)
+        other += np.repeat(self.second_edges[:-1], sizes)
+        return self.first[one] << 16 | self.second[other], np.diff(ends[self.edges])
+
+    def written_out(self) -> Iterator[bytes]:
+        """The groups of each text: ``a1,a2|b1;a3|b2,b3`` lists the first and second ids of each."""
+        n_first, n_second = np.diff(self.first_edges), np.diff(self.second_edges)
+        row = np.zeros(len(self.first) + len(self.second), np.int64)
+        row[np.arange(len(self.first)) + np.repeat(self.second_edges[:-1], n_first)] = 3 * self.first
+        row[np.arange(len(self.second)) + np.repeat(self.first_edges[1:], n_second)] = 3 * self.second
+        row[self.first_edges[1:] + self.second_edges[:-1] - 1] += 1
+        row[self.first_edges[1:] + self.second_edges[1:] - 1] += 2
+        edges = (self.first_edges + self.second_edges)[self.edges].tolist()
+        return (self.own.decimals.joined(row[start:end]) for start, end in zip(edges, edges[1:]))
+
+
+def blocks(texts: pa.Array) -> Iterator[tuple[int, list[str | None]]]:
+    """The texts in blocks of bounded size, each with the number of its first text."""
+    waiting, size = [], 0
+    for i, text in enumerate(texts):
+        waiting.append(text.as_py())
+        size += len(waiting[-1] or "")
+        if len(waiting) == BLOCK_ROWS or size >= BLOCK_LETTERS or i == len(texts) - 1:
+            yield i + 1 - len(waiting), waiting
+            waiting, size = [], 0
+
+
 def compressed(slots: np.ndarray, places: np.ndarray, n: int) -> pa.BinaryArray:
     """``n`` sets of places in a block: two bytes for each place, or a bitmap of the block where that is shorter.
 
@@ -137,7 +152,7 @@ def totals(sets: list[bytes], weights: np.ndarray) -> np.ndarray:
     return out
 
 
-_ALIGNED = ["n_first", "n_second", "n_groups", "n_links", "groups_sha256"]
+_COUNTS = ["n_a", "n_b", "n_groups", "n_links"]
 _POSTINGS = {"block": pa.int64(), "pair": pa.int64(), "n_docs": pa.int64(), "digits": pa.list_(pa.binary())}
 
 
@@ -169,52 +184,31 @@ def indexed(docs: DataFrame, first: bytes, second: bytes) -> DataFrame:
     ``row`` numbers the documents; a block's number is that of its first document.
     """
     schema = docs.select("doc_id").schema.add("row", "long")
-    for name in _ALIGNED:
-        schema = schema.add(name, "string" if name.endswith("sha256") else "long")
+    for name in _COUNTS:
+        schema = schema.add(name, "long")
+    schema = schema.add("groups_sha256", "string")
     schema = schema.add("block", "long").add("pair", "long").add("n_docs", "long").add("digits", ArrayType(BinaryType()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(first, second)
-
-        def rows(columns: dict[str, pa.Array], kinds: pa.Schema) -> pa.RecordBatch:
-            n = len(next(iter(columns.values())))
-            return pa.RecordBatch.from_arrays([columns.get(f.name, pa.nulls(n, f.type)) for f in kinds], schema=kinds)
-
-        kinds, waiting, size = None, [], 0
         for batch in batches:
-            kinds = kinds or pa.schema(
-                [batch.schema.field(0), ("row", pa.int64()), *((c, pa.string() if c.endswith("sha256") else pa.int64()) for c in _ALIGNED)]
-                + list(_POSTINGS.items())
-            )
-            aligned = []
-            for row, text in zip(batch.column(1).to_pylist(), batch.column(2)):
-                if len(waiting) == BLOCK_ROWS or size > BLOCK_LINKS:
-                    yield rows(block_postings(waiting), kinds)
-                    waiting, size = [], 0
-                pieces = own.pieces(text.as_py())
-                links = np.concatenate([piece.links for piece in pieces]) if pieces else _NO_LINKS
-                groups = ";".join([piece.groups for piece in pieces])
-                digest = hashlib.sha256(groups.encode()).hexdigest() if pieces else ""
-                sums = (sum([getattr(piece, name) for piece in pieces]) for name in _ALIGNED[:3])
-                aligned.append((*sums, len(links), digest))
-                waiting.append((row, links))
-                size += len(links)
-            columns = zip(*aligned) if aligned else [()] * 5
-            yield rows({"doc_id": batch.column(0), "row": batch.column(1)} | dict(zip(_ALIGNED, map(pa.array, columns))), kinds)
-        if waiting:
-            yield rows(block_postings(waiting), kinds)
+            columns = [("row", pa.int64()), *((name, pa.int64()) for name in _COUNTS), ("groups_sha256", pa.string())]
+            kinds = pa.schema([batch.schema.field(0), *columns, *_POSTINGS.items()])
+            for start, texts in blocks(batch.column(2)):
+                found = Alignment(own, texts)
+                links, n_links = found.links()
+                digests = [hashlib.sha256(groups).hexdigest() if groups else "" for groups in found.written_out()]
+                counts = (found.n_first, found.n_second, np.diff(found.edges), n_links)
+                ids, rows = (batch.column(i).slice(start, len(texts)) for i in range(2))
+                index = postings(rows[0].as_py(), np.repeat(np.arange(len(texts)), n_links), links)
+                for part in ({"doc_id": ids, "row": rows, "groups_sha256": pa.array(digests)} | dict(zip(_COUNTS, map(pa.array, counts))), index):
+                    n = len(next(iter(part.values())))
+                    yield pa.RecordBatch.from_arrays([part.get(kind.name, pa.nulls(n, kind.type)) for kind in kinds], schema=kinds)
 
     numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
     return written(numbered.mapInArrow(run, schema), "aligned")
 
 
-def block_postings(rows: list[tuple[int, np.ndarray]]) -> dict[str, pa.Array]:
-    """The index of the documents given by row number and links."""
-    block = rows[0][0]
-    places = np.repeat([row - block for row, _ in rows], [len(links) for _, links in rows])
-    return postings(block, places, np.concatenate([links for _, links in rows]))
-
-
 def pair_counts(index: DataFrame) -> DataFrame:
     """``(pair, n_docs, best)``: in how many documents a pair is linked, and whether no other pair of its first id is in more."""
     counts = index.where("pair is not null").groupBy("pair").agg(F.sum("n_docs").alias("n_docs"))
@@ -249,7 +243,7 @@ def aligned_documents(docs: DataFrame, first: bytes, second: bytes) -> DataFrame
     index = indexed(docs, first, second)
     sums = returned(index, pair_counts(index))
     return index.where("pair is null").join(sums, "row", "left").select(
-        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links",
+        "doc_id", *_COUNTS,
         F.coalesce("n_best", F.lit(0)).alias("n_best"), F.coalesce("count_sum", F.lit(0)).alias("count_sum"), "groups_sha256",
     )
 
@@ -264,7 +258,7 @@ def aligned_groups(docs: DataFrame, first: bytes, second: bytes, text: str = "te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = aligner(first, second)
         for batch in batches:
-            groups = [";".join([piece.groups for piece in own.pieces(one)]) for one in batch.column(text).to_pylist()]
+            groups = [found.decode() for _, texts in blocks(batch.column(text)) for found in Alignment(own, texts).written_out()]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in kept), pa.array(groups, pa.string())], names=[*kept, "groups"])
 
     return docs.select(*kept).mapInArrow(run, docs.select(*kept).schema.add("groups", "string"))
@@ -272,11 +266,8 @@ def aligned_groups(docs: DataFrame, first: bytes, second: bytes, text: str = "te
 
 def read_vocabularies(folder: str | None = None) -> tuple[bytes, bytes]:
     """Both vocabulary files in ``folder``, by default the one that TOKENIZER_DIR names; a few MB of fixed size."""
-    files = []
-    for name in (FIRST_FILE, SECOND_FILE):
-        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
-            files.append(file.read())
-    return files[0], files[1]
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_FILE), "rb") as file:
+        return read_ranks(folder), file.read()
 
 
 def document_alignments(spark: SparkSession, root: str) -> DataFrame:

@@ -44,15 +44,15 @@ def byte_alphabet() -> dict[int, str]:
 
 
 class OffsetTable:
-    """Strings in one row of bytes, each followed by a space, and where each of them begins."""
+    """Strings in one row of bytes, each closed by a separator of one byte, and where each of them begins."""
 
     def __init__(self, strings: Iterable[bytes]):
-        parts = [string + b" " for string in strings]
+        parts = list(strings)
         self.bytes = np.frombuffer(b"".join(parts), np.uint8)
         self.offsets = np.cumsum([0, *map(len, parts)])
 
     def joined(self, numbers: np.ndarray) -> bytes:
-        """The numbered strings with a space between them."""
+        """The numbered strings behind each other, without the last separator."""
         starts = self.offsets[numbers]
         sizes = self.offsets[numbers + 1] - starts
         ends = np.cumsum(sizes)
@@ -80,9 +80,10 @@ class WordCodec:
             self.automaton.add_word(token[::-1], token)
         self.automaton.make_automaton()
         names = {i: token for token, i in (model["vocab"] | self.special).items()}
-        self.tokens = OffsetTable(names.get(i, "").encode() for i in range(max(names) + 1))
-        self.decimals = OffsetTable(b"%d" % i for i in range(max(names) + 1))
+        self.tokens = OffsetTable(f"{names.get(i, '')} ".encode() for i in range(max(names) + 1))
+        self.decimals = OffsetTable(b"%d " % i for i in range(max(names) + 1))
         self.known: dict[str, list[int]] = {}
+        self.words: dict[str, list[int]] = {}
         self.compatible: dict[tuple[str, str], bool] = {}
 
     def _next_prefix(self, token: str) -> str | None:
@@ -90,48 +91,56 @@ class WordCodec:
         return next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ids), None)
 
     def fits(self, left: str, right: str) -> bool:
-        """Whether merging the symbols of both tokens gives just these two; ``left`` may be empty."""
-        pair = left, right
-        if pair not in self.compatible:
-            if len(self.compatible) >= _KNOWN_PAIRS:
-                self.compatible.clear()
-            parts = _SYMBOL.findall(left + right)
-            while len(parts) > 1:
-                ranks = [self.ranks.get(two, len(self.ranks)) for two in zip(parts, parts[1:])]
-                first = ranks.index(min(ranks))
-                if ranks[first] == len(self.ranks):
-                    break
-                parts[first : first + 2] = [parts[first] + parts[first + 1]]
-            self.compatible[pair] = parts == [token for token in pair if token]
-        return self.compatible[pair]
+        """Whether merging the symbols of both tokens gives just these two; fills the table of known pairs.
+
+        At the beginning of a word ``left`` is empty.
+        """
+        if len(self.compatible) >= _KNOWN_PAIRS:
+            self.compatible.clear()
+        parts = _SYMBOL.findall(left + right)
+        while len(parts) > 1:
+            ranks = [self.ranks.get(two, len(self.ranks)) for two in zip(parts, parts[1:])]
+            first = ranks.index(min(ranks))
+            if ranks[first] == len(self.ranks):
+                break
+            parts[first : first + 2] = [parts[first] + parts[first + 1]]
+        fits = self.compatible[left, right] = parts == [token for token in (left, right) if token]
+        return fits
 
     def word(self, word: str) -> list[int]:
         """Token ids of one word, given in the alphabet of bytes and closed by ``END``."""
         longest: list[str | None] = [None] * len(word)
-        for end, token in self.automaton.iter(word[::-1]):
-            place = len(word) - 1 - end
-            if longest[place] is None or len(token) > len(longest[place]):
-                longest[place] = token
-        taken = [""]
-        closed = bytearray(len(word) + 1)
+        last = -1
+        for end, token in self.automaton.iter(word[::-1]):  # the longest one of each place comes first
+            if end != last:
+                longest[-1 - end] = token
+                last = end
+        known, shorter, n = self.compatible.get, self.shorter, len(word)
+        taken, left = [""], ""
+        closed = bytearray(n + 1)
         place, token = 0, longest[0]
-        while place < len(word):
-            while token and (closed[place + len(token)] or not self.fits(taken[-1], token)):
-                token = self.shorter[token]
+        while place < n:
+            while token:
+                if not closed[place + len(token)]:
+                    fits = known((left, token))
+                    if self.fits(left, token) if fits is None else fits:
+                        break
+                token = shorter[token]
             if token:
                 taken.append(token)
+                left = token
                 place += len(token)
-                token = longest[place] if place < len(word) else None
-                closed[place] = place < len(word) and token is None
+                token = longest[place] if place < n else None
             else:
                 closed[place] = 1
                 last = taken.pop()
+                left = taken[-1]
                 place -= len(last)
-                token = self.shorter[last]
+                token = shorter[last]
         return [self.ids[token] for token in taken[1:]]
 
     def piece(self, text: str) -> list[int]:
-        """Token ids of a text without looking at what is known."""
+        """Token ids of a text in which words may be new."""
         ids = []
         for part in self.cut(text):
             if part in self.special:
@@ -140,7 +149,9 @@ class WordCodec:
             # Letter by letter, so that a final sigma becomes the usual small one.
             part = unicodedata.normalize("NFC", part).replace("Σ", "σ").lower()
             for word in self.pieces(part):
-                ids += self.word("".join(map(self.letters.__getitem__, word.encode())) + END)
+                if word not in self.words:
+                    self.words[word] = self.word("".join(map(self.letters.__getitem__, word.encode())) + END)
+                ids += self.words[word]
         return ids
 
     def encode(self, text: str | None) -> np.ndarray:
@@ -148,6 +159,8 @@ class WordCodec:
         pieces = text.split(" ") if text else []
         if len(self.known) > _KNOWN_PIECES:
             self.known.clear()
+        if len(self.words) > _KNOWN_PIECES:
+            self.words.clear()
         found = []
         for piece in pieces:
             ids = self.known.get(piece)

@@ -1,6 +1,7 @@
 """Word vocabulary, token alignment and periodic runs against libraries and brute force, on made-up rows."""
 
 import hashlib
+import os
 import random
 from collections import Counter
 from itertools import accumulate
@@ -73,9 +74,10 @@ def brute_alignment(text: str | None, first: Tokenizer, second: SentencePiecePro
     return groups
 
 
-def test_alignment_equals_brute_force(docs, empty, monkeypatch):
+def test_alignment_equals_brute_force(docs, empty):
     first, second = alignment.read_vocabularies()
-    one, other = Tokenizer.from_buffer(first), SentencePieceProcessor(model_proto=second)
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")  # the ranks' vocabulary in another format
+    one, other = Tokenizer.from_file(file), SentencePieceProcessor(model_proto=second)
     one.encode_special_tokens = True
     rows = docs.select("doc_id", "text").collect()
     groups = [brute_alignment(row.text, one, other) for row in rows]
