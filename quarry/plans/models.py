@@ -9,15 +9,20 @@ from quarry.functions.spans import is_blank
 from quarry.operators import matchers as M
 from quarry.operators import tagging as G
 from quarry.operators import text as T
+from quarry.operators.sentence_tagger import SentenceTagger
+from quarry.operators.spelling import with_dictionary_forms
 from quarry.operators.tagger import TokenTagger
 from quarry.plans.corpus import corpus_tokens
 from quarry.plans.documents import _stored_texts, _texts, phrases, zip_lists
 from quarry.sources.tables import fresh_dir, read_table
-from quarry.sources.writers import write_csv
+from quarry.sources.writers import materialize, write_csv
 
 VECTOR_NAME = "word_vectors"
 CORPUS_KEYS = ["file_name", "sent_idx"]
 DOC_SENT_KEYS = ["doc_id", "sent_idx"]
+TEXT_SENT_KEYS = ["text_id", "sent_idx"]
+# Optimizer steps of the taggers fitted on short texts; more don't change their tags.
+TEXT_STEPS = 20
 
 
 def word_vectors(spark: SparkSession, root: str) -> tuple[DataFrame, int]:
@@ -201,72 +206,29 @@ def contract_token_grid(spark: SparkSession, root: str, first_only: bool = False
     ).csv(path)
 
 
-# Company suffixes that mark an organisation name in running text.
-COMPANY_SUFFIXES = ["Inc.", "Inc", "Ltd.", "Ltd", "LLC", "S.A.", "Corp.", "Corp", "Group", "GmbH"]
-
-
-# A capitalised personal name of two words, allowing apostrophes and hyphens.
-PERSON_NAME = r"\p{Lu}\p{Ll}+[ \t]+\p{Lu}[\p{L}'-]+"
+def labelled_sentences(spark: SparkSession, root: str) -> DataFrame:
+    """``tagged_texts`` as tokens in sentences, with their ``pos``, ``chunk`` and ``label``."""
+    texts = read_table(spark, root, "tagged_texts")
+    place = F.row_number().over(Window.partitionBy("text_id").orderBy("begin")) - 1
+    toks = T.tokenize_sentences(texts, "text_id").withColumn("place", place)
+    gold = texts.select("text_id", F.posexplode("tokens").alias("place", "gold"))
+    return materialize(toks.join(gold, ["text_id", "place"]).select("text_id", "sent_idx", "tok_idx", "token", "gold.pos", "gold.chunk", "gold.label"), spark, "labelled")
 
 
 def recognize_entities(spark: SparkSession, root: str) -> DataFrame:
-    """Entity strings per document from the fitted tagger and text rules.
+    """Persons, organisations and locations named in documents: ``(doc_id, begin, end, text, label, confidence)``.
 
-    Organisations: capitalised words followed by a company suffix.  Persons:
-    a two-word capitalised name after "contact" or before "of <Name>".
-    Locations: the town and state of each street address found.  Product
-    entities come from the tagger trained on the corpus.  Returns
-    ``(doc_id, begin, end, text, label, source)``.
+    The tagger is fitted on ``tagged_texts`` and decodes whole sentences.
     """
-    from quarry.functions.spans import pattern_spans
+    tagger = SentenceTagger.fit(labelled_sentences(spark, root), TEXT_SENT_KEYS, cased=True, max_iter=TEXT_STEPS)
+    return document_entities(tagger, T.tokenize_sentences(read_table(spark, root, "doc_texts")), _texts(spark, root))
 
-    suffix = "|".join(s.replace(".", r"\.") for s in COMPANY_SUFFIXES)
-    org = r"(?<![\p{L}\p{N}])\p{Lu}[\p{L}'-]+(?:[ \t]+\p{Lu}[\p{L}'-]+)*[ \t]+(?:" + suffix + r")(?![\p{L}\p{N}])"
-    person = (
-        r"(?<=(?i:contact)[ \t])" + PERSON_NAME + r"(?![\p{L}\p{N}])"
-        r"|(?<![\p{L}\p{N}])" + PERSON_NAME + r"(?=[ \t]+of[ \t]+\p{Lu})"
-    )
-    docs = _stored_texts(spark, root)
-
-    def rule(pattern: str, label: str) -> DataFrame:
-        return pattern_spans(docs, ["doc_id"], "text", pattern).select(
-            "doc_id", "begin", "end", F.col("match").alias("text"), F.lit(label).alias("label"), F.lit("rule").alias("source")
-        )
-
-    addresses = M.extract_contacts(docs).where(F.col("kind") == "address")
-    # Town and state are located from the address's end, which is fixed in form.
-    tail = F.regexp_extract("text", r",[ \t]+[^,]+,[ \t]+\p{Lu}{2}[ \t]+\d{5}$", 0)
-    town = F.regexp_extract(tail, r"^,[ \t]+([^,]+),", 1)
-    town_start = F.col("end") - F.length(tail) + 1 + F.length(F.regexp_extract(tail, r"^,[ \t]+", 0))
-    state_tail = F.regexp_extract("text", r"\p{Lu}{2}[ \t]+\d{5}$", 0)
-    state = F.substring(state_tail, 1, 2)
-    state_start = F.col("end") - F.length(state_tail) + 1
-    places = addresses.select(
-        "doc_id", town_start.alias("begin"), (town_start + F.length(town) - 1).alias("end"), town.alias("text"),
-        F.lit("LOC").alias("label"), F.lit("rule").alias("source"),
-    ).unionByName(
-        addresses.select(
-            "doc_id", state_start.alias("begin"), (state_start + 1).alias("end"), state.alias("text"),
-            F.lit("LOC").alias("label"), F.lit("rule").alias("source"),
-        )
-    )
-    return rule(org, "ORG").unionByName(rule(person, "PER")).unionByName(places).unionByName(product_entities(spark, root))
 
-
-def product_entities(spark: SparkSession, root: str) -> DataFrame:
-    tagger = corpus_tagger(spark, root)
-    vec, _ = word_vectors(spark, root)
-    docs = T.tokenize_sentences(read_table(spark, root, "doc_texts"))
-    spans = tagged_spans(tagger.tag(docs, DOC_SENT_KEYS, vec), DOC_SENT_KEYS).drop("text")
-    texts = _texts(spark, root)
-    return spans.join(texts, "doc_id").select(
-        "doc_id",
-        "begin",
-        "end",
-        F.substring("text", F.col("begin") + 1, F.col("end") - F.col("begin") + 1).alias("text"),
-        "label",
-        F.lit("tagger").alias("source"),
-    )
+def document_entities(tagger: SentenceTagger, tokens: DataFrame, texts: DataFrame) -> DataFrame:
+    """The spans that a tagger finds in documents' sentences, as the documents write them."""
+    spans = tagged_spans(tagger.tag(tokens, DOC_SENT_KEYS), DOC_SENT_KEYS).drop("text")
+    covered = F.substring("text", F.col("begin") + 1, F.col("end") - F.col("begin") + 1)
+    return spans.join(texts, "doc_id").select("doc_id", "begin", "end", covered.alias("text"), "label", "confidence")
 
 
 def simple_stem(word: F.Column) -> F.Column:
@@ -275,20 +237,20 @@ def simple_stem(word: F.Column) -> F.Column:
 
 
 def explain_document(spark: SparkSession, root: str) -> DataFrame:
-    """A general annotation table: sentences, tokens, lemmas, stems, POS and chunk tags.
+    """A row per document token with all that is known of it.
 
-    POS and chunk tags come from taggers fitted on the corpus's POS and chunk
-    columns; lemma is the lower-cased letters of the token, stem a suffix-
-    stripped lemma.
+    ``mended`` is the token without a misspelling and ``lemma`` its base form, both by
+    ``lexicon``; ``stem`` is the lemma without a common ending.  ``pos``, ``chunk`` and
+    ``entity`` come from taggers fitted on ``tagged_texts``, which read the mended words.
     """
-    toks, _ = corpus_tokens(spark, root)
-    pos_tagger = fit_corpus_tagger(spark, root, toks, label="pos", with_vectors=False, cased=True)
-    chunk_tagger = fit_corpus_tagger(spark, root, toks, label="chunk", with_vectors=False, cased=True)
+    labelled = labelled_sentences(spark, root)
     docs = T.tokenize_sentences(read_table(spark, root, "doc_texts"))
-    with_pos = pos_tagger.tag(docs, DOC_SENT_KEYS).withColumnRenamed("tag", "pos").drop("confidence")
-    both = chunk_tagger.tag(with_pos, DOC_SENT_KEYS).withColumnRenamed("tag", "chunk").drop("confidence")
-    lemma = F.lower(F.regexp_replace("token", r"[^\p{L}]", ""))
-    return both.select(
-        "doc_id", "sent_idx", "tok_idx", "begin", "end", "token",
-        lemma.alias("lemma"), simple_stem(lemma).alias("stem"), "pos", "chunk",
+    docs = materialize(with_dictionary_forms(docs, read_table(spark, root, "lexicon")), spark, "dictionary-forms")
+    docs = docs.withColumnsRenamed({"token": "written", "mended": "token"})
+    for column, label in {"pos": "pos", "chunk": "chunk", "entity": "label"}.items():
+        tagger = SentenceTagger.fit(labelled, TEXT_SENT_KEYS, label, cased=True, max_iter=TEXT_STEPS)
+        docs = tagger.tag(docs, DOC_SENT_KEYS).withColumnRenamed("tag", column).drop("confidence")
+    return docs.select(
+        "doc_id", "sent_idx", "tok_idx", "begin", "end", F.col("written").alias("token"), F.col("token").alias("mended"),
+        "lemma", simple_stem(F.col("lemma")).alias("stem"), "pos", "chunk", "entity",
     )
