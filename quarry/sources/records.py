@@ -99,6 +99,21 @@ def read_json_array_files(spark: SparkSession, path: str) -> DataFrame:
     return objs.select(field("recId").cast("bigint").alias("rec_id"), *[field(f).alias(f) for f in EMPLOYEE_FIELDS])
 
 
+def read_json_inferred(spark: SparkSession, path: str) -> DataFrame:
+    """Read JSON files of any layout into typed rows, one per object, nested fields included.
+
+    A file may hold an array of objects or a single one, spread over many lines.  Fields
+    and types come from all objects of all files: whole numbers are bigint, others
+    double, and a field that an object lacks is null.  Parallelism comes from the number of files.
+    """
+    return spark.read.option("multiLine", "true").option("recursiveFileLookup", "true").json(path)
+
+
+def field_types(df: DataFrame) -> DataFrame:
+    """``(field, type)`` of each column, sorted by name."""
+    return df.sparkSession.createDataFrame(sorted(df.dtypes), "field string, type string")
+
+
 # Declared column types of the product catalogue export.
 CATALOG_SCHEMA = (
     "id bigint, type string, sku string, name string, published int, is_featured int, visibility string, "

@@ -1,19 +1,19 @@
-"""Helpers shared by the streaming jobs: sources, progress and idempotent sinks.
+"""Helpers shared by the streaming jobs: sources, progress and exact sinks.
 
-Every job reads a folder of Parquet files as a stream, processes each
-micro-batch with ``foreachBatch`` and appends the batch result to a Parquet
-table tagged with the batch id.  The checkpoint folder records which batches
+Every job reads a folder of Parquet files as a stream and processes each
+micro-batch with ``foreachBatch``.  The checkpoint folder records which batches
 are committed, so a restart resumes after the last one.  A batch that ran but
-was not committed is replayed and appends its rows again; readers of the
-table resolve rows by key (latest or distinct), so a replay changes nothing.
+was not committed runs again.  Each batch has a part of the output table to
+itself, which counts once it is complete and is then never written again, so
+nothing is lost or stored twice.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 
@@ -22,9 +22,23 @@ def parquet_stream(spark: SparkSession, path: str, schema, files_per_batch: int
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
-def append_batch(df: DataFrame, table: str, batch_id: int) -> None:
-    """Append a batch's rows to ``table`` with its batch id."""
-    df.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(table)
+def complete_parts(spark: SparkSession, table: str, batch: str = "*") -> list[str]:
+    """Folders of ``table`` that a finished write left, in order; what a stopped one left is not among them."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{table.rstrip('/')}/batch_id={batch}/*/_SUCCESS")
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(one.getPath().getParent().toString() for one in found or ())
+
+
+def write_batch(df: DataFrame, table: str, batch_id: int) -> None:
+    """Store a batch's rows in their part of ``table``, unless an earlier run of the batch already has."""
+    if not complete_parts(df.sparkSession, table, str(batch_id)):
+        df.write.parquet(f"{table.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+
+
+def read_batches(spark: SparkSession, table: str) -> DataFrame:
+    """All rows that batches have stored in ``table``."""
+    parts = complete_parts(spark, table)
+    return spark.read.option("basePath", table).parquet(*parts).drop("batch_id", "attempt")
 
 
 def run_until_done(

@@ -14,28 +14,34 @@ from pyspark.sql import functions as F
 from quarry.functions.spans import is_blank
 from quarry.operators.matchers import find_all
 from quarry.sources.tables import fresh_dir, read_table, stored, table_stream_path
-from quarry.streaming.common import append_batch, parquet_stream, run_until_done
+from quarry.streaming.common import parquet_stream, read_batches, run_until_done, write_batch
 
 DOC_SCHEMA = "doc_id bigint, source string, title string, text string, lang string, created_at timestamp"
 
 
 def start_findings_stream(
-    spark: SparkSession, docs_path: str, phrases: DataFrame, table: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, docs_path: str, phrases: DataFrame, table: str, checkpoint: str, files_per_batch: int = 1,
+    run: int | None = None,
 ):
-    """Process every available document file once; returns the finished query."""
+    """Process every available document file once; returns the finished query.
+
+    Progress, the ids of processed documents and the findings outlive a stop.  If ``run``
+    is given, a column of this name tells which run wrote a finding.
+    """
     stream = parquet_stream(spark, docs_path, DOC_SCHEMA, files_per_batch).select("doc_id", "text")
     fresh = stream.dropDuplicates(["doc_id"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         docs = stored(batch.where(~is_blank(F.col("text"))).repartition("doc_id"))
-        append_batch(find_all(docs, phrases, ["doc_id"]), table, batch_id)
+        found = find_all(docs, phrases, ["doc_id"])
+        write_batch(found if run is None else found.withColumn("run", F.lit(run)), table, batch_id)
 
     return run_until_done(fresh, handle, checkpoint)
 
 
 def read_findings(spark: SparkSession, table: str) -> DataFrame:
-    """The findings table, one row per finding; a replayed batch's copies collapse."""
-    return spark.read.parquet(table).drop("batch_id").distinct()
+    """The findings stored so far, each once."""
+    return read_batches(spark, table)
 
 
 def stream_extract_findings(spark: SparkSession, root: str) -> DataFrame:

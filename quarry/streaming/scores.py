@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators.sentiment import NaiveBayesSentimentModel
 from quarry.plans.reviews import fitted_sentiment
 from quarry.sources.tables import fresh_dir, table_stream_path
-from quarry.streaming.common import append_batch, parquet_stream, run_until_done
+from quarry.streaming.common import parquet_stream, read_batches, run_until_done, write_batch
 
 REVIEW_SCHEMA = "review_id bigint, product_sku string, text string, sentiment string, posted_at timestamp"
 
@@ -21,14 +21,14 @@ def start_scoring_stream(
     todo = stream.where(F.col("sentiment").isNull() & F.col("text").isNotNull()).select("review_id", "text")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_batch(model.scores(batch), table, batch_id)
+        write_batch(model.scores(batch), table, batch_id)
 
     return run_until_done(todo, handle, checkpoint)
 
 
 def read_scores(spark: SparkSession, table: str) -> DataFrame:
-    """The scores table, one row per review; a replayed batch's copies collapse."""
-    return spark.read.parquet(table).drop("batch_id").distinct()
+    """The scores stored so far, each once."""
+    return read_batches(spark, table)
 
 
 def stream_score_reviews(spark: SparkSession, root: str) -> DataFrame:

@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 from quarry.operators import climate as W
 from quarry.operators.matchers import find_all
 from quarry.operators.sentiment import NaiveBayesSentiment
+from quarry.plans import climate
+from quarry.sources.keyed import merge, read_current
 from quarry.sources.tables import fresh_dir
 from quarry.streaming import findings, readings, scores
+from quarry.streaming.common import read_batches, write_batch
 
 
 def split_into_files(df, path, parts):
@@ -70,3 +73,32 @@ def test_compacted_readings_equal_the_resolved_table(spark, small):
     want, _ = W.load_readings(obs)
     assert snap.count() > 0
     assert snap.exceptAll(want).count() == 0 and want.exceptAll(snap).count() == 0
+
+
+def test_loading_again_stores_nothing(spark, odd):
+    base = fresh_dir(spark, "t-load")
+    first = climate.load_weather_obs(spark, odd, base)
+    want = first.count()
+    count = lambda name: spark.read.parquet(f"{base}/{name}").count()
+    stored = count("readings"), count("quarantine")
+    assert stored[0] == want > 0 and stored[1] > 0
+    assert climate.load_weather_obs(spark, odd, base).count() == want and (count("readings"), count("quarantine")) == stored
+
+
+def test_merge_replaces_older_rows_and_skips_stopped_writes(spark, tmp_path):
+    table = f"{tmp_path}/keyed"
+    rows = lambda *found: spark.createDataFrame(found, "k int, v string, at int, part string")
+    merge(rows((1, "a", 1, "x"), (2, "b", 1, "x"), (3, "c", 5, "y")), table, ["k"], "at", "part")
+    merge(rows((1, "new", 2, "x"), (3, "old", 4, "y"), (4, "d", 1, "z")), table, ["k"], "at", "part")
+    (tmp_path / "keyed/version=000000009/part=x/_temporary").mkdir(parents=True)  # as a stopped write leaves it
+    assert sorted(map(tuple, read_current(spark, table).select("k", "v").collect())) == [(1, "new"), (2, "b"), (3, "c"), (4, "d")]
+    merge(rows((4, "e", 2, "z")), table, ["k"], "at", "part")
+    assert {row.v for row in read_current(spark, table).collect()} == {"new", "b", "c", "e"}
+
+
+def test_a_batch_that_runs_again_is_stored_once(spark, tmp_path):
+    table, batch = f"{tmp_path}/batches", spark.range(5)
+    (tmp_path / "batches/batch_id=0/attempt=stopped/_temporary").mkdir(parents=True)
+    for batch_id in (0, 1, 1, 0):
+        write_batch(batch, table, batch_id)
+    assert read_batches(spark, table).count() == spark.read.parquet(table).count() == 10
