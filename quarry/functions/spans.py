@@ -1,20 +1,17 @@
 """Column helpers that turn regular-expression matches into offset spans.
 
 Spark's ``regexp_extract_all`` returns matched strings but not where they
-start.  ``split`` on the same pattern returns the text between matches, so
-interleaving the two arrays and taking a running sum of their lengths gives
-every match's offset.  ``length`` counts code points, so offsets are code
-point offsets and ``substring(text, begin + 1, end - begin + 1)`` is always the
-covered text.  The running sum is a window partitioned by the row key, which
-rides on the input's existing hash partitioning when the key is the document
-id, so it adds a sort but no shuffle.
+start.  ``split`` on the same pattern returns the text between matches, so a
+match begins after all gaps and matches before it.  ``length`` counts code points,
+so offsets are code point offsets and ``substring(text, begin + 1, end - begin + 1)`` is
+always the covered text.  Everything happens within the row: no text is shuffled or sorted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -35,6 +32,11 @@ def shorten(col: Column, width: int = 20) -> Column:
     )
 
 
+def begin_of(gaps: Column, matches: Column, i: Column) -> Column:
+    """Where match number ``i`` begins, from the texts of all matches and of the gaps before each."""
+    return F.length(F.array_join(F.slice(gaps, 1, i + 1), "")) + F.length(F.array_join(F.slice(matches, 1, i), ""))
+
+
 def pattern_spans(
     df: DataFrame,
     keys: Sequence[str],
@@ -45,34 +47,14 @@ def pattern_spans(
     """All non-overlapping matches of ``pattern`` in ``text``, leftmost first.
 
     Returns ``keys + carry + [m_idx, begin, end, match]`` with 0-based
-    inclusive code-point offsets.  Rows whose text has no match produce
-    nothing and never reach the window.
+    inclusive code-point offsets.
     """
-    keys, carry = list(keys), list(carry)
-    with_hits = df.select(
-        *keys, *carry, F.col(text).alias("_t"),
-        F.regexp_extract_all(F.col(text), F.lit(pattern), 0).alias("_h"),
-    ).where(F.size("_h") > 0)
-    pieces = with_hits.select(
-        *keys,
-        *carry,
-        F.posexplode(
-            F.arrays_zip(F.split("_t", pattern, -1).alias("gap"), F.col("_h").alias("hit"))
-        ).alias("m_idx", "z"),
+    kept = [*keys, *carry]
+    matched = df.select(
+        *kept, F.split(text, pattern, -1).alias("_gaps"), F.regexp_extract_all(text, F.lit(pattern), 0).alias("_hits")
+    ).where(F.size("_hits") > 0)
+    gaps, hits = F.col("_gaps"), F.col("_hits")
+    placed = F.transform(hits, lambda hit, i: F.struct(begin_of(gaps, hits, i).alias("begin"), hit.alias("match")))
+    return matched.select(*kept, F.posexplode(placed).alias("m_idx", "_hit")).select(
+        *kept, "m_idx", "_hit.begin", (F.col("_hit.begin") + F.length("_hit.match") - 1).alias("end"), "_hit.match"
     )
-    step = F.length("z.gap") + F.coalesce(F.length("z.hit"), F.lit(0))
-    w = Window.partitionBy(*keys).orderBy("m_idx").rowsBetween(Window.unboundedPreceding, 0)
-    out = (
-        pieces.withColumn("_run", F.sum(step).over(w))
-        .where(F.col("z.hit").isNotNull())
-        .select(
-            *keys,
-            *carry,
-            F.col("m_idx").cast("int").alias("m_idx"),
-            (F.col("_run") - F.length("z.hit")).cast("int").alias("begin"),
-            (F.col("_run") - 1).cast("int").alias("end"),
-            F.col("z.hit").alias("match"),
-        )
-    )
-    return out
-

@@ -3,9 +3,9 @@
 Phrases are matched on tokens: every dictionary entry is tokenized like the
 text and lower-cased, and a document n-gram matches when its lower-cased
 tokens equal an entry.  N-grams are built with ``lead`` over the token window
-the tokenizer already sorted, then equi-joined to the dictionary, so matching
-is one hash join instead of a scan per phrase.  Dates and contacts are found
-with regular expressions over the raw text and placed with
+the tokenizer already sorted, only where a token begins an entry, then equi-joined to the dictionary, so matching is one hash join
+instead of a scan per phrase.  Dates and contacts are found with regular
+expressions over the raw text and placed with
 :func:`quarry.functions.spans.pattern_spans`.
 """
 
@@ -78,6 +78,9 @@ def match_token_ngrams(
         text = F.concat(F.col("token"), *[F.concat(F.col(f"_g{k}"), F.col(f"_t{k}")) for k in range(1, n)])
         ok = F.lit(True) if n == 1 else F.col(f"_t{last}").isNotNull()
         grams.append(F.when(ok, F.struct(key.alias("k"), text.alias("t"))))
+    # Few tokens begin an entry; only for those are n-grams built.
+    firsts = dictionary.select(F.substring_index("phrase_key", " ", 1).alias("_first")).distinct()
+    staged = staged.join(firsts, F.lower("token") == F.col("_first"), "left_semi")
     cand = staged.select(*keys, "tok_idx", "begin", F.explode(F.array(*grams)).alias("g")).where(
         F.col("g").isNotNull()
     ).select(
@@ -147,6 +150,11 @@ def absolute_date_value(match: str = "match") -> Column:
     return F.date_format(_ymd_date(year, month, day), "yyyy/MM/dd")
 
 
+def _unless_null(value: Column) -> Column:
+    """The value, in no row if it is null.  A filter would evaluate a long expression twice."""
+    return F.explode(F.array_compact(F.array(value)))
+
+
 def match_dates(docs: DataFrame, keys: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
     """Written calendar dates with a year, normalised to ``yyyy/MM/dd``.
 
@@ -155,7 +163,7 @@ def match_dates(docs: DataFrame, keys: Sequence[str] = ("doc_id",), text: str =
     Returns ``keys + [begin, end, text, value]``.
     """
     spans = pattern_spans(docs, keys, text, P.ABSOLUTE_DATE)
-    dated = spans.withColumn("value", absolute_date_value()).where(F.col("value").isNotNull())
+    dated = spans.withColumn("value", _unless_null(absolute_date_value()))
     return dated.select(*keys, "begin", "end", F.col("match").alias("text"), "value")
 
 
@@ -212,7 +220,7 @@ def resolve_relative_dates(
     Returns ``keys + [begin, end, text, value]``.
     """
     spans = pattern_spans(docs, keys, text, P.RELATIVE_DATE)
-    resolved = spans.withColumn("value", relative_date_value(anchor=anchor)).where(F.col("value").isNotNull())
+    resolved = spans.withColumn("value", _unless_null(relative_date_value(anchor=anchor)))
     return resolved.select(*keys, "begin", "end", F.col("match").alias("text"), "value")
 
 
@@ -251,11 +259,11 @@ def find_all(
 
     Returns ``keys + [kind, begin, end, text, value]``.  Phrase values are the
     normal (lower-cased) phrase; dates are ``yyyy/MM/dd``.  Each pattern runs
-    as its own branch over the same de-duplicated rows; only rows with a
-    match are exploded and placed.
+    as its own branch.  Dates and contacts are found where the rows are; only phrases
+    need each row once, with its tokens in order.
     """
     keys = list(keys)
-    ph = match_phrases(docs, phrases, keys, text, phrase).select(
+    ph = match_phrases(docs.dropDuplicates(keys), phrases, keys, text, phrase).select(
         *keys, F.lit("phrase").alias("kind"), "begin", "end", "text", F.col("phrase").alias("value")
     )
     ab = match_dates(docs, keys, text).select(*keys, F.lit("date").alias("kind"), "begin", "end", "text", "value")

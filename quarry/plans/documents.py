@@ -1,10 +1,10 @@
 """Jobs over the document table ``doc_texts`` and the phrase dictionary.
 
 Each job takes ``(spark, root)``, where ``root`` is the folder holding the
-input tables as ``<name>.parquet``, and returns a DataFrame.  Documents are
-de-duplicated by ``doc_id`` first (a repeated delivery is an identical copy);
-that hash-partitions them by ``doc_id``, and every later per-document window
-reuses the partitioning.
+input tables as ``<name>.parquet``, and returns a DataFrame.  A repeated delivery of a
+document is an identical copy.  What is found within a text is found first and de-duplicated
+then, so no text is shuffled; jobs that number tokens de-duplicate documents by ``doc_id``
+first, and their windows reuse that partitioning.
 """
 
 from __future__ import annotations
@@ -33,6 +33,16 @@ def _stored_texts(spark: SparkSession, root: str) -> DataFrame:
     return stored(_texts(spark, root))
 
 
+def _delivered(spark: SparkSession, root: str) -> DataFrame:
+    """``(doc_id, text)`` as delivered, copies included."""
+    return read_table(spark, root, "doc_texts").select("doc_id", "text")
+
+
+def _once(found: DataFrame) -> DataFrame:
+    """What was found in copies of a document counts once."""
+    return found.dropDuplicates([c for c in ("doc_id", "kind", "begin", "end", "phrase") if c in found.columns])
+
+
 def phrases(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "phrase_list").select("phrase")
 
@@ -81,34 +91,32 @@ def match_phrases(spark: SparkSession, root: str) -> DataFrame:
 
 def match_dates(spark: SparkSession, root: str) -> DataFrame:
     """Written calendar dates normalised to yyyy/MM/dd."""
-    return M.match_dates(_texts(spark, root))
+    return _once(M.match_dates(_delivered(spark, root)))
 
 
 def resolve_relative_dates(spark: SparkSession, root: str) -> DataFrame:
     """Relative and year-less dates resolved against 2024-01-11."""
-    return M.resolve_relative_dates(_texts(spark, root))
+    return _once(M.resolve_relative_dates(_delivered(spark, root)))
 
 
 def extract_contacts(spark: SparkSession, root: str) -> DataFrame:
     """E-mail addresses, phone numbers and street addresses."""
-    return M.extract_contacts(_texts(spark, root))
+    return _once(M.extract_contacts(_delivered(spark, root)))
 
 
 def document_findings(spark: SparkSession, root: str) -> DataFrame:
     """Phrases, dates, e-mails, phones and addresses of every document."""
-    return M.find_all(_stored_texts(spark, root), phrases(spark, root), ["doc_id"])
+    return _once(M.find_all(_delivered(spark, root), phrases(spark, root), ["doc_id"]))
 
 
 def phrase_document_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per source and phrase: documents containing it and total occurrences.
 
-    Matches are first counted per document (they are already partitioned by
-    document), so the final aggregation counts rows instead of distinct ids.
+    Matches are first counted per document, so the final aggregation counts rows
+    instead of distinct ids.
     """
-    docs = documents(spark, root).select("doc_id", "source", "text")
-    hits = M.match_phrases(docs.select("doc_id", "text"), phrases(spark, root))
-    src = docs.select("doc_id", "source")
-    per_doc = hits.groupBy("doc_id", "phrase").agg(F.count(F.lit(1)).alias("_n"))
+    src = T.unique_documents(read_table(spark, root, "doc_texts").select("doc_id", "source"))
+    per_doc = match_phrases(spark, root).groupBy("doc_id", "phrase").agg(F.count(F.lit(1)).alias("_n"))
     return (
         per_doc.join(src, "doc_id")
         .groupBy("source", "phrase")
@@ -118,9 +126,8 @@ def phrase_document_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def date_mentions_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Date mentions per referenced month, absolute and relative together."""
-    docs = _stored_texts(spark, root)
-    ab = M.match_dates(docs).select("doc_id", "value", F.lit(0).alias("rel"))
-    rel = M.resolve_relative_dates(docs).select("doc_id", "value", F.lit(1).alias("rel"))
+    ab = match_dates(spark, root).select("doc_id", "value", F.lit(0).alias("rel"))
+    rel = resolve_relative_dates(spark, root).select("doc_id", "value", F.lit(1).alias("rel"))
     per_doc = (
         ab.unionByName(rel)
         .groupBy("doc_id", F.substring("value", 1, 7).alias("month"))
@@ -228,9 +235,9 @@ def zip_lists(lists: dict[str, DataFrame], key: str = "doc_id") -> DataFrame:
 
 def findings_per_document(spark: SparkSession, root: str) -> DataFrame:
     """Findings of each kind per document, zero for documents with none."""
-    docs = _stored_texts(spark, root)
-    found = M.find_all(docs.where(~is_blank(F.col("text"))), phrases(spark, root), ["doc_id"])
-    marks = docs.select("doc_id", F.lit(None).cast("string").alias("kind")).unionByName(found.select("doc_id", "kind"))
+    found = stored(document_findings(spark, root).select("doc_id", "kind"))
+    ids = read_table(spark, root, "doc_texts").select("doc_id").distinct()
+    marks = ids.withColumn("kind", F.lit(None).cast("string")).unionByName(found)
     kinds = ["phrase", "date", "email", "phone", "address"]
     counts = [F.count_if(F.col("kind") == k).alias(f"n_{k}") for k in kinds]
     out = marks.groupBy("doc_id").agg(*counts)
@@ -240,16 +247,14 @@ def findings_per_document(spark: SparkSession, root: str) -> DataFrame:
 def match_catalog_products(spark: SparkSession, root: str) -> DataFrame:
     """Mentions of catalogue SKUs and names in documents.
 
-    The catalogue is the dictionary; it grows with the data, so it is only
-    broadcast below a checked size and otherwise joined with a shuffle.
+    The catalogue is the dictionary; it grows with the data, so Spark picks the join by its size.
     """
     cat = read_table(spark, root, "product_catalog").select("sku", "name")
     entries = cat.select(F.lit("sku").alias("kind"), F.col("sku").alias("phrase")).unionByName(
         cat.select(F.lit("name").alias("kind"), F.col("name").alias("phrase"))
     )
     dictionary = M.phrase_dictionary(entries, "phrase", extra=["kind"])
-    docs = _texts(spark, root)
-    toks = T.token_rows(docs, ["doc_id"], "text")
+    toks = T.token_rows(_texts(spark, root), ["doc_id"], "text")
     hits = M.match_token_ngrams(toks, dictionary, ["doc_id"], extra=["kind"])
     return hits.select("doc_id", "begin", "end", "kind", F.col("phrase").alias("entry"), "text")
 
@@ -257,13 +262,10 @@ def match_catalog_products(spark: SparkSession, root: str) -> DataFrame:
 def extract_findings(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Findings in raw text-file lines, also written as escaped text lines.
 
-    Lines are spread over tasks by ``(file_name, line_no)`` once and
-    checkpointed, before any matcher runs, so the per-line offset windows
-    need no further exchange and a hot file is split across many tasks.  The findings are stored once as
-    Parquet in the shared folder and the text lines are written from there.
+    Dates and contacts are found where the lines are read.  The findings are stored
+    once as Parquet in the shared folder, and the text lines are written from there.
     """
     lines = read_table(spark, root, "text_lines").select("file_name", "line_no", "line")
-    lines = stored(lines.where(~is_blank(F.col("line"))).repartition("file_name", "line_no"))
     found = M.find_all(lines, phrases(spark, root), ["file_name", "line_no"], text="line")
     saved = materialize(found, spark, "findings")
     path = out_dir or fresh_dir(spark, "findings-text")
@@ -277,10 +279,9 @@ def findings_by_source(spark: SparkSession, root: str) -> DataFrame:
     Shows which feeds carry contact details and dates, e.g. to decide where
     personal data must be masked.
     """
-    docs = stored(documents(spark, root).select("doc_id", "source", "text"))
-    found = M.find_all(docs.select("doc_id", "text"), phrases(spark, root), ["doc_id"])
+    src = T.unique_documents(read_table(spark, root, "doc_texts").select("doc_id", "source"))
     return (
-        found.join(docs.select("doc_id", "source"), "doc_id")
+        document_findings(spark, root).join(src, "doc_id")
         .groupBy("source", "kind")
         .agg(
             F.count(F.lit(1)).alias("n_findings"),
