@@ -7,9 +7,11 @@ difference touches one part only, so two similar sets agree on a whole part, and
 one among the first of them, their prefix.  A set that leaves too many ranges empty
 for this also indexes the single shingles of its prefix.
 
-Equal sets are one class from the start.  In each index entry all classes are first
-compared with the smallest one.  Only classes that this doesn't connect meet others,
-so copies of one text never meet in all pairs.  Every candidate is verified exactly.
+Equal sets are one class from the start.  In each step every class is compared with at most
+one other that shares an index entry with it, and linked classes become one part.  Only
+classes that are still in different parts when this no longer links many are compared
+with all others of their index entries, so near copies never meet in all pairs.  Every
+candidate is verified exactly.
 """
 
 from __future__ import annotations
@@ -29,6 +31,8 @@ from quarry.sources.tables import read_table
 
 # Bits of a set's sketch: each shingle flips one, so sets differ in at least as many shingles as their sketches in bits.
 SKETCH_BITS = 512
+# Steps of single comparisons go on while they link at least this share of the classes compared.
+WORTHWHILE = 0.25
 # Documents looked up by id are first narrowed down by so many groups of ids, which every task gets.
 ID_GROUPS = 1 << 18
 
@@ -117,12 +121,6 @@ def alike(a: str, b: str, percent: int) -> F.Column:
     return (100 + percent) * sum(bits[1:], bits[0]) <= (100 - percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
 
 
-def likely(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """``pairs(a, b)`` without those whose sketches alone differ too much."""
-    left, right = (classes.select(F.col("class").alias(c), F.struct("n", "sketch").alias(f"of_{c}")) for c in "ab")
-    return pairs.join(left, "a").join(right, "b").where(alike("of_a", "of_b", percent)).select("a", "b")
-
-
 def likelier(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
     """``pairs(a, b)`` left by the detailed sketches, whose length follows the size of the set."""
 
@@ -161,6 +159,32 @@ def verified(pairs: DataFrame, classes: DataFrame, docs: DataFrame, width: int,
     return written(pairs.join(left, "a").join(right, "b").mapInArrow(run, "a long, b long"), "linked")
 
 
+def proposals(groups: DataFrame, parts: DataFrame, classes: DataFrame, percent: int, step: int) -> DataFrame:
+    """``(a, b)``: for each class at most one other, from another part, that shares an index entry and has a similar sketch.
+
+    An entry proposes the class that comes first in an order drawn anew for each step.  All
+    entries use the same order, so near copies mostly take the same few classes.
+    """
+    rows = groups.join(parts.join(classes.select("class", "n", "sketch"), "class"), "class")
+    drawn = F.struct(F.xxhash64("class", F.lit(step)), "class")
+    pivots = rows.groupBy("key").agg(
+        F.min_by(F.struct("class", "part", "n", "sketch"), drawn).alias("pivot"), F.min("part").alias("low"), F.max("part").alias("high")
+    ).where("low < high")
+    x, y = rows.alias("x"), pivots.select("key", "pivot.*").alias("y")
+    near = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & alike("x", "y", percent))
+    first = F.min_by("y.class", F.struct(F.xxhash64("y.class", F.lit(step)), "y.class"))
+    return near.groupBy(F.col("x.class").alias("a")).agg(first.alias("b"))
+
+
+def merged(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``parts(class, part)`` with the parts of linked classes made one."""
+    left, right = (parts.select(F.col("class").alias(c), F.col("part").alias(f"part_{c}")) for c in "ab")
+    between = links.join(left, "a").join(right, "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
+    joined = components(between)
+    part = F.coalesce("component", "part").alias("part")
+    return written(parts.join(joined, F.col("part") == F.col("node"), "left").select("class", part), "joined")
+
+
 def linked_classes(found: DataFrame, docs: DataFrame, width: int, percent: int) -> DataFrame:
     """``(node, component)`` for every class of equal sets; linked classes have the same component."""
     classes = found.where("class is not null").groupBy("class").agg(
@@ -170,28 +194,30 @@ def linked_classes(found: DataFrame, docs: DataFrame, width: int, percent: int)
     classes = written(classes, "classes")
     entries = found.select("class", F.explode("keys").alias("key"))
     shared = entries.groupBy("key").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least < most")
-    groups = written(entries.join(shared.select("key", "least"), "key").distinct(), "groups")
-    stars = groups.where("class != least").select(F.col("least").alias("a"), F.col("class").alias("b")).distinct()
-    joined = components(verified(likely(stars, classes, percent), classes, docs, width, percent))
-    part = F.coalesce("component", "class").alias("part")
-    parts_of = written(classes.join(joined, F.col("class") == F.col("node"), "left").select("class", part), "joined")
-    grouped = written(groups.join(parts_of, "class").select("key", "class", "least", "part"), "parts")
-    parts = grouped.groupBy("key").agg(
-        F.max(F.when(F.col("class") == F.col("least"), F.col("part"))).alias("main"), F.min("part").alias("low"), F.max("part").alias("high")
-    ).where("low < high")
-    apart = grouped.join(parts.select("key", "main"), "key").join(classes.select("class", "n", "sketch"), "class")
+    groups = written(entries.join(shared.select("key"), "key").distinct(), "groups")
+    parts, step = classes.select("class", F.col("class").alias("part")), 0
+    while True:
+        pairs = written(proposals(groups, parts, classes, percent, step), "proposed")
+        links = verified(pairs, classes, docs, width, percent)
+        n_links = links.count()
+        if n_links:
+            parts = merged(parts, links)
+        if n_links < WORTHWHILE * pairs.count() or not n_links:
+            break
+        step += 1
+    rest = verified(written(unconnected(groups, parts, classes, percent), "rest"), classes, docs, width, percent)
+    return merged(parts, rest).select(F.col("class").alias("node"), F.col("part").alias("component"))
+
+
+def unconnected(groups: DataFrame, parts: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """``(a, b)``: all classes that share an index entry, are in different parts, and whose sketches are alike."""
+    grouped = groups.join(parts, "class")
+    split = grouped.groupBy("key").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
+    apart = grouped.join(split.select("key"), "key").join(classes.select("class", "n", "sketch"), "class")
     apart = written(apart, "apart")
-    x, y = apart.where("part != main").alias("x"), apart.where("class != least").alias("y")
-    rest = x.join(y, (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part"))
-                  & ((F.col("y.part") == F.col("y.main")) | (F.col("x.class") < F.col("y.class")))
-                  & alike("x", "y", percent))
-    rest = rest.select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
-    rest = verified(rest, classes, docs, width, percent)
-    left, right = (parts_of.select(F.col("class").alias(c), F.col("part").alias(f"part_{c}")) for c in "ab")
-    links = rest.join(left, "a").join(right, "b").select(F.col("part_a").alias("a"), F.col("part_b").alias("b"))
-    return parts_of.join(components(links), F.col("part") == F.col("node"), "left").select(
-        F.col("class").alias("node"), F.coalesce("component", "part").alias("component")
-    )
+    x, y = apart.alias("x"), apart.alias("y")
+    near = (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & (F.col("x.class") < F.col("y.class"))
+    return x.join(y, near & alike("x", "y", percent)).select(F.col("x.class").alias("a"), F.col("y.class").alias("b")).distinct()
 
 
 def class_texts(texts: DataFrame, width: int) -> DataFrame:
