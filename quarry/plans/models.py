@@ -79,12 +79,16 @@ def embed_in_context(spark: SparkSession, root: str) -> DataFrame:
     return staged.select("doc_id", "tok_idx", "word", mixed.alias("vector"))
 
 
-def split_files(tokens: DataFrame, share: float = 0.8) -> tuple[DataFrame, DataFrame]:
-    """Train on files whose name sorts into the first ``share``; test on the rest."""
-    names = tokens.select("file_name").distinct()
-    w = Window.orderBy("file_name")
-    ranked = names.select("file_name", F.row_number().over(w).alias("_r"), F.count(F.lit(1)).over(Window.partitionBy()).alias("_n"))
-    marks = ranked.select("file_name", (F.col("_r") <= F.col("_n") * share).alias("_train"))
+def split_files(tokens: DataFrame, share: float = 0.8, by_layout: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Train on files whose name sorts into the first ``share``, at least one; test on the rest.
+
+    With ``by_layout`` each layout's files are split by themselves, so that all of them are tested.
+    """
+    layout = F.substring_index(F.substring_index("file_name", "/", -1), "_", 1) if by_layout else F.lit("")
+    names = tokens.select("file_name", layout.alias("_layout")).distinct()
+    rank = F.row_number().over(Window.partitionBy("_layout").orderBy("file_name"))
+    n = F.count(F.lit(1)).over(Window.partitionBy("_layout"))
+    marks = names.select("file_name", (rank <= F.greatest(F.floor(n * share), F.lit(1))).alias("_train"))
     marked = tokens.join(marks, "file_name")
     return marked.where("_train").drop("_train"), marked.where(~F.col("_train")).drop("_train")
 
@@ -104,13 +108,13 @@ def held_out_quality(spark: SparkSession, root: str, tagger: TokenTagger, test:
 
 
 def train_tagger(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
-    """Fit the tagger on the first 80% of corpus files; report quality on the rest.
+    """Fit the tagger on the first 80% of corpus files of each layout; report quality on the rest.
 
     Returns one row per entity type found in the test files plus 'micro';
     the fitted tagger is saved with its label set and vector settings.
     """
     toks, _ = corpus_tokens(spark, root)
-    train, test = split_files(toks)
+    train, test = split_files(toks, by_layout=True)
     tagger = fit_corpus_tagger(spark, root, train)
     tagger.save(model_dir or fresh_dir(spark, "tagger"))
     quality = held_out_quality(spark, root, tagger, test)

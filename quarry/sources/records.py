@@ -20,9 +20,13 @@ def parse_employee_json(records: DataFrame, body: str = "body") -> tuple[DataFra
     are decoded and values are kept as written.  Other columns pass through.
     """
     others = [c for c in records.columns if c != body]
-    parsed = records.select(*others, F.col(body), F.from_json(F.col(body), "map<string,string>").alias("_m"))
-    whole_object = F.col(body).rlike(r"^\s*\{[\s\S]*\}\s*$")
-    parsed = parsed.withColumn("_m", F.when(whole_object, F.col("_m")))
+    # A parser stops after the first object.  What may follow it can't close both an array and an object.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", strict)
+    nested = F.from_json(F.concat(F.lit('{"o":'), body, F.lit("}")), "o map<string,string>", strict)
+    parsed = records.select(*others, F.col(body), listed.alias("_l"), nested.alias("_n"))
+    only = (F.size("_l") == 1) & F.col("_n.o").isNotNull()
+    parsed = parsed.select(*others, F.col(body), F.when(only, F.get("_l", F.lit(0))).alias("_m"))
     valid = parsed.where(F.col("_m").isNotNull())
     entries = F.map_entries("_m")
 

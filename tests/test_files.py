@@ -94,3 +94,12 @@ def test_read_phrase_file(spark):
         (4, 16, "renewal date"),
         (22, 29, "term end"),
     ]
+
+
+def test_only_single_valid_json_objects_are_accepted(spark):
+    good = ['{"userId": "1"}', ' {"userId": "a\\u0041",\n "region": null} \n', '{"userId": "x}] y"}', "{}"]
+    bad = ["{'a': 'b'}", '{"a": "1"} {"b": "2"}', '{"a": "1"}}', '{"a": "1"}]', '{"a": NaN}', '[{"a": "1"}]', '{"a": "1"', "", "7", '{"a": "1"}, {"b": "2"}', None]
+    rows = [(i, body) for i, body in enumerate(good + bad)]
+    accepted, rejected = R.parse_employee_json(spark.createDataFrame(rows, "i int, body string"))
+    assert sorted(row.i for row in accepted.collect()) == [0, 1, 2, 3] and rejected.count() == len(bad)
+    assert {row.i: row.userId for row in accepted.collect()} == {0: "1", 1: "aA", 2: "x}] y", 3: None}

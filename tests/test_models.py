@@ -47,12 +47,11 @@ def test_token_grid_first_only_keeps_one_date(spark, small):
     assert grid.where("token is not null and tag is null").count() == 0
 
 
-def test_entity_rules_find_people_places_and_companies(spark, small):
+def test_entities_are_people_places_and_companies(spark, small):
     from quarry.plans.documents import _texts
 
     rows = models.recognize_entities(spark, small).collect()
-    labels = {r.label for r in rows if r.source == "rule"}
-    assert {"ORG", "PER", "LOC"} <= labels
+    assert {r.label for r in rows} == {"ORG", "PER", "LOC"}
     texts = {r.doc_id: r.text for r in _texts(spark, small).collect()}
     assert all(texts[r.doc_id][r.begin : r.end + 1] == r.text for r in rows)
 
@@ -67,3 +66,10 @@ def test_product_tagger_knows_labels_of_the_last_files(spark, small):
     _, width = models.word_vectors(spark, small)
     assert labels[0] | labels[1] <= set(TokenTagger.load(spark, f"{path}/model", models.VECTOR_NAME, width).labels)
     assert spark.read.parquet(f"{path}/quality").count() > 0
+
+
+def test_files_are_split_within_each_layout(spark):
+    names = [f"a/std_{i}" for i in range(6)] + ["b/tabbed_1", "b/tabbed_2"] + ["padded_x"]
+    train, test = models.split_files(spark.createDataFrame([(n,) for n in names], "file_name string"), by_layout=True)
+    assert sorted(row[0] for row in train.collect()) == ["a/std_0", "a/std_1", "a/std_2", "a/std_3", "b/tabbed_1", "padded_x"]
+    assert sorted(row[0] for row in test.collect()) == ["a/std_4", "a/std_5", "b/tabbed_2"]
