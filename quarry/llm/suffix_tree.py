@@ -4,8 +4,8 @@ The tree predicts a text byte by byte, after ASCII capitals are lowered and whit
 space is reduced to one space.  A node is a context of up to ``DEPTH`` bytes.  It is
 kept only if the bytes that follow it diverge enough from those that follow its
 shorter suffix.  A prediction starts from the longest kept suffix of what precedes,
-across word boundaries.  Each node's distribution is smoothed with that of its suffix,
-and the probability of a whole word with the word's share of all words.
+across word boundaries.  Each node's distribution is smoothed with that of its suffix.
+The probability of a whole word joins the tree's with the word's own discounted count.
 
 The tree and the word counts are tables that grow with the input.  Texts are scored in
 parts of bounded size, and each part gets only the entries that occur in it, by a join.
@@ -33,9 +33,10 @@ from quarry.sources.tables import read_table
 DEPTH = 5
 END = b"\n"  # ends a text; never part of a word
 LEAST_DIVERGENCE = 20.0  # count times Kullback-Leibler divergence, in nats
-WORD_SHARE = 0.75  # weight of a known word's own frequency beside its spelling
+TREE_SHARE = 0.7  # weight of the tree beside words' own counts
+DISCOUNT = 0.6  # what each known word's count gives up to the tree as well
 PRIOR = 2.0  # weight of the suffix's distribution, in observations
-_PART_BYTES = 1 << 25
+_PART_BYTES = 1 << 26  # of text in a part on average; none has more than twice as much
 _PIECE_BYTES = 1 << 22
 
 
@@ -78,16 +79,20 @@ def pieces(rows: Iterable[tuple[bool, bytes | None]]) -> Iterator[list[tuple[boo
 
 
 def in_parts(rows: DataFrame) -> DataFrame:
-    """``rows`` stored with ``part``, a number shared by neighbouring rows of bounded size."""
+    """``rows`` stored with ``part``, a number shared by neighbouring rows of bounded size.
+
+    Small partitions are joined first: the fewer parts, the fewer entries occur in several of them.
+    """
+    size = rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, size = TaskContext.get().partitionId(), 0
         for batch in batches:
-            part = np.full(batch.num_rows, task << 32 | size // _PART_BYTES, np.int64)
+            part = np.full(batch.num_rows, task << 32 | size // (2 * _PART_BYTES), np.int64)
             size += batch.nbytes
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(part)], names=[*batch.schema.names, "part"])
 
-    return written(rows.mapInArrow(run, rows.select("*", F.lit(0).cast("long").alias("part")).schema), "parts")
+    return written(rows.coalesce(size // _PART_BYTES + 1).mapInArrow(run, rows.select("*", F.lit(0).cast("long").alias("part")).schema), "parts")
 
 
 def counted(parts: DataFrame) -> DataFrame:
@@ -125,14 +130,15 @@ def predicted(counts: DataFrame) -> DataFrame:
     Runs with a count of 0 are predicted too, but teach nothing.  Suffixes are done before longer contexts.
     """
     masks = [(1 << 8 * (depth + 1)) - 1 for depth in range(DEPTH + 1)]
-    entries = counts.select("n", F.posexplode(F.array(*map(F.lit, masks))).alias("depth", "mask"), "code")
-    entries = entries.groupBy("depth", F.col("code").bitwiseAND(F.col("mask")).alias("code")).agg(F.sum("n").alias("n"))
-    entries = written(entries, "entries")
-    total = entries.where("depth = 0").agg(F.sum("n")).first()[0] or 0
-    found = entries.where("depth = 0").select("code", F.log10((F.col("n") + 1e-9) / (total + 256e-9)).alias("value"))
+    levels = [counts]
+    for mask in masks[-2::-1]:
+        shorter = levels[0].groupBy(F.col("code").bitwiseAND(mask).alias("code")).agg(F.sum("n").alias("n"))
+        levels.insert(0, written(shorter, "contexts"))
+    total = levels[0].agg(F.sum("n")).first()[0] or 0
+    found = levels[0].select("code", F.log10((F.col("n") + 1e-9) / (total + 256e-9)).alias("value"))
     n, shorter, context = F.col("n"), F.col("shorter"), Window.partitionBy("context")
     for depth in range(1, DEPTH + 1):
-        rows = entries.where(F.col("depth") == depth).select("code", "n", F.shiftright("code", 8).alias("context"), F.col("code").bitwiseAND(masks[depth - 1]).alias("suffix"))
+        rows = levels[depth].select("code", "n", F.shiftright("code", 8).alias("context"), F.col("code").bitwiseAND(masks[depth - 1]).alias("suffix"))
         rows = rows.join(found.select(F.col("code").alias("suffix"), F.col("value").alias("shorter")), "suffix")
         gain = F.when(n > 0, n * (F.log(n) - shorter * math.log(10)))
         rows = rows.select("code", "n", "shorter", F.sum("n").over(context).alias("total"), F.sum(gain).over(context).alias("gain"))
@@ -142,11 +148,17 @@ def predicted(counts: DataFrame) -> DataFrame:
     return found
 
 
-def word_scores(spelled: np.ndarray, n: np.ndarray, train: int) -> np.ndarray:
-    """Log10 probability of words from that of their spelling and their counts among ``train`` words."""
+def word_scores(spelled: np.ndarray, n: np.ndarray, train: int, known: int) -> np.ndarray:
+    """Log10 probability of words from the tree's and from their counts among ``train`` words.
+
+    The counts of the ``known`` different words have what ``TREE_SHARE`` leaves of the weight, less
+    ``DISCOUNT`` of each count.  So a word's own frequency says more the more often it was seen.
+    """
+    train = max(train, 1)
     with np.errstate(divide="ignore"):
-        own = np.log(WORD_SHARE * n / max(train, 1))
-    return np.logaddexp(own, spelled * math.log(10) + math.log(1 - WORD_SHARE)) / math.log(10)
+        own = np.log((1 - TREE_SHARE) * np.maximum(n - DISCOUNT, 0) / train)
+    tree = TREE_SHARE + (1 - TREE_SHARE) * DISCOUNT * known / train
+    return np.logaddexp(own, spelled * math.log(10) + math.log(tree)) / math.log(10)
 
 
 def scored(docs: DataFrame, held_out: F.Column) -> DataFrame:
@@ -183,7 +195,7 @@ def scored(docs: DataFrame, held_out: F.Column) -> DataFrame:
             sizes[ends - 1] = 1
             spelled = np.add.reduceat(look_up(0, runs(texts)), np.cumsum(sizes) - sizes)
             n = look_up(1, hashes.of(tokens).view(np.int64))
-            sums = [np.add.reduceat(x, ends - n_tokens) for x in ((n > 0).astype(np.int64), np.log10(n + 0.1) - floor, word_scores(spelled, n, train))]
+            sums = [np.add.reduceat(x, ends - n_tokens) for x in ((n > 0).astype(np.int64), np.log10(n + 0.1) - floor, word_scores(spelled, n, train, known))]
             out.append((n_tokens, *sums))
         columns = [pa.array(np.concatenate(column)) for column in zip(*out)]
         return pa.table([rows["doc_id"], rows["held_out"], *columns], names=["doc_id", "held_out", "n_tokens", "n_known", "base_score", "score"])

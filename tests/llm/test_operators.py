@@ -239,13 +239,15 @@ def test_scores_use_all_contexts_across_words(docs, rows):
         shorter = probability(context[1:], byte)
         return (n[byte] + suffix_tree.PRIOR * shorter) / (sum(n.values()) + suffix_tree.PRIOR) if kept[context] else shorter
 
-    wanted = []
+    wanted, train = [], sum(words.values())
+    share, less = suffix_tree.TREE_SHARE, suffix_tree.DISCOUNT
     for found in texts:
         line, at, score = b"\n" * depth + b" ".join(found), depth, 0.0
         for word in found:
             end = at + len(word) + (word != b"\n")
             spelled = np.prod([probability(line[i - depth : i], line[i]) for i in range(at, end)])
-            score += np.log10(0.25 * spelled + 0.75 * words[word] / sum(words.values()))
+            own = (1 - share) * (words[word] - less) / train
+            score += np.log10(own + (share + (1 - share) * less * len(words) / train) * spelled)
             at = end
         wanted.append(score)
     assert np.allclose(sorted(r.score for r in suffix_tree.scored(docs, F.lit(False)).collect()), sorted(wanted), atol=1e-6)
@@ -257,6 +259,15 @@ def test_evidence_counts_however_large_the_corpus_is(spark):
     assert 10 ** found[runs[1][0]] > 0.99
 
 
-def test_rare_words_keep_their_own_frequency():
-    score = suffix_tree.word_scores(np.array([-40.0, -40.0]), np.array([1.0, 0.0]), 10**9)
-    assert np.allclose(score, [np.log10(0.75e-9), -40 + np.log10(0.25)])
+def test_word_probabilities_add_up_to_one():
+    """Three known words and all others, whose spellings have the rest of the tree's probability."""
+    n, spelled = np.array([1.0, 7.0, 992.0, 0.0]), np.array([0.001, 0.2, 0.7, 0.099])
+    score = 10 ** suffix_tree.word_scores(np.log10(spelled), n, 1000, 3)
+    assert np.isclose(score.sum(), 1) and score[0] > 0.0001 and (score > suffix_tree.TREE_SHARE * spelled).all()
+
+
+def test_held_out_documents_score_above_word_frequencies(spark, data_dir):
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    found = suffix_tree.scored(spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet"), held_out).where("held_out")
+    better, n = found.agg(F.count_if(F.col("score") > F.col("base_score")), F.count("*")).first()
+    assert better > n / 2
