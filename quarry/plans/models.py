@@ -150,31 +150,43 @@ def tagged_spans(tagged: DataFrame, keys: list[str]) -> DataFrame:
     return G.tags_to_spans(tagged.withColumn("label", F.col("tag")), keys)
 
 
+def word_tokens(tokens: DataFrame) -> DataFrame:
+    """Corpus tokens cut into words as documents are, since a product's whole name may be one token."""
+    keys = [*CORPUS_KEYS, "place"]
+    words = T.token_rows(tokens.withColumnRenamed("tok_idx", "place"), keys, "token", carry=["label"])
+    order = Window.partitionBy(*CORPUS_KEYS).orderBy("place", "tok_idx")
+    label = F.when(F.col("tok_idx") > 0, F.regexp_replace("label", "^B-", "I-")).otherwise(F.col("label"))
+    return words.select(*CORPUS_KEYS, (F.row_number().over(order) - 1).alias("tok_idx"), "token", label.alias("label"))
+
+
+def texts_without_products(spark: SparkSession, root: str) -> DataFrame:
+    """``tagged_texts`` as corpus tokens, which name companies but no products."""
+    label = F.when(F.col("label").endswith("-ORG"), F.col("label")).otherwise("O")
+    return labelled_sentences(spark, root).select(
+        F.concat(F.lit("text "), "text_id").alias("file_name"), "sent_idx", "tok_idx", "token", label.alias("label")
+    )
+
+
 def product_ner(spark: SparkSession, root: str, model_dir: str | None = None) -> DataFrame:
     """Train, save and reload the product tagger, then extract spans from documents.
 
-    The tagger learns from all corpus files.  Precision, recall and F1 per label, written
-    beside the model, are those of a tagger fitted on the first 80% of files, on the rest.
+    The tagger learns from all corpus files, and from ``tagged_texts`` what running text without
+    products looks like.  Precision, recall and F1 per label, written beside the model, are those
+    of a tagger fitted on the first 80% of files, on the rest.  A span without any letter is a
+    date or number and left out.
     """
     toks, _ = corpus_tokens(spark, root)
+    toks = materialize(word_tokens(toks), spark, "corpus-words")
+    plain = texts_without_products(spark, root)
     train, test = split_files(toks)
     path = model_dir or fresh_dir(spark, "product-tagger")
-    fit_corpus_tagger(spark, root, toks).save(f"{path}/model")
-    held_out_quality(spark, root, fit_corpus_tagger(spark, root, train), test).write.parquet(f"{path}/quality")
+    fit_corpus_tagger(spark, root, toks.unionByName(plain)).save(f"{path}/model")
+    held_out_quality(spark, root, fit_corpus_tagger(spark, root, train.unionByName(plain)), test).write.parquet(f"{path}/quality")
     vec, width = word_vectors(spark, root)
     loaded = TokenTagger.load(spark, f"{path}/model", VECTOR_NAME, width)
     docs = T.tokenize_sentences(read_table(spark, root, "doc_texts"))
-    tagged = loaded.tag(docs, DOC_SENT_KEYS, vec)
-    spans = tagged_spans(tagged, DOC_SENT_KEYS).drop("text")
-    texts = _texts(spark, root)
-    return spans.join(texts, "doc_id").select(
-        "doc_id",
-        "begin",
-        "end",
-        F.substring("text", F.col("begin") + 1, F.col("end") - F.col("begin") + 1).alias("text"),
-        "label",
-        "confidence",
-    )
+    found = document_entities(loaded.tag(docs, DOC_SENT_KEYS, vec), _texts(spark, root))
+    return found.where(F.col("text").rlike(r"\p{L}"))
 
 
 def contract_token_grid(spark: SparkSession, root: str, first_only: bool = False, out_dir: str | None = None) -> DataFrame:
@@ -201,13 +213,9 @@ def contract_token_grid(spark: SparkSession, root: str, first_only: bool = False
             "phrase": hits.select("doc_id", F.col("begin").alias("o1"), F.col("end").alias("o2"), F.col("text").alias("v")),
         }
     )
-    path = out_dir or fresh_dir(spark, "token-grid")
-    write_csv(grid, path, header=True, null_as_quotes=True)
-    # The parser unquotes "" to an empty string, which the default null value
-    # then reads as null; the grid holds no genuine empty strings.
-    return spark.read.option("header", True).schema(
-        "doc_id bigint, pos int, token string, tag string, date string, phrase string"
-    ).csv(path)
+    grid = materialize(grid.select("doc_id", F.col("pos").cast("int").alias("pos"), "token", "tag", "date", "phrase"), spark, "token-grid-rows")
+    write_csv(grid, out_dir or fresh_dir(spark, "token-grid"), header=True, null_as_quotes=True)
+    return grid
 
 
 def labelled_sentences(spark: SparkSession, root: str) -> DataFrame:
@@ -225,12 +233,13 @@ def recognize_entities(spark: SparkSession, root: str) -> DataFrame:
     The tagger is fitted on ``tagged_texts`` and decodes whole sentences.
     """
     tagger = SentenceTagger.fit(labelled_sentences(spark, root), TEXT_SENT_KEYS, cased=True, max_iter=TEXT_STEPS)
-    return document_entities(tagger, T.tokenize_sentences(read_table(spark, root, "doc_texts")), _texts(spark, root))
+    tagged = tagger.tag(T.tokenize_sentences(read_table(spark, root, "doc_texts")), DOC_SENT_KEYS)
+    return document_entities(tagged, _texts(spark, root))
 
 
-def document_entities(tagger: SentenceTagger, tokens: DataFrame, texts: DataFrame) -> DataFrame:
-    """The spans that a tagger finds in documents' sentences, as the documents write them."""
-    spans = tagged_spans(tagger.tag(tokens, DOC_SENT_KEYS), DOC_SENT_KEYS).drop("text")
+def document_entities(tagged: DataFrame, texts: DataFrame) -> DataFrame:
+    """The spans of tagged tokens in documents' sentences, as the documents write them."""
+    spans = tagged_spans(tagged, DOC_SENT_KEYS).drop("text")
     covered = F.substring("text", F.col("begin") + 1, F.col("end") - F.col("begin") + 1)
     return spans.join(texts, "doc_id").select("doc_id", "begin", "end", covered.alias("text"), "label", "confidence")
 

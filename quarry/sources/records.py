@@ -144,6 +144,7 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
         spark.read.schema(CATALOG_SCHEMA)
         .option("header", "true")
         .option("multiLine", "true")
+        .option("recursiveFileLookup", "true")
         .option("quote", '"')
         .option("escape", '"')
         .option("mode", "FAILFAST")
@@ -155,23 +156,19 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_catalog_csv(df: DataFrame, path: str, parts: int = 4) -> None:
-    """Write a catalogue as headed CSV: null as an empty field, an empty string as "".
+    """Write a table as ``parts`` headed CSV files, each in a folder of its own.
 
-    Fields holding commas, quotes, line breaks or edge spaces are quoted with
-    inner quotes doubled; quoting every field would also quote nulls and make
-    them indistinguishable from empty strings.
+    Every string is in quotes, with inner quotes doubled; a null is an empty field without them.
     """
-    (
-        df.repartition(parts)
-        .write.mode("errorifexists")
-        .option("header", "true")
-        .option("escape", '"')
-        .option("emptyValue", '""')
-        .option("nullValue", "")
-        .option("ignoreLeadingWhiteSpace", "false")
-        .option("ignoreTrailingWhiteSpace", "false")
-        .csv(path)
-    )
+    quoted = [
+        F.concat(F.lit('"'), F.replace(name, F.lit('"'), F.lit('""')), F.lit('"')) if kind == "string" else F.col(name).cast("string")
+        for name, kind in df.dtypes
+    ]
+    line = F.concat_ws(",", *[F.coalesce(field, F.lit("")) for field in quoted])
+    rows = df.select(F.pmod(F.xxhash64(*df.columns), F.lit(parts)).alias("part"), F.lit(1).alias("place"), line.alias("value"))
+    heads = df.sparkSession.range(parts).select(F.col("id").alias("part"), F.lit(0), F.lit(",".join(df.columns)))
+    files = rows.union(heads).repartition("part").sortWithinPartitions("part", "place")
+    files.select("part", "value").write.mode("errorifexists").partitionBy("part").text(path)
 
 
 # Declared columns of a headerless readings CSV export.

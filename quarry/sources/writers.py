@@ -55,17 +55,19 @@ def write_delimited_lines(
     line_sep: str = "\r\n",
     partition_by: Sequence[str] = (),
     mode: str = "errorifexists",
+    together: Sequence[str] | None = None,
 ) -> None:
     """Headerless delimited text in a fixed row order, null as an empty field.
 
     Rows are range-partitioned and sorted within partitions by
     ``partition_by + order``, so part files concatenated in name order follow
-    that order and a large output file is written by many tasks.  No quoting
-    is applied: the fields are corpus tokens.
+    that order and a large output file is written by many tasks.  Rows that
+    agree in ``together``, the first columns of ``order``, share a part file.
+    No quoting is applied: the fields are corpus tokens.
     """
     line = F.concat_ws(sep, *[F.coalesce(F.col(c).cast("string"), F.lit("")) for c in columns])
     staged = df.select(*partition_by, *order, line.alias("value"))
-    staged = staged.repartitionByRange(*partition_by, *order).sortWithinPartitions(*partition_by, *order)
+    staged = staged.repartitionByRange(*partition_by, *(together or order)).sortWithinPartitions(*partition_by, *order)
     staged.select(*partition_by, "value").write.mode(mode).option("lineSep", line_sep).partitionBy(
         *partition_by
     ).text(path)

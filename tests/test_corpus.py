@@ -1,5 +1,8 @@
+import glob
+
 from pyspark.sql import functions as F
 
+from quarry.functions.ordering import numbered
 from quarry.operators import tagging as G
 from quarry.plans import corpus as P
 from quarry.sources import conll as C
@@ -137,3 +140,24 @@ def test_csv_keeps_spaces_at_the_edges(spark, tmp_path):
 
     write_csv(spark.createDataFrame([(" Ana ",)], "name string"), f"{tmp_path}/out")
     assert spark.read.text(f"{tmp_path}/out").where("value = ' Ana '").count() == 1
+
+
+def test_a_sentence_is_written_into_one_file(spark):
+    rows = [("c", 1, s, t, f"w{s}.{t}", "NN", "O", "O") for s in range(3) for t in range(1000 if s == 1 else 3)]
+    tokens = spark.createDataFrame(rows, "file_name string, doc_idx int, sent_idx int, tok_idx int, token string, pos string, chunk string, label string")
+    path = fresh_dir(spark, "t-sentences")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        P.write_conll_corpus(tokens, path)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    parts = [open(name).read() for name in sorted(glob.glob(f"{path}/*/part-*"))]
+    assert sum("w1." in part for part in parts) == 1 and sum(part.count("w1.") for part in parts) == 1000
+    back, _ = P.read_written_corpus(spark, path)
+    assert back.drop("file_name").exceptAll(tokens.drop("file_name")).count() == 0 and back.count() == len(rows)
+
+
+def test_rows_are_numbered_by_ids_far_apart(spark):
+    ids = [k * k * 10**13 - 10**17 for k in range(200)]
+    found = numbered(spark.createDataFrame([(i, "x") for i in reversed(ids)], "id long, other string"), spark, "id", "place")
+    assert sorted((r.place, r.id) for r in found.collect()) == list(enumerate(ids, 1))

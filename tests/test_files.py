@@ -103,3 +103,16 @@ def test_only_single_valid_json_objects_are_accepted(spark):
     accepted, rejected = R.parse_employee_json(spark.createDataFrame(rows, "i int, body string"))
     assert sorted(row.i for row in accepted.collect()) == [0, 1, 2, 3] and rejected.count() == len(bad)
     assert {row.i: row.userId for row in accepted.collect()} == {0: "1", 1: "aA", 2: "x}] y", 3: None}
+
+
+def test_catalogue_export_quotes_every_string(spark, tmp_path):
+    """Made-up products with commas, quotes, line breaks, empty strings and nulls."""
+    kinds = [column.split() for column in R.CATALOG_SCHEMA.split(", ")]
+    texts = ["a,b", 'say "hi"', "two\nlines", "", None, " edge ", "é", "plain"]
+    rows = [tuple(text if kind == "string" else (1.5 if kind == "double" else k) for _, kind in kinds) for k, text in enumerate(texts)]
+    table = spark.createDataFrame([*rows, rows[0]], R.CATALOG_SCHEMA)
+    R.write_catalog_csv(table, f"{tmp_path}/csv", 3)
+    back = R.read_catalog_csv(spark, f"{tmp_path}/csv")
+    assert back.count() == 9 and back.exceptAll(table).count() == 0
+    written = [path.read_text() for path in (tmp_path / "csv").glob("part=*/part-*")]
+    assert len(written) == 3 and all(text.startswith("id,type,") for text in written) and any('7,"plain","plain"' in text for text in written)

@@ -1,11 +1,24 @@
+import os
+
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.own_model import label_tokens
 from quarry.operators.tagger import TokenTagger
 from quarry.plans import corpus, models
 from quarry.sources.tables import fresh_dir
 
 
+def with_texts(spark, tables, folder, texts):
+    """A folder of the given tables in which ``doc_texts`` holds made-up texts."""
+    for name in os.listdir(tables):
+        if name != "doc_texts.parquet":
+            os.symlink(f"{tables}/{name}", f"{folder}/{name}")
+    rows = [(k, text, "made-up") for k, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id bigint, text string, source string").write.parquet(f"{folder}/doc_texts.parquet")
+    return str(folder)
+
+
 def test_tagger_quality_on_held_out_files(spark, data_dir):
     # At the smallest scale the held-out files hold the only SKU labels, so
     # the quality law is checked one scale up.
@@ -56,13 +69,17 @@ def test_entities_are_people_places_and_companies(spark, small):
     assert all(texts[r.doc_id][r.begin : r.end + 1] == r.text for r in rows)
 
 
-def test_product_tagger_knows_labels_of_the_last_files(spark, small):
+def test_product_tagger_knows_labels_of_the_last_files(spark, small, tmp_path):
     toks, _ = corpus.corpus_tokens(spark, small)
     train, test = models.split_files(toks)
     labels = [{r.label for r in part.select("label").distinct().collect()} for part in (train, test)]
     assert labels[1] - labels[0]
     path = fresh_dir(spark, "t-products")
-    models.product_ner(spark, small, path)
+    names = [r[0] for r in toks.where("label like '%PRODUCT-DESC' and token like '% %'").select("token").distinct().orderBy("token").limit(5).collect()]
+    texts = [*names, "On 7-2-2004 (or 06/10/2003) we met .", "They came back at 10:30 and left .", None, ""]
+    found = models.product_ner(spark, with_texts(spark, small, tmp_path, texts), path).collect()
+    assert names and {r.doc_id for r in found if r.label.startswith("PRODUCT")} == set(range(len(names)))
+    assert all(any(map(str.isalpha, r.text)) for r in found)
     _, width = models.word_vectors(spark, small)
     assert labels[0] | labels[1] <= set(TokenTagger.load(spark, f"{path}/model", models.VECTOR_NAME, width).labels)
     assert spark.read.parquet(f"{path}/quality").count() > 0
@@ -73,3 +90,27 @@ def test_files_are_split_within_each_layout(spark):
     train, test = models.split_files(spark.createDataFrame([(n,) for n in names], "file_name string"), by_layout=True)
     assert sorted(row[0] for row in train.collect()) == ["a/std_0", "a/std_1", "a/std_2", "a/std_3", "b/tabbed_1", "padded_x"]
     assert sorted(row[0] for row in test.collect()) == ["a/std_4", "a/std_5", "b/tabbed_2"]
+
+
+def test_token_grid_keeps_phrases_with_line_breaks(spark, small, tmp_path):
+    phrase = next(r.phrase for r in spark.read.parquet(f"{small}/phrase_list.parquet").collect() if r.phrase and " " in r.phrase.strip())
+    text = "Here " + phrase.strip().replace(" ", "\n") + " ends ."
+    grid = models.contract_token_grid(spark, with_texts(spark, small, tmp_path, [text]))
+    rows = sorted(grid.collect(), key=lambda r: r.pos)
+    assert [r.token for r in rows] == text.split() and [r.pos for r in rows] == list(range(len(rows)))
+    assert phrase.strip().replace(" ", "\n") in [r.phrase for r in rows]
+
+
+def test_own_model_sees_whole_sentences_in_order(spark, tmp_path):
+    """A made-up model that knows one word and says how long the sentence is and where each token stands."""
+    (tmp_path / "one-word-model").write_text("beta")
+
+    def load(path):
+        known = open(path).read()
+        return lambda tokens: [(f"{token == known} {len(tokens)}", float(i)) for i, token in enumerate(tokens)]
+
+    rows = [(s, i, token) for s in range(40) for i, token in enumerate(["alpha", "beta", "gamma"][: s % 3 + 1])]
+    tokens = spark.createDataFrame(rows, "s long, tok_idx int, token string").repartition(5)
+    found = label_tokens(tokens, ["s"], str(tmp_path / "one-word-model"), load).collect()
+    assert sorted(map(tuple, found)) == [(s, i, token, f"{token == 'beta'} {s % 3 + 1}", float(i)) for s, i, token in rows]
+    assert label_tokens(tokens.limit(0), ["s"], str(tmp_path / "one-word-model"), load).count() == 0

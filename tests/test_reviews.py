@@ -1,6 +1,7 @@
 import math
 
-from pyspark.ml.feature import HashingTF, Tokenizer
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import HashingTF, SQLTransformer, Tokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -60,13 +61,13 @@ def test_naive_bayes_matches_hand_computation(spark):
     assert scored[8].score_positive == math.log(0.5) and scored[8].prediction == "positive"
     assert 7 not in scored
     path = fresh_dir(spark, "nb-test")
-    model.save(path)
+    model.save_version(path)
     try:
-        model.save(path)
+        model.save_version(path)
         raise AssertionError("second save without overwrite must fail")
     except FileExistsError:
         pass
-    again = NaiveBayesSentimentModel.load(spark.newSession(), path)
+    again = NaiveBayesSentimentModel.load_newest(spark.newSession(), path)
     a = model.scores(reviews(spark))
     b = again.scores(reviews(spark))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
@@ -87,3 +88,15 @@ def test_case_does_not_change_predictions(spark):
     a = {x.review_id: x.prediction for x in model.scores(r).collect()}
     b = {x.review_id: x.prediction for x in model.copy({model.inputCol: "loud"}).scores(shout).collect()}
     assert a == b
+
+
+def test_a_saved_pipeline_scores_the_same(spark, tmp_path):
+    """Made-up reviews; the sentiment model is one stage of a pipeline."""
+    rows = [(k, "good fine day" if k % 2 else "bad sad day", "positive" if k % 2 else "negative") for k in range(20)]
+    reviews = spark.createDataFrame(rows, "id long, text string, label string")
+    stages = [SQLTransformer(statement="SELECT *, lower(text) AS small FROM __THIS__"), NaiveBayesSentiment(inputCol="small", outputCol="mood")]
+    model = Pipeline(stages=stages).fit(reviews)
+    model.write().save(f"{tmp_path}/pipeline")
+    again = PipelineModel.load(f"{tmp_path}/pipeline").transform(reviews)
+    assert {(r.id, r.mood) for r in again.collect()} == {(k, label) for k, _, label in rows}
+    assert again.exceptAll(model.transform(reviews)).count() == 0
