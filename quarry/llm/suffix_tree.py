@@ -105,14 +105,18 @@ def counted(parts: DataFrame) -> DataFrame:
         hashes = WordHashes()
         rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns)))
         for part, group in groupby(rows, key=lambda row: row[0]):
-            codes, counts, words, others = np.empty(0, np.int64), np.empty(0, np.int64), Counter(), {END}
+            found, size, words, others = [(np.empty(0, np.int64), np.empty(0, np.int64))], 0, Counter(), {END}
             for some in pieces(row[1:] for row in group):
                 for held_out in (False, True):
-                    texts = [found for out, found in some if out == held_out]
+                    texts = [text for out, text in some if out == held_out]
                     new, times = np.unique(runs(texts), return_counts=True)
-                    codes, counts = merged(np.concatenate([codes, new]), np.concatenate([counts, times * (not held_out)]))
+                    found.append((new, times * (not held_out)))
+                    size += len(new)
+                    if size > len(found[0][0]):  # merged each time their number may have doubled
+                        found, size = [merged(*map(np.concatenate, zip(*found)))], 0
                     (others if held_out else words).update(chain.from_iterable(texts))
                     words[END] += len(texts) * (not held_out)
+            codes, counts = merged(*map(np.concatenate, zip(*found)))
             words = dict.fromkeys(others, 0) | words
             ids = hashes.of(list(words)).view(np.int64)
             for kind, code, n in ((0, codes, counts), (1, ids, np.fromiter(words.values(), np.int64, len(words)))):
@@ -186,7 +190,8 @@ def scored(docs: DataFrame, held_out: F.Column) -> DataFrame:
             tables.append((codes[own], found[own]))
         look_up = lambda k, wanted: tables[k][1][np.searchsorted(tables[k][0], wanted)]
         hashes, out = WordHashes(), []
-        for some in pieces(zip(rows["held_out"].to_pylist(), rows["text"].to_pylist())):
+        few = rows.select(["held_out", "text"]).to_batches(max_chunksize=1000)
+        for some in pieces(row for batch in few for row in zip(*(column.to_pylist() for column in batch.columns))):
             texts = [words for _, words in some]
             tokens = [token for words in texts for token in (*words, END)]
             n_tokens = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
