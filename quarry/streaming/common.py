@@ -17,9 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 
-def parquet_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
-    """A stream over the Parquet files under ``path``, a few files per batch."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+# Size of the files in one batch when their number isn't given.
+BATCH_BYTES = 256 << 20
+
+
+def parquet_stream(spark: SparkSession, path: str, schema, files_per_batch: int | None = 1) -> DataFrame:
+    """A stream over the Parquet files under ``path``, a few files per batch.
+
+    With None, a batch takes files up to ``BATCH_BYTES``: each batch has fixed costs, which
+    many small files would multiply.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    return spark.readStream.schema(schema).option(*limit).parquet(path)
 
 
 def complete_parts(spark: SparkSession, table: str, batch: str = "*") -> list[str]:

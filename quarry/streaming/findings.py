@@ -20,7 +20,7 @@ DOC_SCHEMA = "doc_id bigint, source string, title string, text string, lang stri
 
 
 def start_findings_stream(
-    spark: SparkSession, docs_path: str, phrases: DataFrame, table: str, checkpoint: str, files_per_batch: int = 1,
+    spark: SparkSession, docs_path: str, phrases: DataFrame, table: str, checkpoint: str, files_per_batch: int | None = 1,
     run: int | None = None,
 ):
     """Process every available document file once; returns the finished query.
@@ -48,5 +48,7 @@ def stream_extract_findings(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``doc_texts`` through the extractor and return the findings table."""
     base = fresh_dir(spark, "stream-findings")
     phrases = read_table(spark, root, "phrase_list").select("phrase")
-    start_findings_stream(spark, table_stream_path(root, "doc_texts"), phrases, f"{base}/findings", f"{base}/checkpoint")
+    start_findings_stream(
+        spark, table_stream_path(root, "doc_texts"), phrases, f"{base}/findings", f"{base}/checkpoint", files_per_batch=None
+    )
     return read_findings(spark, f"{base}/findings")

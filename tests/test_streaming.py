@@ -52,6 +52,17 @@ def test_readings_stream_handles_late_rows_and_restarts(spark, odd):
     assert spark.read.parquet(quarantine).count() == bad.count() > 0
 
 
+def test_small_document_files_share_a_batch(spark, small):
+    docs = spark.read.parquet(f"{small}/doc_texts.parquet")
+    phrases = spark.read.parquet(f"{small}/phrase_list.parquet").select("phrase")
+    base = fresh_dir(spark, "t-small-files")
+    split_into_files(docs, f"{base}/in", 4)
+    findings.start_findings_stream(spark, f"{base}/in", phrases, f"{base}/out", f"{base}/ck", files_per_batch=None)
+    want = find_all(docs.dropDuplicates(["doc_id"]).select("doc_id", "text"), phrases, ["doc_id"])
+    assert findings.read_findings(spark, f"{base}/out").count() == want.count() > 0
+    assert spark.read.parquet(f"{base}/out").select("batch_id").distinct().count() == 1
+
+
 def test_score_stream_equals_batch(spark, small):
     rv = spark.read.parquet(f"{small}/reviews.parquet")
     model = NaiveBayesSentiment(inputCol="text", labelCol="sentiment", idCol="review_id").fit(rv)
