@@ -23,7 +23,7 @@ OBS_SCHEMA = (
 )
 
 
-def start_upsert_stream(spark: SparkSession, obs_path: str, table: str, quarantine: str, checkpoint: str, files_per_batch: int = 1):
+def start_upsert_stream(spark: SparkSession, obs_path: str, table: str, quarantine: str, checkpoint: str, files_per_batch: int | None = 1):
     """Merge every available readings file into the keyed table; returns the finished query."""
     stream = parquet_stream(spark, obs_path, OBS_SCHEMA, files_per_batch)
 
@@ -58,6 +58,7 @@ def stream_weather_obs_upsert(spark: SparkSession, root: str) -> DataFrame:
     """Stream ``weather_obs`` into the keyed readings table and return it."""
     base = fresh_dir(spark, "stream-readings")
     start_upsert_stream(
-        spark, table_stream_path(root, "weather_obs"), f"{base}/readings", f"{base}/quarantine", f"{base}/checkpoint"
+        spark, table_stream_path(root, "weather_obs"), f"{base}/readings", f"{base}/quarantine", f"{base}/checkpoint",
+        files_per_batch=None,
     )
     return current_readings(spark, f"{base}/readings")

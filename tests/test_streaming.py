@@ -63,6 +63,15 @@ def test_small_document_files_share_a_batch(spark, small):
     assert spark.read.parquet(f"{base}/out").select("batch_id").distinct().count() == 1
 
 
+def test_small_readings_files_are_merged_once(spark, small):
+    obs = spark.read.parquet(f"{small}/weather_obs.parquet")
+    base = fresh_dir(spark, "t-small-readings")
+    split_into_files(obs, f"{base}/in", 4)
+    readings.start_upsert_stream(spark, f"{base}/in", f"{base}/t", f"{base}/q", f"{base}/ck", files_per_batch=None)
+    assert readings.current_readings(spark, f"{base}/t").count() == W.load_readings(obs)[0].count() > 0
+    assert spark.read.parquet(f"{base}/t").select("version").distinct().count() == 1
+
+
 def test_score_stream_equals_batch(spark, small):
     rv = spark.read.parquet(f"{small}/reviews.parquet")
     model = NaiveBayesSentiment(inputCol="text", labelCol="sentiment", idCol="review_id").fit(rv)
