@@ -226,3 +226,17 @@ def test_relative_dates_read_any_number_and_only_years_as_years(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {(r.doc_id, r.text) for r in M.resolve_relative_dates(docs).collect()}
     assert found == {(0, "10000 days ago"), (1, "in 12345 days"), (2, "Jan 5"), (3, "5 March")}
+
+
+def test_only_likely_entries_are_shuffled_to_a_large_dictionary(spark):
+    docs = spark.createDataFrame([(1, "The red lamp and the red chair"), (2, "Nothing")], "doc_id long, text string")
+    entries = M.phrase_dictionary(spark.createDataFrame([("red lamp",), ("Red",), ("blue lamp",)], "phrase string"))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        hits = M.match_token_ngrams(T.token_rows(docs, ["doc_id"]), entries, ["doc_id"])
+        assert sorted((r.begin, r.end, r.phrase) for r in hits.collect()) == [(4, 6, "red"), (4, 11, "red lamp"), (21, 23, "red")]
+        joins = hits._jdf.queryExecution().optimizedPlan().toString()
+        assert joins.count("rightHint=(strategy=broadcast)") == 2 and joins.count("Join ") == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
