@@ -1,10 +1,11 @@
 import os
 
 import pytest
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from quarry.operators.own_model import label_tokens
-from quarry.operators.tagger import TokenTagger
+from quarry.operators.tagger import TokenTagger, token_features, with_vectors
 from quarry.plans import corpus, models
 from quarry.sources.tables import fresh_dir
 
@@ -114,3 +115,18 @@ def test_own_model_sees_whole_sentences_in_order(spark, tmp_path):
     found = label_tokens(tokens, ["s"], str(tmp_path / "one-word-model"), load).collect()
     assert sorted(map(tuple, found)) == [(s, i, token, f"{token == 'beta'} {s % 3 + 1}", float(i)) for s, i, token in rows]
     assert label_tokens(tokens.limit(0), ["s"], str(tmp_path / "one-word-model"), load).count() == 0
+
+
+def test_tags_are_those_of_the_saved_model(spark):
+    rows = [(f"f{i % 7}", i // 7, f"{'Ab' if i % 3 else 'cd'}{i % 5}", "B-ORG" if i % 3 else "O") for i in range(140)]
+    tokens = spark.createDataFrame(rows, "file_name string, tok_idx int, token string, label string")
+    vectors = spark.createDataFrame([("ab1", [1.0, 2.0]), ("cd2", [0.5, -1.0])], "word string, vector array<float>")
+    for settings in ({"cased": True}, {"vectors": vectors, "vector_name": "two", "vector_width": 2}):
+        tagger = TokenTagger.fit(tokens, ["file_name"], max_iter=3, **settings)
+        features = with_vectors(token_features(tokens, ["file_name"], cased=tagger.cased), settings.get("vectors"), tagger.vector_width)
+        expected = tagger.model.transform(features).select("file_name", "tok_idx", "prediction", vector_to_array("probability").alias("p"))
+        found = tagger.tag(tokens, ["file_name"], settings.get("vectors")).join(expected, ["file_name", "tok_idx"]).collect()
+        assert len(found) == len(rows)
+        assert all(r.tag == tagger.labels[int(r.prediction)] and abs(r.confidence - max(r.p)) < 1e-9 for r in found)
+        # Weights are looked up in batches, not token by token.
+        assert "ArrowEvalPython" in tagger.tag(tokens, ["file_name"], settings.get("vectors"))._jdf.queryExecution().toString()
