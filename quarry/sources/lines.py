@@ -5,7 +5,10 @@ number.  Within one split the rows arrive in file order and get consecutive
 ``monotonically_increasing_id`` values, so a line's number is the number of
 lines in earlier splits of the same file plus its position in its own split.
 Only the per-split counts (one row per split) are aggregated and broadcast
-back; no task ever holds a whole file.
+back; no task ever holds a large file whole.
+
+Small files are read whole and once: with many of them, opening a file costs
+more than its lines.
 """
 
 from __future__ import annotations
@@ -13,6 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# Files up to this many bytes are read whole.
+SMALL_FILE = 1 << 17
+# Names of compressed files, which are unpacked line by line.
+COMPRESSED = r"\.(gz|bz2|deflate|snappy|lz4|zst|zstd)$"
 
 
 def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFrame:
@@ -24,8 +31,25 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
     Blank and white-space-only lines are kept; LF, CRLF and CR line ends are
     all removed.  ``line_no`` counts from 1 in file order.
     """
-    raw = spark.read.option("recursiveFileLookup", str(recursive).lower()).text(path)
+    reader = spark.read.option("recursiveFileLookup", str(recursive).lower())
+    small = (F.col("_metadata.file_size") <= SMALL_FILE) & ~F.col("_metadata.file_name").rlike(COMPRESSED)
+    raw = reader.text(path)
     extra = [c for c in raw.columns if c != "value"]
+    few = _lines_of_small_files(reader.format("binaryFile").load(path).where(small), extra)
+    return few.unionByName(_lines_of_split_files(raw.where(~small), extra))
+
+
+def _lines_of_small_files(files: DataFrame, extra: list[str]) -> DataFrame:
+    """Lines of files given whole, as ``spark.read.text`` would split them."""
+    text = F.col("content").cast("string")
+    lines = F.split(F.regexp_replace(text, "^\ufeff|(?:\r\n|\r|\n)\\z", ""), "\r\n|\r|\n", -1)
+    return files.where(~text.isin("", "\ufeff")).select(
+        *extra, F.col("_metadata.file_path").alias("file_path"), F.posexplode(lines).alias("line_no", "line")
+    ).withColumn("line_no", F.col("line_no").cast("long") + 1)
+
+
+def _lines_of_split_files(raw: DataFrame, extra: list[str]) -> DataFrame:
+    """Lines of files that several tasks may share, numbered by the lines in earlier splits."""
     staged = raw.select(
         *extra,
         F.col("_metadata.file_path").alias("file_path"),
@@ -42,12 +66,6 @@ def read_lines(spark: SparkSession, path: str, recursive: bool = True) -> DataFr
     )
 
 
-def relative_name(path_col: str, root: str) -> F.Column:
-    """The part of a file URI that follows the folder ``root``."""
-    bare = root.rstrip("/").split(":", 1)[-1].lstrip("/")
-    return F.regexp_replace(F.col(path_col), r"^.*?\Q" + bare + r"\E/", "")
-
-
 def read_phrase_file(spark: SparkSession, path: str) -> DataFrame:
     """A phrase dictionary stored as text, one phrase per line: ``(phrase)``.
 

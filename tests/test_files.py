@@ -62,6 +62,20 @@ def test_read_lines_numbers_lines_across_splits(spark):
     assert rows == [(i + 1, x) for i, x in enumerate(lines)]
 
 
+def test_read_lines_reads_small_files_once(spark):
+    base = fresh_dir(spark, "t-small")
+    # Made-up texts with all kinds of line ends; only the third file is large enough to be split.
+    texts = ["a\r\n\n b \rc", "\ufeffx\n\r\n", "line\n" * 40000, "", "\n"]
+    for i, text in enumerate(texts):
+        spark.createDataFrame([(text,)], "value string").coalesce(1).write.option("lineSep", "\0").text(f"{base}/{i}")
+    wanted = {(i, n, x) for i, text in enumerate(texts) for n, x in enumerate((text.lstrip("\ufeff") + "\0").splitlines(), 1)}
+    got = read_lines(spark, base)
+    assert "binaryFile" in got._jdf.queryExecution().toString()
+    place = F.regexp_extract("file_path", r"/(\d)/[^/]*$", 1).cast("int")
+    rows = got.select(place, "line_no", "line").collect()
+    assert len(rows) == len(wanted) and set(map(tuple, rows)) == wanted
+
+
 def test_catalog_csv_round_trip_keeps_values(spark):
     rows = [(1, "variable", ' A,"b" ', "line\nbreak", None), (1, "variable", ' A,"b" ', "line\nbreak", None), (2, "simple", "", "é", "x")]
     df = spark.createDataFrame(rows, "id bigint, type string, sku string, name string, parent string")
