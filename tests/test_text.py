@@ -242,14 +242,13 @@ def test_only_likely_entries_are_shuffled_to_a_large_dictionary(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
 
 
-def test_phrases_are_found_without_shuffling_texts(spark, odd):
-    # Made-up texts beside the odd ones: white space within and around phrases, nested and overlapping phrases.
-    texts = spark.createDataFrame([(-1, "\tRenewal  date,\nrenewal DATE of the"), (-2, None), (-3, " , ")], "doc_id long, text string")
-    docs = T.unique_documents(spark.read.parquet(f"{odd}/doc_texts.parquet").select(F.col("doc_id").cast("long"), "text")).unionByName(texts)
-    entries = M.phrase_dictionary(D.phrases(spark, odd).unionByName(spark.createDataFrame([("renewal date",), ("date",), ("date of the",)], "phrase string")))
+def test_phrases_are_found_without_shuffling_texts(spark):
+    # Made-up texts: white space within and around phrases, nested and overlapping phrases.
+    texts = [(1, "\tRenewal  date,\nrenewal DATE of the"), (2, None), (3, " , "), (4, "\U0001f600 été date"), (5, "date " * 3000)]
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    entries = M.phrase_dictionary(spark.createDataFrame([("renewal date",), ("date",), ("date of the",), ("ÉTÉ date",)], "phrase string"))
     found = M.match_entries(docs, entries, ["doc_id"])
     other = M.match_token_ngrams(T.token_rows(docs, ["doc_id"]), entries, ["doc_id"]).drop("first_tok")
     assert found.exceptAll(other).count() == 0 and other.exceptAll(found).count() == 0
-    assert {(r.begin, r.end, r.text) for r in found.where("doc_id = -1 and phrase = 'renewal date'").collect()} == {(1, 13, "Renewal  date"), (16, 27, "renewal DATE")}
-    alone = M.match_entries(texts, entries, ["doc_id"])
-    assert "hashpartitioning(doc_id" not in alone._jdf.queryExecution().executedPlan().toString()
+    assert {(r.begin, r.end, r.text) for r in found.where("doc_id = 1 and phrase = 'renewal date'").collect()} == {(1, 13, "Renewal  date"), (16, 27, "renewal DATE")}
+    assert "hashpartitioning(doc_id" not in found._jdf.queryExecution().executedPlan().toString()
