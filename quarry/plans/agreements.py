@@ -110,8 +110,10 @@ def labelled_products(tokens: DataFrame, mentions: DataFrame) -> DataFrame:
     order = [F.desc(F.col("end") - F.col("begin")), F.col("begin"), F.desc("kind")]  # sku before name
     taken = without_overlaps(inside, order, SENTENCE)
     types = F.create_map(*(F.lit(x) for pair in PRODUCT_TYPES.items() for x in pair))
-    first = taken.select(*SENTENCE, "begin", F.struct("begin", "end", types[F.col("kind")].alias("type")).alias("mention"))
-    marked = tokens.join(first, [*SENTENCE, "begin"], "left")
+    # By document, as its tokens lie together already: joined by place they would all be shuffled.
+    entry = F.struct("begin", F.struct("begin", "end", types[F.col("kind")].alias("type")))
+    by_begin = taken.groupBy("doc_id").agg(F.map_from_entries(F.collect_list(entry)).alias("_mentions"))
+    marked = tokens.join(by_begin, "doc_id", "left").withColumn("mention", F.col("_mentions")[F.col("begin")]).drop("_mentions")
     running = Window.partitionBy(*SENTENCE).orderBy("tok_idx").rowsBetween(Window.unboundedPreceding, 0)
     last = F.last("mention", ignorenulls=True).over(running)
     prefix = F.when(F.col("mention").isNotNull(), "B-").otherwise("I-")

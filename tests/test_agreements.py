@@ -1,6 +1,7 @@
 """People, key dates, redaction and product labels against brute force on made-up letters and the small tables."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +109,19 @@ def test_products_become_labels(spark, tmp_path):
     A.write_labelled(labelled, f"{tmp_path}/corpus")
     lines = [row.value for row in spark.read.text(f"{tmp_path}/corpus").collect()]
     assert len(lines) == tokens.count() + 2 + 4 and lines.count("") == 4 and f"AB-1 NNP I-NP B-{sku}" in lines and "None -X- -X- O" in lines
+
+
+def test_labelling_leaves_tokens_where_their_document_is(spark, tmp_path):
+    """With too many mentions for a broadcast; the document is made up."""
+    spark.createDataFrame([(1, "Get AB-1 now.")], "doc_id long, text string").write.parquet(f"{tmp_path}/docs")
+    spark.createDataFrame([(1, 4, 7, "sku")], "doc_id long, begin int, end int, kind string").write.parquet(f"{tmp_path}/mentions")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tokens = T.tokenize_sentences(spark.read.parquet(f"{tmp_path}/docs"))
+        labelled = A.labelled_products(tokens, spark.read.parquet(f"{tmp_path}/mentions"))
+        plan = labelled._jdf.queryExecution().executedPlan().toString()
+        assert [r.label for r in labelled.orderBy("tok_idx").collect()] == ["O", "B-PRODUCT-SKU", "O", "O"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "_mentions" in plan and not re.search(r"hashpartitioning\(doc_id#\w+, sent_idx#\w+, begin#", plan)
