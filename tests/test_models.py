@@ -130,3 +130,16 @@ def test_tags_are_those_of_the_saved_model(spark):
         assert all(r.tag == tagger.labels[int(r.prediction)] and abs(r.confidence - max(r.p)) < 1e-9 for r in found)
         # Weights are looked up in batches, not token by token.
         assert "ArrowEvalPython" in tagger.tag(tokens, ["file_name"], settings.get("vectors"))._jdf.queryExecution().toString()
+
+
+def test_words_are_described_once_and_score_as_in_the_saved_model(spark):
+    """Made-up words with unusual letters, and longer and shorter than the features' parts."""
+    words = ["İo", "ΟΔΟΣ", "a", "AAbb--12", "x y", "Ǆ", "\U0001d400ß", "²³Ⅷ", "naïve-" * 9]
+    rows = [(i % 5, i // 5, words[i * i % len(words)], "B-ORG" if i % 3 else "O") for i in range(90)]
+    tokens = spark.createDataFrame(rows, "text long, tok_idx int, token string, label string")
+    tagger = TokenTagger.fit(tokens, ["text"], cased=True, max_iter=3)
+    expected = tagger.model.transform(with_vectors(token_features(tokens, ["text"], cased=True), None, 0))
+    tagged = tagger.tag(tokens, ["text"])
+    pairs = tagged.join(expected.select("text", "tok_idx", vector_to_array("probability").alias("p")), ["text", "tok_idx"]).collect()
+    assert len(pairs) == len(rows) and all(abs(r.confidence - max(r.p)) < 1e-9 for r in pairs)
+    assert "f_shape" not in tagged._jdf.queryExecution().toString()
